@@ -1,0 +1,11 @@
+SELECT 'first' AS request_name, 'pool__main__trial_periods' AS stem, count(*) AS n_rows,
+  count(DISTINCT study_seq) AS n_studies,
+  'row_id,study_seq,treatment_group,period_start,period_end,treatment,diet_code,housing,intake_method' AS column_names,
+  NULL AS available
+FROM trial_periods
+UNION ALL
+SELECT 'named', 'pool__main__diet_entries', count(*), count(DISTINCT study_seq),
+  'row_id,study_seq,sheet,diet_code,component,amount', NULL
+FROM diet_entries
+UNION ALL
+SELECT 'unknown', NULL, NULL, NULL, NULL, 'pool__main__trial_periods, pool__main__animals, pool__main__diet_entries'
