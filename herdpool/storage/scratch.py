@@ -4,6 +4,8 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _session_scratch(spark: SparkSession, parent: str) -> str:
-    return files.create_temporary_folder(spark, parent)
+    return files.TemporaryFolder(spark, parent).path
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -58,3 +60,10 @@ def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tu
     counted = F.count_if(F.lit(True) if condition is None else condition)
     table = materialize(rows.observe(seen, counted.alias("n")))
     return table, seen.get["n"]
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a job that never ends leaves nothing behind."""
+    with files.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield write_table(rows, f"{folder}/table")

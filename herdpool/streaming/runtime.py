@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from herdpool.sources.tables import SCHEMAS
 from herdpool.storage.files import literal_path
+from herdpool.storage.scratch import temporary_table
 
 Trigger = Mapping[str, object]
 
@@ -51,12 +52,9 @@ def start_merging(
     """Call ``merge`` with the new or updated rows of each batch and its id. After a stop, a batch may repeat."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Counting commits the stream's state even if a repeated batch is skipped, and later uses hit the cache.
-        batch.persist().count()
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
+        # The stream's own plan runs exactly once, which commits its state even if a repeated batch is skipped.
+        with temporary_table(batch) as stored:
+            merge(stored, batch_id)
 
     return _start(rows, rows.writeStream.outputMode("update").foreachBatch(merge_batch), folder, trigger)
 

@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from herdpool.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.messy_data import write_folder, write_messy_folder
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +40,13 @@ def data_dir(data_root) -> str:
 def folder(tmp_path) -> str:
     """An unused path."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    return write_messy_folder(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})

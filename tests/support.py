@@ -30,13 +30,14 @@ def arrow_table(name: str, records: Iterable[Mapping], **common) -> pa.Table:
 
 def table(spark: SparkSession, name: str, records: Iterable[Mapping], **common) -> DataFrame:
     """:func:`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, records, **common))
+    return spark.createDataFrame(arrow_table(name, records, **common), SCHEMAS[name])
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given tuples."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in values], layout))
+    records = [dict(zip(layout.names, row)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)
 
 
 def status_save(entry_id: int, study_seq: int, saved_at: str, **statuses) -> dict:
@@ -63,7 +64,10 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order, with floats equal to about nine digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
+    found, wanted = ([f"{field.name} {field.type}" for field in side.schema] for side in (actual, expected))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types), (
+        f"{found} instead of {wanted}"
+    )
     left, right = _sorted_rows(actual), _sorted_rows(expected)
     if len(left) != len(right):
         found, wanted = Counter(map(_sort_key, left)), Counter(map(_sort_key, right))
