@@ -70,7 +70,8 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     start, tables = STREAMS[arguments.job]
     streams = [read_arrivals(spark, f"{arguments.inbox}/{table}", table) for table in tables]
-    await_all(start(*streams, arguments.output, {"processingTime": arguments.every} if arguments.every else AVAILABLE_NOW))
+    trigger = {"processingTime": arguments.every} if arguments.every else AVAILABLE_NOW
+    await_all(start(*streams, arguments.output, trigger))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -12,10 +12,17 @@ MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
 
 def clock_from_micros(micros: Column) -> Column:
     """The clock time without a zone that lies ``micros`` after 1970-01-01 00:00."""
-    return F.timestamp_add("MICROSECOND", micros, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
+
+
+def clock_to_micros(clock: Column) -> Column:
+    """The inverse of :func:`clock_from_micros`. ``timestampdiff`` would read the clock in the session's zone."""
+    return ((clock - F.expr(_EPOCH)).cast("decimal(18,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
 def utc_clock(instant: Column | str) -> Column:

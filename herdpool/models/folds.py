@@ -1,16 +1,18 @@
 """Cross-fitting by study: every row is scored by a model that saw nothing of its study."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.json import constant
-from herdpool.session import run_concurrently
 
 N_FOLDS = 5
+
+# Models come as a list: one fitted without each fold, then at this index one fitted on everything.
 ALL_STUDIES = N_FOLDS
 
 # The weights of a linear model: its intercept, then one coefficient for each feature.
@@ -22,33 +24,31 @@ def study_fold() -> Column:
     return F.pmod("study_seq", F.lit(N_FOLDS)).cast("int").alias("fold")
 
 
-def cross_fit(training: DataFrame, fit: Callable[[DataFrame, int], Weights], size: Column) -> list[Weights]:
-    """Fit once without each fold, and at index ``ALL_STUDIES`` once on everything.
-
-    ``fit`` gets its rows and their ``size``, an aggregate that adds up over folds.
-    """
-    sizes = dict(training.groupBy("fold").agg(size).collect())
-
-    def fit_without(fold: int) -> Weights:
-        weights = fit(training.where(F.col("fold") != fold), sum(sizes.values()) - sizes.get(fold, 0))
-        # Partial sums are merged in no fixed order. Dropping the last digits makes reruns agree.
-        return [float(f"{weight:.7g}") for weight in weights]
-
-    return run_concurrently(training.sparkSession, fit_without, range(N_FOLDS + 1))
+def repeatable(weights: Iterable[float]) -> Weights:
+    """Drop the last digits, which depend on the order in which partial sums happened to be merged."""
+    return [float(f"{round(weight, 9):.7g}") for weight in weights]
 
 
 def cross_fit_ridge(training: DataFrame, label: str, prior: Weights) -> list[Weights]:
-    """:func:`cross_fit` of a ridge regression on the array ``features``. Without rows, ``prior`` stands in."""
+    """Ridge regressions of ``label`` on the array ``features``. Where no rows are left, ``prior`` stands in.
 
-    def fit(rows: DataFrame, n_rows: int) -> Weights:
-        if not n_rows:
-            return prior
-        # The slight penalty only settles features that say the same thing.
-        model = LinearRegression(labelCol=label, solver="normal", regParam=10 / n_rows).fit(rows)
-        return [model.intercept, *model.coefficients]
-
-    vectors = training.select("fold", label, array_to_vector("features").alias("features"))
-    return cross_fit(vectors, fit, F.count("*"))
+    Least squares needs only the sums of products of the variables, and these add up over folds. So a single pass
+    over the rows serves all models.
+    """
+    size = len(prior) + 1
+    variables = F.concat(F.array(F.lit(1.0)), "features", F.array(label)).alias("variables")
+    sums = (
+        training.select("fold", variables)
+        .mapInArrow(_products_by_fold, "fold bigint, products array<double>")
+        .select("fold", F.posexplode("products").alias("position", "product"))
+        .groupBy("fold", "position")
+        .sum("product")
+    )
+    by_fold = np.zeros((N_FOLDS + 1, size, size))
+    for fold, position, total in sums.collect():
+        by_fold[fold].flat[position] = total
+    others = (np.delete(by_fold, fold, axis=0).sum(axis=0) for fold in range(N_FOLDS + 1))
+    return [_solve_ridge(products) if products[0, 0] else prior for products in others]
 
 
 def weights_of_fold(models: Sequence[Weights]) -> Column:
@@ -73,3 +73,27 @@ def fold_errors(predictions: DataFrame, observed: str, predicted: str) -> DataFr
     return predictions.groupBy("fold").agg(
         F.count(error).alias("n_rows"), F.sqrt(F.avg(error**2)).alias("rmse"), F.avg(error).alias("bias")
     )
+
+
+def _products_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    products = defaultdict(float)
+    for batch in batches:
+        fold_of_row = batch["fold"].to_numpy()
+        variables = batch["variables"].flatten().to_numpy().reshape(len(batch), -1)
+        for fold in np.unique(fold_of_row):
+            rows = variables[fold_of_row == fold]
+            products[int(fold)] += np.einsum("ri,rj->ij", rows, rows).ravel()
+    if products:
+        yield pa.record_batch({"fold": list(products), "products": list(products.values())})
+
+
+def _solve_ridge(products: np.ndarray) -> Weights:
+    """The penalty weighs as much as one row, which is enough to settle features that say the same thing."""
+    n_rows = products[0, 0]
+    means = products[0, 1:] / n_rows
+    covariance = products[1:, 1:] / n_rows - np.outer(means, means)
+    varying = np.flatnonzero((np.diag(covariance) > 1e-12 * means**2)[:-1])
+    design = covariance[np.ix_(varying, varying)]
+    coefficients = np.zeros(len(means) - 1)
+    coefficients[varying] = np.linalg.solve(design + np.diag(np.diag(design)) / n_rows, covariance[varying, -1])
+    return repeatable([means[-1] - coefficients @ means[:-1], *coefficients])

@@ -6,14 +6,22 @@ is linear in intake and in the products of intake with diet contents and with th
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.json import constant
 from herdpool.functions.ranges import plausible
 from herdpool.functions.text import folded
 from herdpool.models import folds
-from herdpool.operators.measurements import ANIMAL, daily_intakes, distinct_rows, milk_days, readings, weighings
+from herdpool.operators.measurements import (
+    ANIMAL,
+    daily_intakes,
+    distinct_rows,
+    is_daily_intake,
+    milk_days,
+    readings,
+    weighings,
+)
 from herdpool.operators.skew import lookup
 from herdpool.operators.treatments import with_periods
 from herdpool.storage.scratch import materialize
@@ -49,9 +57,9 @@ def apply_methane_model(animals: DataFrame, model: dict) -> DataFrame:
 def describe_animals(pool: Mapping[str, DataFrame]) -> DataFrame:
     """For each animal with intakes, its mean intake, milk, weight and diet, and its days on each treatment."""
     periods = pool["trial_periods"].withColumn("treatment", folded("treatment"))
-    days = daily_intakes(pool["intake_records"], F.col("record_date").alias("utc_date"))
+    days = pool["intake_records"].where(is_daily_intake()).withColumnRenamed("record_date", "utc_date")
     spells = materialize(
-        with_periods(days, pool["animals"], periods)
+        daily_intakes(with_periods(days, pool["animals"], periods), "treatment", "diet_code")
         .groupBy(*ANIMAL, "treatment", "diet_code")
         .agg(F.count("*").alias("n_days"), F.sum("dmi_kg").alias("eaten"))
     )
@@ -66,9 +74,11 @@ def describe_animals(pool: Mapping[str, DataFrame]) -> DataFrame:
         .agg(F.sum(n_days).alias("n_days"), (F.sum("eaten") / F.sum(n_days)).alias("dmi_mean"), *contents)
     )
     treated = spells.dropna(subset="treatment").groupBy(*ANIMAL, "treatment").agg(F.sum(n_days).alias("n_days"))
+    # An animal is on one treatment a day, so the calendar bounds this map.
+    days_on = F.map_from_entries(F.collect_list(F.struct("treatment", n_days)))
     production = pool["production_records"]
     details = [
-        treated.groupBy(*ANIMAL).agg(F.map_from_entries(F.collect_list(F.struct("treatment", n_days))).alias("days_on")),
+        treated.groupBy(*ANIMAL).agg(days_on.alias("days_on")),
         milk_days(production).groupBy(*ANIMAL).agg(F.avg("milk_kg").alias("milk_kg")),
         weighings(production).groupBy(*ANIMAL).agg(F.avg("weight_kg").alias("weight_kg")),
     ]
@@ -100,7 +110,7 @@ def _with_features(animals: DataFrame, treatments: Sequence[str]) -> tuple[DataF
     for name, typical in _TYPICAL_NUTRIENTS.items():
         features[f"intake x {name}"] = intake * F.coalesce(F.col(name) - typical, F.lit(0.0))
 
-    def eaten_on(days):
+    def eaten_on(days: Column) -> Column:
         return intake * F.zeroifnull(days) / F.col("n_days")
 
     other_days = F.map_values(F.map_filter("days_on", lambda name, _: ~F.array_contains(named, name)))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from herdpool.functions.times import utc_hour
 from herdpool.operators.measurements import ANIMAL, readings
-from herdpool.operators.skew import lookup
+from herdpool.operators.skew import id_block, lookup
 from herdpool.storage.scratch import materialize
 from herdpool.template import FEEDER_SHEET
 
@@ -44,12 +44,12 @@ def time_adjusted_emissions(gas: DataFrame) -> DataFrame:
         .select(*ANIMAL, n, mean, by_hour("n").alias("counts"), by_hour("total").alias("totals"))
     )
 
-    overlaps = F.flatten(F.transform("counts", lambda row: F.transform("counts", lambda column: row * column / n)))
-    excess = F.zip_with("totals", "counts", lambda total, count: total - count * mean)
     effects = (
-        animals.select("study_seq", array_to_vector(F.concat(overlaps, "counts", excess)).alias("part"))
+        animals.repartition("study_seq", id_block("animal_id"))
+        .sortWithinPartitions("study_seq")
+        .mapInArrow(_system_parts, "study_seq bigint, part array<double>")
         .groupBy("study_seq")
-        .agg(vector_to_array(Summarizer.sum(F.col("part"))).alias("system"))
+        .agg(vector_to_array(Summarizer.sum(array_to_vector("part"))).alias("system"))
         .mapInArrow(_solve_batches, "study_seq bigint, effects array<double>")
     )
     met = F.zip_with("counts", "effects", lambda count, effect: count * effect)
@@ -57,10 +57,21 @@ def time_adjusted_emissions(gas: DataFrame) -> DataFrame:
     return lookup(animals, effects, ["study_seq"]).select(*ANIMAL, n, mean, adjusted.alias("ch4_adjusted"))
 
 
+def _system_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the animals of each study in a batch add to its system: the matrix, then the right-hand side."""
+    for batch in batches:
+        counts, totals = (batch[name].flatten().to_numpy().reshape(-1, _HOURS) for name in ("counts", "totals"))
+        shares = counts / counts.sum(axis=1, keepdims=True)
+        excess = totals - shares * totals.sum(axis=1, keepdims=True)
+        parts = np.concatenate([counts[:, :, None] * (np.eye(_HOURS) - shares[:, None]), excess[:, None]], axis=1)
+        studies, starts = np.unique(batch["study_seq"].to_numpy(), return_index=True)
+        sums = np.add.reduceat(parts.reshape(len(batch), -1), starts)
+        yield pa.record_batch({"study_seq": studies, "part": list(sums)})
+
+
 def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        systems = batch["system"].flatten().to_numpy().reshape(-1, _HOURS + 2, _HOURS)
-        overlaps, counts, excess = systems[:, :_HOURS], systems[:, _HOURS], systems[:, _HOURS + 1]
-        matrices = np.eye(_HOURS) * (counts[:, None, :] + 1) - overlaps
-        effects = np.linalg.solve(matrices, excess[:, :, None])[:, :, 0]
+        systems = batch["system"].flatten().to_numpy().reshape(-1, _HOURS + 1, _HOURS)
+        penalised = systems[:, :_HOURS] + np.eye(_HOURS)
+        effects = np.linalg.solve(penalised, systems[:, _HOURS, :, None])[:, :, 0]
         yield pa.record_batch({"study_seq": batch["study_seq"], "effects": pa.array(list(effects))})

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.json import constant
 from herdpool.models import folds
 from herdpool.operators.measurements import distinct_rows
+from herdpool.session import run_concurrently
 from herdpool.storage.scratch import materialize
 from herdpool.template import FEEDER_SHEET
 
@@ -44,6 +45,7 @@ BANDS = {
     "ch4": Bands(0, 400, 100),
 }
 
+_SAVED_BANDS = {name: bands._asdict() for name, bands in BANDS.items()}
 _SURE_LOG_ODDS = 20.0
 
 
@@ -56,14 +58,19 @@ def score_visits(gas: DataFrame) -> tuple[DataFrame, dict]:
         .count()
         .orderBy("fold", *BANDS, "label")
     )
-    models = folds.cross_fit(_one_hot(verdicts), _fit, F.sum("count"))
+    training, sizes = _one_hot(verdicts), dict(verdicts.groupBy("fold").sum("count").collect())
+
+    def fit_without(fold: int) -> folds.Weights:
+        return _fit(training.where(F.col("fold") != fold), sum(sizes.values()) - sizes.get(fold, 0))
+
+    models = run_concurrently(gas.sparkSession, fit_without, range(folds.N_FOLDS + 1))
     scored = visits.select("row_id", "fold", "reviewer_ok", _chance(folds.weights_of_fold(models)))
-    return scored, {"bands": {name: bands._asdict() for name, bands in BANDS.items()}, "weights": models[-1]}
+    return scored, {"bands": _SAVED_BANDS, "weights": models[folds.ALL_STUDIES]}
 
 
 def apply_visit_model(gas: DataFrame, model: dict) -> DataFrame:
     """``row_id`` and ``p_ok`` of each feeder visit under a saved model. Works on streams too."""
-    if model["bands"] != {name: bands._asdict() for name, bands in BANDS.items()}:
+    if model["bands"] != _SAVED_BANDS:
         raise ValueError("The model was fitted with other bands.")
     return _banded(gas).select("row_id", _chance(constant(model["weights"], "array<double>")))
 
@@ -90,7 +97,7 @@ def _fit(verdicts: DataFrame, n_verdicts: int) -> folds.Weights:
     # Unanimous verdicts give an infinite intercept.
     unanimous = math.isinf(model.intercept)
     intercept = math.copysign(_SURE_LOG_ODDS, model.intercept) if unanimous else model.intercept
-    return [intercept, *model.coefficients.toArray()]
+    return folds.repeatable([intercept, *model.coefficients.toArray()])
 
 
 def _chance(weights: Column) -> Column:

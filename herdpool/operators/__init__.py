@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. Only the iterative ones run jobs by themselves."""
+"""Transformations from DataFrames to DataFrames. Those that reuse or iterate on a result write it to scratch."""

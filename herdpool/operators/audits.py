@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.ranges import plausible
 from herdpool.functions.text import trimmed
 from herdpool.operators.columns import union_parts
-from herdpool.operators.measurements import ANIMAL, distinct_rows, weighings
+from herdpool.operators.measurements import ANIMAL, count_rows, distinct_rows, weighings
 from herdpool.operators.sheets import current_sheet
 from herdpool.operators.skew import keep_matching, lookup
 from herdpool.template import RECIPE_SHEETS
@@ -24,11 +24,9 @@ def orphan_records(animals: DataFrame, intake: DataFrame, production: DataFrame,
     )
     n_measured = F.col("n_intake") + F.col("n_production") + F.col("n_gas")
     finding = F.when(F.col("n_listed") == 0, "unlisted").when(n_measured == 0, "unmeasured")
+    by_source = {name: F.col("source") == source for source, name in enumerate(tables)}
     return (
-        rows.where(F.col("animal_id").isNotNull())
-        .distinct()
-        .groupBy(*ANIMAL)
-        .agg(*(F.count_if(F.col("source") == source).alias(name) for source, name in enumerate(tables)))
+        count_rows(rows.where(F.col("animal_id").isNotNull()), ANIMAL, by_source)
         .select(*ANIMAL, finding.alias("finding"), "n_intake", "n_production", "n_gas")
         .dropna(subset="finding")
     )
@@ -37,16 +35,12 @@ def orphan_records(animals: DataFrame, intake: DataFrame, production: DataFrame,
 def data_file_audit(sheet_rows: DataFrame, gas: DataFrame) -> DataFrame:
     """The device files that a study lists against those that its measurements come from."""
     keys = ["study_seq", "file_name"]
-
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.count("*").alias(name)).dropna(subset="file_name")
-
-    listed = counted(current_sheet(sheet_rows, "GreenFeedDataFileReference"), "n_listed")
-    used = counted(distinct_rows(gas, "study_seq", trimmed("source_file").alias("file_name")), "n_measurements")
+    listed = current_sheet(sheet_rows, "GreenFeedDataFileReference").groupBy(*keys).agg(F.count("*").alias("n_listed"))
+    used = count_rows(gas.withColumn("file_name", trimmed("source_file")), keys, {"n_measurements": None})
     finding = (
         F.when(F.col("n_measurements") == 0, "unused").when(F.col("n_listed") == 0, "unlisted").otherwise("matched")
     )
-    return listed.join(used, keys, "full").fillna(0).withColumn("finding", finding)
+    return listed.dropna().join(used.dropna(), keys, "full").fillna(0).withColumn("finding", finding)
 
 
 def period_conflicts(periods: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.json import constant
 from herdpool.functions.times import utc_date
 from herdpool.operators.columns import union_parts
+from herdpool.operators.measurements import count_rows
 from herdpool.operators.skew import drop_matching, id_block, keep_matching, latest, lookup, with_preceding
 from herdpool.template import CHECKLIST_COLUMNS, COMPLETED, FINAL_STATUSES, NOT_RELEVANT
 
@@ -157,12 +158,7 @@ def checklist_data_agreement(checklists: DataFrame, pool: Mapping[str, DataFrame
         sheet = F.lit(_SINGLE_SHEET_TABLES[name]) if name in _SINGLE_SHEET_TABLES else F.col("sheet")
         return pool[name].select("study_seq", sheet.alias("sheet"), "row_id")
 
-    counts = (
-        union_parts(map(rows_by_sheet, pool))
-        .groupBy("study_seq", "sheet")
-        .agg(F.count_distinct("row_id").alias("n_rows"))
-        .withColumn("sheet", F.lower("sheet"))
-    )
+    counts = count_rows(union_parts(map(rows_by_sheet, pool)), ["study_seq", "sheet"], {"n_rows": None})
     saves = checklists.where(F.col("row_label") == "Status").withColumn("cells", F.struct(*CHECKLIST_COLUMNS))
     statuses = (
         latest(saves, ["study_seq"], _save_order(), ["cells"])
@@ -175,7 +171,7 @@ def checklist_data_agreement(checklists: DataFrame, pool: Mapping[str, DataFrame
         (status == NOT_RELEVANT) & ~is_empty, "not_relevant_but_filled"
     )
     return (
-        statuses.join(counts, ["study_seq", "sheet"], "left")
+        statuses.join(counts.withColumn("sheet", F.lower("sheet")), ["study_seq", "sheet"], "left")
         .select("study_seq", "sheet", F.zeroifnull("n_rows").alias("n_rows"), finding.alias("finding"))
         .dropna(subset="finding")
     )

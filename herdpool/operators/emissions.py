@@ -9,9 +9,10 @@ from herdpool.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_bet
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import ANIMAL, distinct_rows, feedings, methane_and_intake, readings
 from herdpool.operators.sheets import current_sheet
-from herdpool.operators.skew import exact_median, keep_matching, latest, lookup
+from herdpool.operators.skew import exact_median, keep_matching, large_groups, latest, lookup
 from herdpool.operators.timelines import in_force
 from herdpool.operators.vocabulary import resolve_breeds
+from herdpool.storage.scratch import materialize
 from herdpool.template import CHAMBER_SHEET, FEEDER_SHEET, FIBER_CODES, NUTRIENT_SHEET, SETTINGS_SHEETS, Kind
 
 
@@ -107,7 +108,8 @@ def diurnal_profile(gas: DataFrame) -> DataFrame:
     ``relative_mean`` compares readings with their own animal's mean, so it does not depend on who visits when.
     """
     keys, series = ["study_seq", "sheet", "utc_hour"], Window.partitionBy(*ANIMAL, "sheet")
-    rows = readings(gas, "sheet", utc_hour("measured_at").alias("utc_hour"))
+    rows = materialize(readings(gas, "sheet", utc_hour("measured_at").alias("utc_hour")).drop("row_id"))
+    medians = exact_median(rows, keys, "ch4", F.floor("ch4"), large_groups(rows, keys))
     hours = (
         rows.groupBy(*keys, "animal_id")
         .agg(F.count("*").alias("n"), F.sum("ch4").alias("total"))
@@ -120,7 +122,7 @@ def diurnal_profile(gas: DataFrame) -> DataFrame:
         )
     )
     share = F.col("n_readings") / F.sum("n_readings").over(Window.partitionBy("study_seq", "sheet"))
-    return hours.join(exact_median(rows, keys, "ch4", block=F.floor("ch4")), keys).select(
+    return hours.join(medians, keys).select(
         *keys,
         "n_readings",
         "n_animals",

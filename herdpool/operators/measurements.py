@@ -4,11 +4,14 @@ Rows may have been loaded twice; those with the same ``row_id`` are copies and c
 across studies, so an animal is a pair of ``study_seq`` and ``animal_id``.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.ranges import plausible
-from herdpool.operators.skew import latest
+from herdpool.operators.skew import drop_matching, keep_matching, latest
+from herdpool.storage.scratch import materialize
 
 ANIMAL = ("study_seq", "animal_id")
 MEASUREMENT_KEY = ("study_seq", "sheet", "animal_id", "measured_at")
@@ -21,16 +24,40 @@ def distinct_rows(table: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.dropDuplicates(["row_id"]) if rows.isStreaming else rows.distinct()
 
 
+def count_rows(table: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column | None]) -> DataFrame:
+    """For each key, the exact number of distinct rows that meet each named condition (None for all rows).
+
+    Ids are ticked off as bits, 64 to a word. Rows that belong together were mostly entered together, so little
+    is left to shuffle, and never more words than there are rows.
+    """
+    bit = F.expr("shiftleft(1L, int(row_id & 63))")
+    words = (F.bit_or(bit if met is None else F.when(met, bit)).alias(name) for name, met in conditions.items())
+    return (
+        table.groupBy(*keys, F.shiftright("row_id", 6).alias("_word"))
+        .agg(*words)
+        .groupBy(*keys)
+        .agg(*(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in conditions))
+    )
+
+
+def is_reading() -> Column:
+    """Whether a gas row has an animal, a time and plausible methane."""
+    return F.col("animal_id").isNotNull() & F.col("measured_at").isNotNull() & plausible("ch4")
+
+
+def is_daily_intake() -> Column:
+    """Whether an intake row gives an animal a plausible intake for a whole day."""
+    return (F.col("sheet") == "IntakePerDay") & F.col("animal_id").isNotNull() & plausible("dmi_kg")
+
+
 def readings(gas: DataFrame, *columns: Column | str) -> DataFrame:
-    """Gas rows with an animal, a time and plausible methane: the animal, ``ch4`` and the given columns."""
-    usable = F.col("animal_id").isNotNull() & F.col("measured_at").isNotNull() & plausible("ch4")
-    return distinct_rows(gas.where(usable), *ANIMAL, "ch4", *columns)
+    """The distinct readings: the animal, ``ch4`` and the given columns."""
+    return distinct_rows(gas.where(is_reading()), *ANIMAL, "ch4", *columns)
 
 
 def daily_intakes(intake: DataFrame, *columns: Column | str) -> DataFrame:
-    """Plausible daily intakes of known animals: the animal, ``dmi_kg`` and the given columns."""
-    usable = (F.col("sheet") == "IntakePerDay") & F.col("animal_id").isNotNull() & plausible("dmi_kg")
-    return distinct_rows(intake.where(usable), *ANIMAL, "dmi_kg", *columns)
+    """The distinct daily intakes: the animal, ``dmi_kg`` and the given columns."""
+    return distinct_rows(intake.where(is_daily_intake()), *ANIMAL, "dmi_kg", *columns)
 
 
 def feedings(intake: DataFrame) -> DataFrame:
@@ -67,9 +94,14 @@ def deduplicate_measurements(gas: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.count(name).between(1, F.count("*") - 1) | ~F.min(name).eqNullSafe(F.max(name))
 
     keyed = F.col("animal_id").isNotNull() & F.col("measured_at").isNotNull()
+    # Few measurements are repeated. They are found by their keys alone, and only their rows are regrouped.
+    repeated = materialize(gas.where(keyed).groupBy(*MEASUREMENT_KEY).count().where(F.col("count") > 1))
+    once = drop_matching(gas.where(keyed), repeated, MEASUREMENT_KEY).withColumns(
+        {"n_entries": F.lit(1), "n_rows": F.lit(1), "conflicting": F.lit(False)}
+    )
     values = [name for name in gas.columns if name not in MEASUREMENT_KEY]
-    measurements = (
-        gas.where(keyed)
+    merged = (
+        keep_matching(gas, repeated, MEASUREMENT_KEY)
         .groupBy(*gas.columns)
         .agg(F.count("*").alias("n_copies"))
         .groupBy(*MEASUREMENT_KEY)
@@ -81,7 +113,7 @@ def deduplicate_measurements(gas: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
         .select(*MEASUREMENT_KEY, "entry.*", "n_entries", "n_rows", "conflicting")
     )
-    return measurements, gas.where(~keyed)
+    return once.unionByName(merged), gas.where(~keyed)
 
 
 def _last_entry_of_day(production: DataFrame, sheet: str, measure: str, *others: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from herdpool.functions.ranges import in_range
 from herdpool.operators.columns import union_parts
+from herdpool.operators.measurements import count_rows
 from herdpool.operators.skew import drop_matching, keep_matching
 from herdpool.template import UPPER_LIMITS
 
@@ -31,7 +32,7 @@ class Rule(ABC):
 
     @abstractmethod
     def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        """Those of the checked ``rows`` that break the rule. Rows with the same ``row_key`` are copies."""
+        """Those of the checked ``rows`` that break the rule. The integer ``row_key`` tells rows from copies."""
 
 
 @dataclass(frozen=True)
@@ -126,20 +127,11 @@ def quality_report(
     """``n_checked`` and ``n_failed`` for each study and rule, zeros included, given :func:`failing_rows`."""
 
     def checked_counts(table: str) -> DataFrame:
-        own_rules = [rule for rule in rules if rule.table == table]
-        flags = [rule.applies().alias(f"rule_{number}") for number, rule in enumerate(own_rules)]
-        counts = (
-            F.struct(F.lit(rule.name).alias("rule_name"), F.count_if(f"rule_{number}").alias("n_checked"))
-            for number, rule in enumerate(own_rules)
-        )
-        return (
-            tables[table]
-            .select("study_seq", row_key, *flags)
-            .distinct()
-            .groupBy("study_seq")
-            .agg(F.array(*counts).alias("counts"))
-            .select("study_seq", F.inline("counts"))
-        )
+        own_rules = {f"rule_{number}": rule for number, rule in enumerate(rules) if rule.table == table}
+        rows = tables[table].withColumn("row_id", F.col(row_key))
+        counts = count_rows(rows, ["study_seq"], {column: rule.applies() for column, rule in own_rules.items()})
+        lines = F.array(*(F.struct(F.lit(rule.name), F.col(name).alias("n")) for name, rule in own_rules.items()))
+        return counts.select("study_seq", F.inline(lines).alias("rule_name", "n_checked"))
 
     keys = ["study_seq", "rule_name"]
     checked = union_parts(map(checked_counts, dict.fromkeys(rule.table for rule in rules)))

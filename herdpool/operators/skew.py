@@ -1,8 +1,9 @@
 """Joins and ordered scans that stay parallel when one key holds a large part of the rows.
 
-Three rules keep the operators of this package free of stragglers. Aggregates have fixed-size state, so they
+Four rules keep the operators of this package free of stragglers. Aggregates have fixed-size state, so they
 shrink a hot key before the shuffle. Many-to-one joins go through :func:`lookup`. Windows only see partitions
-of bounded size: one row per calendar day, or one block of :func:`with_preceding`.
+of bounded size: one row per calendar day, or one block of :func:`with_preceding`. And a key's rows are only
+gathered once :func:`large_groups` has shown that they are few; the large keys take a distributed way.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,6 +11,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdpool.storage.scratch import materialize_counting
+
+# The most rows of one key that an operator gathers in a task.
+TASK_SIZED_GROUP = 100_000
+
 _ID_BLOCK_BITS = 14
 
 
@@ -76,12 +82,33 @@ def with_preceding(
     )
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
-    """The ``median`` of a column without nulls for each key, without gathering a key's values anywhere.
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int = TASK_SIZED_GROUP) -> DataFrame | None:
+    """The keys with more than ``limit`` rows, which must not be gathered in one task; None if there are none."""
+    large, n_large = materialize_counting(rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count"))
+    return large if n_large else None
+
+
+def exact_median(
+    rows: DataFrame, keys: Sequence[str], value: str, block: Column, large: DataFrame | None
+) -> DataFrame:
+    """The ``median`` of a column for each key, given the :func:`large_groups`. Keys and values are not null.
 
-    A histogram over ``block``, a coarse and never decreasing function of the value, shows which blocks hold
-    the middle ranks. Only the distinct values in those are sorted.
+    ``block`` is a coarse function of the value that never decreases and has a bounded range.
     """
+    middle = [F.get("values", F.expr(f"(size(values) - {offset}) div 2").cast("int")) for offset in (0, 1)]
+    medians = (
+        (rows if large is None else drop_matching(rows, large, keys))
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(value)).alias("values"))
+        .select(*keys, (sum(middle) / 2).alias("median"))
+    )
+    if large is None:
+        return medians
+    return medians.unionByName(_median_by_histogram(keep_matching(rows, large, keys), keys, value, block))
+
+
+def _median_by_histogram(rows: DataFrame, keys: Sequence[str], value: str, block: Column) -> DataFrame:
+    """A histogram shows which blocks hold the middle ranks. Only the distinct values in those are sorted."""
     rows = rows.select(*keys, value, block.alias("_block"))
     whole_key = Window.partitionBy(*keys)
     holds_middle = (2 * F.col("_below") <= F.col("_n")) & (2 * (F.col("_below") + F.col("count")) >= F.col("_n"))

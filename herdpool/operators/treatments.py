@@ -20,7 +20,7 @@ def with_periods(rows: DataFrame, animals: DataFrame, periods: DataFrame) -> Dat
 
     Adds ``listed`` (null for an unknown animal), ``treatment_group``, ``period_row_id``, ``treatment`` and
     ``diet_code``. An animal listed twice is in the group entered last. Of overlapping periods the one that
-    started last wins, then the one entered last.
+    started last wins, then the one entered last. ``rows`` is read twice, so pass a scan and remove copies after.
     """
     groups = latest(animals, ANIMAL, "row_id", ["treatment_group"]).withColumn("listed", F.lit(True))
     grouped = lookup(rows, groups, ANIMAL)
@@ -30,7 +30,7 @@ def with_periods(rows: DataFrame, animals: DataFrame, periods: DataFrame) -> Dat
 
 def assign_treatments(gas: DataFrame, animals: DataFrame, periods: DataFrame) -> DataFrame:
     """The period, treatment and diet of each gas measurement, or the ``outcome`` that says why it has none."""
-    rows = distinct_rows(gas, *ANIMAL, utc_date("measured_at").alias("utc_date"))
+    rows = with_periods(gas.withColumn("utc_date", utc_date("measured_at")), animals, periods)
     outcome = (
         F.when(F.col("animal_id").isNull() | F.col("utc_date").isNull(), "no_key")
         .when(F.col("listed").isNull(), "unknown_animal")
@@ -38,9 +38,7 @@ def assign_treatments(gas: DataFrame, animals: DataFrame, periods: DataFrame) ->
         .when(F.col("period_row_id").isNull(), "no_period")
         .otherwise("assigned")
     )
-    return with_periods(rows, animals, periods).select(
-        "row_id", outcome.alias("outcome"), "period_row_id", "treatment", "diet_code"
-    )
+    return distinct_rows(rows, outcome.alias("outcome"), "period_row_id", "treatment", "diet_code")
 
 
 def treatment_effects(gas: DataFrame, animals: DataFrame, periods: DataFrame) -> DataFrame:
@@ -98,18 +96,14 @@ def treatment_meta_analysis(gas: DataFrame, animals: DataFrame, periods: DataFra
 
 def _arms(gas: DataFrame, animals: DataFrame, periods: DataFrame, within: tuple[str, ...]) -> DataFrame:
     """Count, mean and variance of the animal means under each treatment (``arm``) and its ``control``."""
-    days = (
-        readings(gas, *within, utc_date("measured_at").alias("utc_date"))
-        .groupBy(*ANIMAL, *within, "utc_date")
-        .agg(F.sum("ch4").alias("total"), F.count("*").alias("n"))
-    )
+    dated = gas.withColumn("utc_date", utc_date("measured_at"))
+    treated = with_periods(dated, animals, periods.withColumn("treatment", folded("treatment")))
     trial = ["study_seq", *within]
     arm = F.struct(F.count("*").alias("n"), F.avg("ch4").alias("mean"), F.var_samp("ch4").alias("variance"))
     arms = materialize(
-        with_periods(days, animals, periods.withColumn("treatment", folded("treatment")))
-        .where(F.col("treatment").isNotNull())
+        readings(treated.dropna(subset="treatment"), *within, "treatment")
         .groupBy(*trial, "treatment", "animal_id")
-        .agg((F.sum("total") / F.sum("n")).alias("ch4"))
+        .agg(F.avg("ch4").alias("ch4"))
         .groupBy(*trial, "treatment")
         .agg(arm.alias("arm"))
     )

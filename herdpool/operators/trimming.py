@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.operators.columns import union_parts
-from herdpool.operators.measurements import ANIMAL, readings
-from herdpool.operators.skew import drop_matching, keep_matching, lookup
+from herdpool.operators.measurements import ANIMAL, is_reading, readings
+from herdpool.operators.skew import TASK_SIZED_GROUP, drop_matching, keep_matching, large_groups, lookup
 from herdpool.storage.scratch import materialize, materialize_counting
 
-LARGE_SERIES = 200_000
-
 _SERIES = (*ANIMAL, "sheet")
 _RESULT_SCHEMA = (
     "study_seq bigint, animal_id bigint, sheet string, n_readings bigint, n_kept bigint, n_rounds int, "
@@ -24,7 +22,7 @@ _RESULT_SCHEMA = (
 _TIE_MARGIN = 1 + 1e-12
 
 
-def trim_outliers(gas: DataFrame, deviations: float = 3, large_series: int = LARGE_SERIES) -> DataFrame:
+def trim_outliers(gas: DataFrame, deviations: float = 3, large_series: int = TASK_SIZED_GROUP) -> DataFrame:
     """Describe what is left of each animal's readings by one method after repeated trimming.
 
     A pass removes all values more than ``deviations`` (above 1) sample standard deviations from the mean of
@@ -35,9 +33,8 @@ def trim_outliers(gas: DataFrame, deviations: float = 3, large_series: int = LAR
         raise ValueError("Trimming at one standard deviation or less can remove every reading.")
     limit = deviations * _TIE_MARGIN
     values = readings(gas, "sheet").drop("row_id")
-    sizes = gas.where(F.col("animal_id").isNotNull()).groupBy(*_SERIES).count()
-    large, n_large = materialize_counting(sizes.where(F.col("count") > large_series).drop("count"))
-    if not n_large:
+    large = large_groups(gas.where(is_reading()), _SERIES, large_series)
+    if large is None:
         return _trim_in_tasks(values, limit)
     small = _trim_in_tasks(drop_matching(values, large, _SERIES), limit)
     return small.unionByName(_trim_by_aggregation(keep_matching(values, large, _SERIES), large, limit))

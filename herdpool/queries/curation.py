@@ -27,7 +27,8 @@ def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None
 def deduplicate_measurements(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Reduce repeated and re-entered gas measurements to the last entry for each animal, method and time."""
     written = curation.deduplicate_gas(read_table(spark, data_dir, "gas_measurements"), result_folder(spark, output))
-    return written["measurements"].select(*MEASUREMENT_KEY, "row_id", "ch4", "co2", "n_entries", "n_rows", "conflicting")
+    shown = [*MEASUREMENT_KEY, "row_id", "ch4", "co2", "n_entries", "n_rows", "conflicting"]
+    return written["measurements"].select(*shown)
 
 
 def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ WITH RECURSIVE tags AS (
 ), reach(row_id, origin) AS (
   SELECT row_id, row_id FROM animals
   UNION
-  SELECT other.row_id, origin FROM reach JOIN tags own USING (row_id) JOIN tags other USING (tag) WHERE other.row_id > origin
+  SELECT other.row_id, origin FROM reach JOIN tags own USING (row_id) JOIN tags other USING (tag)
+  WHERE other.row_id > origin
 ), members AS (
   SELECT row_id, study_seq, min(origin) AS identity_id FROM reach JOIN animals USING (row_id) GROUP BY ALL
 )

@@ -7,7 +7,8 @@ WITH entries AS (
   SELECT entry, breed, line_no,
     array_to_string(list_distinct(regexp_extract_all(entry || lower(breed), '[^ -~]')), '') AS wide,
     array_to_string([chr(code::INT) FOR code IN range(1, 32)], '') AS narrow,
-    levenshtein(translate(entry, coalesce(wide, ''), narrow), translate(lower(breed), coalesce(wide, ''), narrow)) AS edits
+    levenshtein(translate(entry, coalesce(wide, ''), narrow), translate(lower(breed), coalesce(wide, ''), narrow))
+      AS edits
   FROM entries JOIN breeds ON abs(length(entry) - length(breed)) <= 2
 )
 SELECT entries.*, breed AS suggestion, edits::INT AS edit_distance

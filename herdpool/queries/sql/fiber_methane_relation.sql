@@ -2,7 +2,8 @@
 WITH fiber AS (
   SELECT study_seq, component AS fiber_code, avg(amount) AS x
   FROM (SELECT DISTINCT * FROM diet_entries)
-  WHERE sheet = 'DietNutrientComposition' AND regexp_full_match(component, 'a?[AN]DF(om)?') AND amount > 0 AND amount <= 100
+  WHERE sheet = 'DietNutrientComposition' AND regexp_full_match(component, 'a?[AN]DF(om)?') AND amount > 0
+    AND amount <= 100
   GROUP BY ALL
 ), yields AS (
   SELECT study_seq, ch4 / dmi AS y

@@ -1,5 +1,6 @@
 WITH usable AS (
-  SELECT DISTINCT * FROM intake_records WHERE animal_id IS NOT NULL AND record_date IS NOT NULL AND dmi_kg > 0 AND dmi_kg <= 50
+  SELECT DISTINCT * FROM intake_records
+  WHERE animal_id IS NOT NULL AND record_date IS NOT NULL AND dmi_kg > 0 AND dmi_kg <= 50
 )
 SELECT study_seq, animal_id, record_date,
   arg_max(dmi_kg, row_id) FILTER (sheet = 'IntakePerDay') AS daily_kg,

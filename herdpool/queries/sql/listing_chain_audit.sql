@@ -1,7 +1,8 @@
 WITH RECURSIVE responses AS (
   SELECT response_id, page_token, min(response_id) OVER listing AS listing_id, count(*) OVER listing AS n_responses,
     CASE WHEN json_valid(body) THEN body END AS document,
-    coalesce(json_type(document) = 'OBJECT', false) AS readable, nullif(document ->> '$.nextPageToken', '') AS next_token
+    coalesce(json_type(document) = 'OBJECT', false) AS readable,
+      nullif(document ->> '$.nextPageToken', '') AS next_token
   FROM share_responses
   WHERE request_kind IN ('shares', 'all-tables')
   WINDOW listing AS (PARTITION BY pull_id, request_kind, share_name)

@@ -1,6 +1,7 @@
 -- uses: passing
 WITH gas AS (SELECT DISTINCT * FROM gas_measurements), checks(study_seq, row_id, rule_name, ok) AS (
-  SELECT study_seq, row_id, 'gas_required', animal_id IS NOT NULL AND measured_at IS NOT NULL AND ch4 IS NOT NULL FROM gas
+  SELECT study_seq, row_id, 'gas_required', animal_id IS NOT NULL AND measured_at IS NOT NULL AND ch4 IS NOT NULL
+  FROM gas
   UNION
   SELECT study_seq, row_id, 'gas_unique', count(*) OVER (PARTITION BY study_seq, sheet, animal_id, measured_at) = 1
   FROM gas WHERE animal_id IS NOT NULL AND measured_at IS NOT NULL

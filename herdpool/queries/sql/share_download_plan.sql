@@ -1,6 +1,7 @@
 -- uses: listed_tables, manifest_entries
 SELECT t.*,
-  CASE WHEN response_id IS NULL THEN 'not_fetched' ELSE coalesce(fault, if(n_files > 0, 'ready', 'no_files')) END AS outcome,
+  CASE WHEN response_id IS NULL THEN 'not_fetched'
+    ELSE coalesce(fault, if(n_files > 0, 'ready', 'no_files')) END AS outcome,
   n_files, n_bytes
 FROM listed_tables t
 LEFT JOIN manifests USING (pull_id, share_name, schema_name, table_name)

@@ -1,15 +1,20 @@
 WITH counts AS (
   SELECT 'animals' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM animals) t
   UNION ALL
-  SELECT 'trial_periods' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM trial_periods) t
+  SELECT 'trial_periods' AS name, to_json(t) AS filled
+  FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM trial_periods) t
   UNION ALL
-  SELECT 'diet_entries' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM diet_entries) t
+  SELECT 'diet_entries' AS name, to_json(t) AS filled
+  FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM diet_entries) t
   UNION ALL
-  SELECT 'intake_records' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM intake_records) t
+  SELECT 'intake_records' AS name, to_json(t) AS filled
+  FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM intake_records) t
   UNION ALL
-  SELECT 'production_records' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM production_records) t
+  SELECT 'production_records' AS name, to_json(t) AS filled
+  FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM production_records) t
   UNION ALL
-  SELECT 'gas_measurements' AS name, to_json(t) AS filled FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM gas_measurements) t
+  SELECT 'gas_measurements' AS name, to_json(t) AS filled
+  FROM (SELECT count(nullif(COLUMNS(*)::TEXT, '')) FROM gas_measurements) t
 ), exported AS (
   -- The last five columns are the lineage.
   SELECT *, unnest(names) AS column_name, generate_subscripts(names, 1)::INT AS column_no

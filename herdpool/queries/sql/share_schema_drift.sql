@@ -6,7 +6,8 @@ WITH declared AS (
   FROM share_responses WHERE request_kind = 'query'
 ), downloads AS (
   SELECT response_id, json_extract(fields, '$[*]') AS fields,
-    lag(response_id) OVER (PARTITION BY recipient_id, share_name, schema_name, table_name ORDER BY response_id) AS previous_id
+    lag(response_id) OVER (PARTITION BY recipient_id, share_name, schema_name, table_name ORDER BY response_id)
+      AS previous_id
   FROM (SELECT *, json_extract(CASE WHEN json_valid(text) THEN text END, '$.fields') AS fields FROM declared)
   WHERE json_type(fields) = 'ARRAY'
 ), typed AS (

@@ -9,7 +9,8 @@ WITH sheets AS (
   FROM (
     SELECT sheets.*, column_name, 0 AS found FROM sheets JOIN template_columns USING (sheet)
     UNION ALL
-    SELECT sheets.*, column_name, 1 FROM sheets JOIN header_cells USING (study_seq, revision, sheet) WHERE column_name <> ''
+    SELECT sheets.*, column_name, 1 FROM sheets JOIN header_cells USING (study_seq, revision, sheet)
+    WHERE column_name <> ''
   )
   GROUP BY ALL
 )

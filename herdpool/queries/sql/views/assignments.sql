@@ -5,7 +5,8 @@ WITH gas AS (
 )
 SELECT g.row_id,
   CASE WHEN g.animal_id IS NULL OR day IS NULL THEN 'no_key' WHEN a.row_id IS NULL THEN 'unknown_animal'
-    WHEN a.treatment_group IS NULL THEN 'no_group' WHEN p.row_id IS NULL THEN 'no_period' ELSE 'assigned' END AS outcome,
+    WHEN a.treatment_group IS NULL THEN 'no_group' WHEN p.row_id IS NULL THEN 'no_period'
+      ELSE 'assigned' END AS outcome,
   p.row_id AS period_row_id, treatment, diet_code
 FROM gas g
 LEFT JOIN listed a ON a.study_seq = g.study_seq AND a.animal_id = g.animal_id

@@ -63,7 +63,8 @@ def start_gated_admission(
         known = saves.unionByName(cleared.read(before=batch_id, matching=studies))
         cleared.merge(batch_id, known.groupBy("study_seq").agg(F.min("cleared_at").alias("cleared_at")))
 
-        free, waiting = admit_gated_rows(batch.where(~is_clearing).drop("cleared_at"), cleared.read())
+        arrived = batch.where(~is_clearing).drop("cleared_at")
+        free, waiting = admit_gated_rows(arrived, cleared.read(matching=arrived.select("study_seq").distinct()))
         freed = held.read(before=batch_id, matching=studies)
         writes = [
             lambda: released_table(spark, output).append(batch_id, free.unionByName(freed)),

@@ -17,6 +17,7 @@ from herdpool.storage.files import literal_path
 from herdpool.storage.versions import Version, new_version, published_versions, version_label
 
 _SNAPSHOT = "snapshot"
+_MAX_PUSHED_VALUES = 256
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,11 @@ class KeyedTable:
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or those as they stood ``before`` a batch.
 
-        ``matching`` has some of the key columns and selects rows before anything is shuffled.
+        ``matching`` has the first key columns and selects rows before anything is shuffled.
         """
         versions = [v for v in published_versions(self.spark, self.folder) if before is None or v.number < before]
         changes = self._changes(self._since_snapshot(versions))
-        return self._resolve(changes if matching is None else keep_matching(changes, matching, matching.columns))
+        return self._resolve(changes if matching is None or not versions else _narrowed(changes, matching))
 
     def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
         """Apply a batch, unless that has been done: delete the keys of ``deletes``, then write the ``upserts``."""
@@ -87,10 +88,10 @@ class KeyedTable:
         batch, pending, label = F.lit(batch_id).cast("bigint"), self._since_snapshot(versions), ""
         changes = changes.withColumn("_batch", batch)
         if len(pending) >= self.snapshot_every:
-            current = self._resolve(self._changes(pending).unionByName(changes))
+            current = self._resolve(self._changes(pending).unionByName(changes)).repartitionByRange(*self.keys)
             changes, label = current.withColumns({"_kept": F.lit(True), "_batch": batch}), _SNAPSHOT
         with new_version(self.spark, self.folder, label, number=batch_id) as path:
-            changes.write.parquet(path)
+            changes.sortWithinPartitions(*self.keys).write.parquet(path)
 
     def _since_snapshot(self, versions: list[Version]) -> list[Version]:
         for index in reversed(range(len(versions))):
@@ -107,6 +108,15 @@ class KeyedTable:
         return current.select(*self.keys, "last.*").select(*self._columns)
 
 
+def _narrowed(changes: DataFrame, matching: DataFrame) -> DataFrame:
+    """Files are sorted by key. So when a batch touches few studies, naming them lets the scan skip the others."""
+    leading = matching.columns[0]
+    touched = [row[0] for row in matching.select(leading).distinct().take(_MAX_PUSHED_VALUES + 1)]
+    if len(touched) <= _MAX_PUSHED_VALUES:
+        changes = changes.where(F.col(leading).isin(touched))
+    return keep_matching(changes, matching, matching.columns)
+
+
 def _has_batch(versions: list[Version], batch_id: int) -> bool:
     """Spark only ever replays the last batch, so a later one means that the table outlived its checkpoint."""
     if versions and versions[-1].number > batch_id:

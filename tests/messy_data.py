@@ -38,7 +38,7 @@ _CELLS = {
     "extra": ["x"],
 }
 _BREED_LINES = [
-    "﻿Name,Long\xa0code,Short code,Annex",
+    "\ufeffName,Long\xa0code,Short code,Annex",
     "Upland,UPL,UP,7.10",
     '"Upland, ""Red""",UPR,UR,-',
     "",
@@ -174,7 +174,11 @@ def _responses(dice: _Dice) -> list[dict]:
         fields = [{"name": dice.pick("a", "b", "B"), "type": dice.pick("long", "string")} for _ in range(3)]
         lines = [{"protocol": {}}, {"metaData": {"schemaString": damaged({"fields": dice.mostly(fields, [], None)})}}]
         for _ in range(dice.randrange(4)):
-            file = {"url": dice.mostly("u", "", None), "id": dice.pick("f", "g", None), "size": dice.pick(None, 3, 2**40)}
+            file = {
+                "url": dice.mostly("u", "", None),
+                "id": dice.pick("f", "g", None),
+                "size": dice.pick(None, 3, 2**40),
+            }
             lines.append(dice.mostly({"file": file}, {"end": {}}))
         return "".join(damaged(line) + dice.pick("\n", "\r\n", "\n\r\n") for line in dice.mostly(lines, lines[:1]))
 
@@ -205,7 +209,23 @@ def _pooled(dice: _Dice) -> dict[str, list[dict]]:
     def tag() -> str | None:
         return dice.mostly(f"{dice.pick('t', ' T')}{dice.randrange(120)}", None, "", "lost")
 
-    breeds = ["Upland", " upl ", "so", "RRR", "TÄLDER", "Talder", "tal", "Fin", "non", "twice", "-", "", None, "Uplnad", "x"]
+    breeds = [
+        "Upland",
+        " upl ",
+        "so",
+        "RRR",
+        "TÄLDER",
+        "Talder",
+        "tal",
+        "Fin",
+        "non",
+        "twice",
+        "-",
+        "",
+        None,
+        "Uplnad",
+        "x",
+    ]
     recipes = ["D1", "D2", "MIX", "PEL", "X1", "X2", "X3", "X4"]
     makers = {
         ("animals", 130): lambda: {

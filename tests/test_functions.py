@@ -63,7 +63,9 @@ def test_day_serials_skip_the_leap_day_that_never_was(spark):
 def test_stems_are_the_same_in_spark_and_in_python(spark, ascii_only, stem):
     name = "é CH₄/牛😀.a-b"
     assert names.stem_of("s", name, ascii_only=ascii_only) == stem
-    assert evaluate(spark, "string", [name], lambda x: names.export_stem(F.lit("s"), x, ascii_only=ascii_only)) == [stem]
+    assert evaluate(
+        spark, "string", [name], lambda x: names.export_stem(F.lit("s"), x, ascii_only=ascii_only)
+    ) == [stem]
 
 
 def test_workbook_numbers_are_padded_but_never_cut(spark):

@@ -21,7 +21,9 @@ from tests.support import assert_same_table, at, frame, rows, run_sql, settings,
 def test_components_are_found_when_no_batch_sees_a_whole_one(spark):
     shuffled = Random(1).sample(range(1000, 1200), 200)
     groups = [list(range(150)), shuffled, [-1, -2]]
-    edges = [edge for nodes in groups for edge in zip(nodes, nodes[1:])] + [(9000, n) for n in range(5000, 5100)] + [(7, 7)]
+    edges = [
+        edge for nodes in groups for edge in zip(nodes, nodes[1:])
+    ] + [(9000, n) for n in range(5000, 5100)] + [(7, 7)]
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         labels = rows(connected_components(frame(spark, "x bigint, y bigint", edges)), "node", "component")
     found = defaultdict(list)
@@ -59,7 +61,12 @@ def test_long_listings_are_walked_to_their_end(spark):
     def listing(pull: int, length: int, last_token: str | None) -> list[dict]:
         tokens = [None, *map(str, range(1, length)), last_token]
         return [
-            {"response_id": 1000 * pull + n, "pull_id": pull, "page_token": token, "body": json.dumps({"nextPageToken": after})}
+            {
+                "response_id": 1000 * pull + n,
+                "pull_id": pull,
+                "page_token": token,
+                "body": json.dumps({"nextPageToken": after}),
+            }
             for n, (token, after) in enumerate(zip(tokens, tokens[1:]))
         ]
 
@@ -84,7 +91,9 @@ def trimmed(values: list[float]) -> tuple:
 def test_small_and_large_series_are_trimmed_alike(spark, large_series):
     on_the_limit = [300.0] * 17 + [297.0, 303.0]
     series = [[5.0], [0.1] * 30, on_the_limit, [1.0] * 20 + [1 + 4.0**n for n in range(5)], [1.0, 1500.0]]
-    records = [{"animal_id": animal, "ch4": value} for animal, values in enumerate(series) for value in [*values, -999.0]]
+    records = [
+        {"animal_id": animal, "ch4": value} for animal, values in enumerate(series) for value in [*values, -999.0]
+    ]
     gas = table(spark, "gas_measurements", records, study_seq=1, sheet=FEEDER_SHEET, measured_at=at("2024-01-01"))
     found = rows(trim_outliers(gas.union(gas.limit(5)), large_series=large_series))
     assert found == [(1, animal, FEEDER_SHEET, *trimmed(values)) for animal, values in enumerate(series)]

@@ -27,18 +27,35 @@ def roster(spark):
 
 def weight_sheet(study: int, revision: int, *lines: list) -> list[dict]:
     numbered = enumerate([["Weight (kg)", "Animal ID", "Date"], *lines], start=1)
-    return [{"study_seq": study, "revision": revision, "sheet": "BodyWeight", "row_no": n, "cells": c} for n, c in numbered]
+    return [
+        {"study_seq": study, "revision": revision, "sheet": "BodyWeight", "row_no": n, "cells": c} for n, c in numbered
+    ]
 
 
 def test_download_jobs_report_what_they_cannot_read(spark, folder):
     page = json.dumps({"items": [{"share": "s", "schema": "m", "name": "t"}]})
-    bodies = [("shares", None), ("all-tables", page), ("all-tables", page[:-1]), ("query", "{}"), ("query", "{}\n{}\n{")]
+    bodies = [
+        ("shares", None),
+        ("all-tables", page),
+        ("all-tables", page[:-1]),
+        ("query", "{}"),
+        ("query", "{}\n{}\n{"),
+    ]
     records = [
-        {"response_id": n, "pull_id": min(n, 1), "request_kind": kind, "body": body} for n, (kind, body) in enumerate(bodies)
+        {
+            "response_id": n,
+            "pull_id": min(n, 1),
+            "request_kind": kind,
+            "body": body,
+        } for n, (kind, body) in enumerate(bodies)
     ]
     responses = table(spark, "share_responses", records, recipient_id=9)
-    assert rows(downloads.list_shares(responses, folder)["unreadable_pages"], "response_id", "fault") == [(0, "no_body")]
-    assert rows(downloads.list_tables(responses, folder)["unreadable_pages"], "response_id", "fault") == [(2, "not_json")]
+    assert rows(
+        downloads.list_shares(responses, folder)["unreadable_pages"], "response_id", "fault"
+    ) == [(0, "no_body")]
+    assert rows(
+        downloads.list_tables(responses, folder)["unreadable_pages"], "response_id", "fault"
+    ) == [(2, "not_json")]
     faulty = downloads.list_files(responses, folder)["faulty_manifests"]
     assert rows(faulty, "response_id", "fault", "body") == [(3, "too_short", "{}"), (4, "bad_line", "{}\n{}\n{")]
     assert rows(downloads.plan_downloads(responses, folder)["empty_pulls"]) == [(0, 9)]

@@ -40,7 +40,9 @@ def test_time_adjustment_solves_the_penalised_least_squares_problem(spark, reque
     expected = []
     for study, data in run_sql(folder, with_views(sql)).to_pandas().groupby("study_seq"):
         animals, index = np.unique(data.animal_id, return_inverse=True)
-        design = np.block([[np.eye(len(animals))[index], np.eye(24)[data.hour]], [np.zeros((24, len(animals))), np.eye(24)]])
+        design = np.block(
+            [[np.eye(len(animals))[index], np.eye(24)[data.hour]], [np.zeros((24, len(animals))), np.eye(24)]]
+        )
         levels = np.linalg.lstsq(design, np.append(data.ch4, np.zeros(24)))[0]
         for animal, level in zip(animals, levels):
             own = data.ch4[data.animal_id == animal]
@@ -102,7 +104,9 @@ def test_methane_predictions_beat_a_line_on_intake(spark, data_dir, folder):
         held_out, others = data[data.fold == fold], data[data.fold != fold]
         line = np.polyfit(others.dmi_mean, others.ch4_observed, 1)
         line_errors += list(np.polyval(line, held_out.dmi_mean) - held_out.ch4_observed)
-        assert (n_rows, reported) == (len(held_out), pytest.approx(rmse(held_out.ch4_predicted - held_out.ch4_observed)))
+        assert (n_rows, reported) == (
+            len(held_out), pytest.approx(rmse(held_out.ch4_predicted - held_out.ch4_observed))
+        )
     assert rmse(data.ch4_predicted - data.ch4_observed) < 0.95 * rmse(line_errors)
 
     described = methane.describe_animals(read_pool(spark, data_dir))
@@ -146,7 +150,8 @@ def test_no_model_sees_the_labels_of_the_fold_that_it_scores(spark, messy_dir, p
 
 def test_visit_scores_rank_well_and_are_calibrated(spark, data_dir, folder):
     scored = analysis.visit_review_classifier(spark, data_dir, folder)
-    sql = f"SELECT DISTINCT row_id, (study_seq % 5)::INT AS fold, reviewer_ok FROM gas_measurements WHERE sheet = '{FEEDER_SHEET}'"
+    sql = f"""SELECT DISTINCT row_id, (study_seq % 5)::INT AS fold, reviewer_ok
+        FROM gas_measurements WHERE sheet = '{FEEDER_SHEET}'"""
     assert_same_table(scored.drop("p_ok").toArrow(), run_sql(data_dir, sql))
     data = scored.toPandas()
     judged = data.dropna()

@@ -92,6 +92,8 @@ def test_spellings_of_a_feed_are_grouped_and_different_feeds_are_not(spark):
         "mix 40:60": (1, "mix 40 60", "exact"),
     }
     names = [name for name, (count, *_) in uses.items() for _ in range(count)] + ["D1", None, " "]
-    diets = table(spark, "diet_entries", [{"component": n} for n in names], study_seq=1, sheet="FeedComponents", diet_code="D1")
+    diets = table(
+        spark, "diet_entries", [{"component": n} for n in names], study_seq=1, sheet="FeedComponents", diet_code="D1"
+    )
     expected = sorted((name, ingredient, how, count, 1) for name, (count, ingredient, how) in uses.items())
     assert rows(harmonise_ingredient_names(diets.union(diets))) == expected

@@ -8,7 +8,14 @@ import pytest
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from herdpool.operators.skew import drop_matching, exact_median, keep_matching, lookup, with_preceding
+from herdpool.operators.skew import (
+    drop_matching,
+    exact_median,
+    keep_matching,
+    large_groups,
+    lookup,
+    with_preceding,
+)
 from herdpool.operators.spans import event_spans, merge_spans
 from herdpool.operators.timelines import in_force
 from tests.support import at, frame, physical_plan, rows, settings
@@ -26,9 +33,11 @@ SMALL_CLUSTER = {
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, how):
     with settings(spark, SMALL_CLUSTER):
-        facts = spark.range(90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS x")
+        facts = spark.range(90_000, numPartitions=8).selectExpr(
+            "if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS x"
+        )
         table = facts.groupBy("key").agg(F.max("x").alias("top")).where("top > 0 AND key != 1")
-        result = lookup(facts, table, ["key"], how).groupBy("key").agg(F.min("x"), F.count("*"))
+        result = lookup(facts, table, ["key"], how).withColumn("x", F.hash("*")).groupBy("key").min("x")
         assert len(result.collect()) == {"left": 667, "left_anti": 1}.get(how, 666)
         assert "skew=true" in physical_plan(result)
 
@@ -41,7 +50,9 @@ def test_matching_splits_rows_in_two_whatever_the_key_width(spark):
 
 
 @few_examples
-@hypothesis.given(st.dictionaries(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-20, 20)), st.integers(0, 9)))
+@hypothesis.given(
+    st.dictionaries(st.tuples(st.sampled_from(["a", "b", None]), st.integers(-20, 20)), st.integers(0, 9))
+)
 def test_running_totals_carry_across_blocks(spark, values):
     table = frame(spark, "key string, place int, value int", [(*key, value) for key, value in values.items()])
     scanned = with_preceding(table, "total", F.sum, F.col("value"), ["key"], ["place"], F.shiftright("place", 2))
@@ -56,13 +67,17 @@ def test_running_totals_carry_across_blocks(spark, values):
 @hypothesis.given(st.lists(st.lists(st.integers(-12, 12).map(lambda n: n / 4), min_size=1), min_size=5))
 def test_the_median_is_exact(spark, groups):
     table = frame(spark, "key int, x double", [(key, x) for key, values in enumerate(groups) for x in values])
-    assert rows(exact_median(table, ["key"], "x", F.floor("x"))) == list(enumerate(map(statistics.median, groups)))
+    for limit in (0, 3, 10**6):
+        medians = exact_median(table, ["key"], "x", F.floor("x"), large_groups(table, ["key"], limit))
+        assert rows(medians) == list(enumerate(map(statistics.median, groups)))
 
 
 def test_a_change_is_in_force_from_its_own_day_even_if_it_is_null(spark):
     day = [date(2024, 1, 1) + timedelta(n) for n in range(5)]
     asked = frame(spark, "key int, day date", [(1, d) for d in day] * 2 + [(2, day[4]), (None, day[4]), (1, None)])
-    changes = frame(spark, "key int, day date, value string", [(1, day[1], "on"), (1, day[3], None), (None, day[0], "x")])
+    changes = frame(
+        spark, "key int, day date, value string", [(1, day[1], "on"), (1, day[3], None), (None, day[0], "x")]
+    )
     expected = [(1, day[1], "on"), (1, day[2], "on"), (1, day[3], None), (1, day[4], None)]
     assert rows(in_force(asked, changes, ["key"], "day")) == expected
 

@@ -25,7 +25,7 @@ def test_a_stopped_run_is_never_seen_and_a_rerun_replaces_everything(spark, fold
 
 
 def test_a_text_file_is_never_overwritten(spark, folder):
-    files.create_text(spark, f"{folder}/a b%20é.txt", "﻿first")
+    files.create_text(spark, f"{folder}/a b%20é.txt", "\ufefffirst")
     with pytest.raises(FileExistsError):
         files.create_text(spark, f"{folder}/a b%20é.txt", "second")
     assert files.read_text(spark, f"{folder}/a b%20é.txt") == "first"

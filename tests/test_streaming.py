@@ -55,7 +55,9 @@ def test_a_keyed_table_applies_each_batch_once_across_snapshots(spark, folder):
         expected.pop(batch % 3, None)
         expected[batch % 5] = batch
         for value in (batch, -1):
-            table.merge(batch, frame(spark, table.schema, [(value, batch % 5)]), frame(spark, "key int", [(batch % 3,)]))
+            table.merge(
+                batch, frame(spark, table.schema, [(value, batch % 5)]), frame(spark, "key int", [(batch % 3,)])
+            )
         assert dict(rows(table.read(), "key", "value")) == expected
         assert dict(rows(table.read(before=batch), "key", "value")) == earlier
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
@@ -116,7 +118,10 @@ def test_late_rows_update_their_own_device_day(spark, folder, deliver):
 
 def test_a_late_row_splits_or_removes_a_silence(spark, folder, deliver):
     def silences():
-        return [(start.day, end.day, seconds / 3600) for *_, start, end, seconds in rows(devices.read_silences(spark, folder))]
+        return [
+            (start.day, end.day, seconds / 3600)
+            for *_, start, end, seconds in rows(devices.read_silences(spark, folder))
+        ]
 
     deliver(devices.start_device_silence, gas_measurements=[reading(1, "01"), reading(2, "04")])
     assert silences() == [(1, 4, 72)]
@@ -143,7 +148,12 @@ def test_pairs_come_once_whichever_side_arrives_first(spark, folder, deliver):
     start = feeding.start_reading_feed_pairs
     deliver(start, gas_measurements=[reading(1, "01 04:00")], intake_records=[visit(9, "20 00:00")])
     assert rows(feeding.read_pairs(spark, folder)) == []
-    visits = [visit(1, "01 00:59:59.999999"), visit(2, "01 01:00"), visit(3, "01 04:00"), visit(4, "01 04:00:00.000001")]
+    visits = [
+        visit(1, "01 00:59:59.999999"),
+        visit(2, "01 01:00"),
+        visit(3, "01 04:00"),
+        visit(4, "01 04:00:00.000001"),
+    ]
     deliver(start, gas_measurements=[reading(1, "01 04:00"), reading(2, "20 00:00:01.9")], intake_records=visits)
     assert rows(feeding.read_pairs(spark, folder), "gas_row_id", "intake_row_id", "lag_seconds") == [
         (1, 2, 10800),

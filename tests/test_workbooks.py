@@ -74,7 +74,9 @@ def test_an_unreadable_file_gives_one_row_and_stops_nothing(spark):
         build_workbook(sheets, without="xl/texts.xml"),
         build_workbook({"BodyWeight": {1: ["weightkg"], 2: [500], 3: [Raw("><v>")]}}),
     ]
-    found = read_workbooks(spark, submitted(spark, *({"file_bytes": b} for b in [*damaged, whole])), "BodyWeight", WEIGHTS)
+    found = read_workbooks(
+        spark, submitted(spark, *({"file_bytes": b} for b in [*damaged, whole])), "BodyWeight", WEIGHTS
+    )
     assert rows(found, "workbook_id", "row_no", "readable") == [*((n, 0, False) for n in range(1, 9)), (9, 2, True)]
 
 
@@ -83,7 +85,9 @@ def test_workbooks_can_be_read_from_a_folder(spark, tmp_path):
     (tmp_path / "lab" / "001_A é_1.xlsx").write_bytes(build_workbook({"BodyWeight": {1: ["weightkg"], 2: [500]}}))
     (tmp_path / "notes.txt").write_text("no workbook")
     assert rows(read_workbooks(spark, str(tmp_path), "BodyWeight", WEIGHTS), "weight_kg") == [(500.0,)]
-    assert rows(workbook_folder(spark, str(tmp_path)), "file_name", "folder") == [("001_A é_1.xlsx", f"file:{tmp_path}/lab")]
+    assert rows(workbook_folder(spark, str(tmp_path)), "file_name", "folder") == [
+        ("001_A é_1.xlsx", f"file:{tmp_path}/lab")
+    ]
 
 
 def test_ingest_accounts_for_every_file_and_invalid_cell(spark, folder):
@@ -123,8 +127,12 @@ def test_ingest_accounts_for_every_file_and_invalid_cell(spark, folder):
 
 def test_only_verified_studies_reach_the_export(spark, folder):
     milk_sheets = [MILK, {**MILK, 5: [2, 45292, 30, 4, 3, 5]}, {**MILK, 5: [1, 45293, 30]}]
-    contents = (build_workbook({"Checklist": checklist(), "AnimalCharacteristics": ANIMALS, "Milk": m}) for m in milk_sheets)
-    files = submitted(spark, *({"file_name": f"{n}_A_1", "file_bytes": content} for n, content in enumerate(contents, 1)))
+    contents = (
+        build_workbook({"Checklist": checklist(), "AnimalCharacteristics": ANIMALS, "Milk": m}) for m in milk_sheets
+    )
+    files = submitted(
+        spark, *({"file_name": f"{n}_A_1", "file_bytes": content} for n, content in enumerate(contents, 1))
+    )
     studies = table(spark, "studies", [{"study_seq": n} for n in (1, 2, 3)], lab="A")
     for _ in range(2):
         exports = {each.stem: rows(each.read(spark)) for each in process_submissions(files, studies, "g", "i", folder)}
@@ -176,7 +184,9 @@ def naive_sheets(content: bytes | None) -> dict[str, dict[int, dict]] | None:
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
     strings = [text(item, "t") for item in elements("sharedStrings.xml", "si")] if has_strings else []
     day_zero = date(1904, 1, 1) if b'date1904="1"' in archive.read("xl/workbook.xml") else date(1899, 12, 30)
-    parts = {e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")}
+    parts = {
+        e.getAttribute("Id"): e.getAttribute("Target") for e in elements("_rels/workbook.xml.rels", "Relationship")
+    }
     for sheet in elements("workbook.xml", "sheet"):
         grid = {}
         for cell in elements(parts[sheet.getAttribute("r:id")], "c"):
@@ -238,7 +248,9 @@ def admitted(data_dir, opened) -> dict[int, dict]:
 def test_reading_all_workbooks_matches_a_naive_reader(spark, data_dir, opened):
     expected = [(file["workbook_id"], 0, False, *[None] * 6) for file in opened if file["sheets"] is None]
     for file in opened:
-        expected += [(file["workbook_id"], n, True, *row) for n, row in naive_rows(file["sheets"] or {}, "Milk").items()]
+        expected += [
+            (file["workbook_id"], n, True, *row) for n, row in naive_rows(file["sheets"] or {}, "Milk").items()
+        ]
     assert rows(submissions.read_workbooks(spark, data_dir)) == sorted(expected)
 
 

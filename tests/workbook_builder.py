@@ -7,6 +7,7 @@ from xml.sax.saxutils import escape
 from herdpool.template import DATA_SHEETS
 
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -32,8 +33,10 @@ def build_workbook(sheets: dict[str, dict[int, list]], date1904: bool = False, w
         return "" if value is None else f'<x:c r="{address}"><x:v>{value}</x:v></x:c>'
 
     def links(targets: dict[str, str]) -> str:
-        entries = "".join(f'<Relationship Id="{t}" Type="{_LINKS}/{kind}" Target="{t}"/>' for t, kind in targets.items())
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{entries}</Relationships>'
+        entries = "".join(
+            f'<Relationship Id="{t}" Type="{_LINKS}/{kind}" Target="{t}"/>' for t, kind in targets.items()
+        )
+        return f'<Relationships xmlns="{_PACKAGE}">{entries}</Relationships>'
 
     namespaces = f'xmlns="{_MAIN}" xmlns:x="{_MAIN}" xmlns:r="{_LINKS}"'
     paths = {name: f"/xl/tabs/{len(sheets) - number}.xml" for number, name in enumerate(sheets)}
@@ -48,7 +51,9 @@ def build_workbook(sheets: dict[str, dict[int, list]], date1904: bool = False, w
     items = "".join(f'<si><t xml:space="preserve">{escape(text)}</t></si>' for text in strings)
     parts |= {
         "_rels/.rels": links({"xl/book.xml": "officeDocument"}),
-        "xl/book.xml": f'<workbook {namespaces}><workbookPr date1904="{date1904:d}"/><sheets>{listed}</sheets></workbook>',
+        "xl/book.xml": (
+            f'<workbook {namespaces}><workbookPr date1904="{date1904:d}"/><sheets>{listed}</sheets></workbook>'
+        ),
         "xl/_rels/book.xml.rels": links({"texts.xml": "sharedStrings", **dict.fromkeys(paths.values(), "worksheet")}),
         "xl/texts.xml": f"<sst {namespaces}>{items}</sst>",
     }
