@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
-from herdpool.plans.export import FORMATS, export_share
+from herdpool.plans.export import FORMATS, export_share, exported_files
 from herdpool.queries import all_queries
 from herdpool.session import build_session
 from herdpool.sources.remote import RemoteShare
@@ -63,8 +64,13 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     share = (RemoteShare if arguments.remote else open_share)(spark, arguments.share)
     options = {"run_id": arguments.run_id, "max_rows": arguments.max_rows}
-    for export in export_share(share, arguments.folder, arguments.formats, **options):
+    exports = export_share(share, arguments.folder, arguments.formats, **options)
+    for export in exports:
         print(f"{export.stem}: {export.path}")
+    if exports:
+        by_table = exported_files(spark, exports).groupBy("stem", "file_format")
+        sizes = by_table.agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
+        sizes.orderBy("stem", "file_format").show(len(exports) * len(FORMATS), truncate=False)
 
 
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:

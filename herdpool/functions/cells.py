@@ -11,6 +11,11 @@ TEXT_CELL = "s"
 NUMERIC_CELL = "n"
 ERROR_CELL = "e"
 
+# Limits of the format.
+MAX_SHEET_ROWS = 1_048_576
+MAX_SHEET_COLUMNS = 16_384
+MAX_CELL_CHARACTERS = 32_767
+
 # The day serials of 1970-01-01 in the two date systems of XLSX.
 EPOCH_SERIAL_1900 = 25569
 EPOCH_SERIAL_1904 = 24107
@@ -55,7 +60,7 @@ def serial_date(serial: Column, date1904: Column) -> Column:
 def _numeric_value(kind: Kind, text: Column, date1904: Column) -> Column:
     if kind == Kind.ID:
         exact = text.try_cast("decimal(38,18)")
-        return F.when((exact >= 0) & (exact % 1 == 0), exact.try_cast("bigint"))
+        return F.coalesce(text_value(kind, text), F.when((exact >= 0) & (exact % 1 == 0), exact.try_cast("bigint")))
     if kind == Kind.DATE:
         return serial_date(text.try_cast("double"), date1904)
     return text.try_cast("double") if kind == Kind.NUMBER else trimmed(text)

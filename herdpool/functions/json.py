@@ -1,6 +1,4 @@
-"""Strict JSON parsing, and constants of nested types."""
-
-import json
+"""Strict JSON parsing."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,13 +20,3 @@ def is_json(text: Column) -> Column:
 def parse_strictly(text: Column, schema: str) -> Column:
     """The text as a struct, or null unless it is valid JSON. A value that is no object has null fields."""
     return F.when(is_json(text), F.coalesce(F.from_json(text, schema), F.from_json(F.lit("{}"), schema)))
-
-
-def evaluated_once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into the filters that follow it."""
-    return F.explode(F.array(value))
-
-
-def constant(value: object, schema: str) -> Column:
-    """A literal of any nested type. The optimizer folds it before the first row is read."""
-    return F.from_json(F.lit(json.dumps(value)), schema)

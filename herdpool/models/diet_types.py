@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.functions.ranges import in_range
 from herdpool.operators.measurements import distinct_rows
 from herdpool.storage.scratch import materialize

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 
 N_FOLDS = 5
 
@@ -18,6 +18,8 @@ ALL_STUDIES = N_FOLDS
 # The weights of a linear model: its intercept, then one coefficient for each feature.
 Weights = list[float]
 
+_PENALTY_IN_ROWS = 50
+
 
 def study_fold() -> Column:
     """The fold of a row's study, from 0."""
@@ -88,12 +90,13 @@ def _products_by_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 
 def _solve_ridge(products: np.ndarray) -> Weights:
-    """The penalty weighs as much as one row, which is enough to settle features that say the same thing."""
+    """The first feature is not penalised, so with few rows the model shrinks towards the line on it alone."""
     n_rows = products[0, 0]
     means = products[0, 1:] / n_rows
     covariance = products[1:, 1:] / n_rows - np.outer(means, means)
     varying = np.flatnonzero((np.diag(covariance) > 1e-12 * means**2)[:-1])
     design = covariance[np.ix_(varying, varying)]
     coefficients = np.zeros(len(means) - 1)
-    coefficients[varying] = np.linalg.solve(design + np.diag(np.diag(design)) / n_rows, covariance[varying, -1])
+    penalty = np.diag(design) * (varying > 0) * _PENALTY_IN_ROWS / n_rows
+    coefficients[varying] = np.linalg.solve(design + np.diag(penalty), covariance[varying, -1])
     return repeatable([means[-1] - coefficients @ means[:-1], *coefficients])

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.functions.ranges import plausible
 from herdpool.functions.text import folded
 from herdpool.models import folds

@@ -14,7 +14,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.models import folds
 from herdpool.operators.measurements import distinct_rows
 from herdpool.session import run_concurrently

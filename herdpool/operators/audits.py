@@ -1,15 +1,19 @@
 """Checks of the pooled data that compare rows with each other, within a sheet or across sheets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdpool.functions.names import workbook_name_parts
 from herdpool.functions.ranges import plausible
-from herdpool.functions.text import trimmed
+from herdpool.functions.text import folded, trimmed
+from herdpool.functions.times import utc_date
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import ANIMAL, count_rows, distinct_rows, weighings
 from herdpool.operators.sheets import current_sheet
 from herdpool.operators.skew import keep_matching, lookup
-from herdpool.template import RECIPE_SHEETS
+from herdpool.template import NUTRIENT_SHEET, RECIPE_SHEETS
 
 # Sums and differences are compared at this precision, so that float noise cannot cross a limit.
 _DECIMALS = 6
@@ -32,6 +36,70 @@ def orphan_records(animals: DataFrame, intake: DataFrame, production: DataFrame,
     )
 
 
+def animal_conflicts(animals: DataFrame, intake: DataFrame, production: DataFrame, gas: DataFrame) -> DataFrame:
+    """One row for each animal and contradiction: entries that disagree, or a birth after its first measurement.
+
+    Analyses take an animal's last entry, so a disagreement silently decides which group its readings count for.
+    """
+    days = [intake, production, gas.withColumn("record_date", utc_date("measured_at"))]
+    first_days = (
+        union_parts(table.select(*ANIMAL, "record_date") for table in days)
+        .groupBy(*ANIMAL)
+        .agg(F.min("record_date").alias("first_measured_on"))
+    )
+    compared = {"sex": folded("sex"), "birth_date": F.col("birth_date"), "group": F.col("treatment_group")}
+    differences = (F.when(F.min(value) < F.max(value), f"{name}_differs") for name, value in compared.items())
+    unborn = F.when(F.col("born") > F.col("first_measured_on"), "measured_before_birth")
+    return (
+        animals.where(F.col("animal_id").isNotNull())
+        .groupBy(*ANIMAL)
+        .agg(F.array(*differences).alias("differences"), F.max_by("birth_date", "row_id").alias("born"))
+        .join(first_days, list(ANIMAL), "left")
+        .select(*ANIMAL, F.explode(F.array_append("differences", unborn)).alias("finding"))
+        .dropna()
+    )
+
+
+def diet_code_audit(periods: DataFrame, diets: DataFrame) -> DataFrame:
+    """Whether each diet that a study's design feeds has a recipe and a nutrient composition."""
+    keys = ["study_seq", "diet_code"]
+    described = diets.groupBy(*keys).agg(
+        F.bool_or(F.col("sheet").isin(*RECIPE_SHEETS)).alias("has_recipe"),
+        F.bool_or(F.col("sheet") == NUTRIENT_SHEET).alias("has_nutrients"),
+    )
+    finding = (
+        F.when(F.col("has_recipe").isNull(), "undescribed")
+        .when(~F.col("has_recipe"), "no_recipe")
+        .when(~F.col("has_nutrients"), "no_nutrients")
+        .otherwise("ok")
+    )
+    fed = count_rows(periods.dropna(subset="diet_code"), keys, {"n_periods": None})
+    return fed.join(described, keys, "left").select(*keys, "n_periods", finding.alias("finding"))
+
+
+def lineage_audit(pool: Mapping[str, DataFrame], studies: DataFrame) -> DataFrame:
+    """What each ingest run put into each table from each workbook, and whether that lineage fits the study.
+
+    ``n_repeats`` counts the surplus copies of rows that were loaded more than once.
+    """
+    lineage = ["study_seq", "sequence", "workbook_file", "ingest_run_id"]
+    rows = union_parts(
+        table.select(F.lit(name).alias("table_name"), *lineage, "row_id") for name, table in pool.items()
+    )
+    keys = ["table_name", *lineage]
+    loads = count_rows(rows, keys, {"n_rows": None}).join(rows.groupBy(*keys).count(), keys)
+    named = workbook_name_parts("workbook_file")
+    finding = (
+        F.when((F.col("sequence") != F.col("study_seq")) | (named["study_seq"] != F.col("study_seq")), "other_study")
+        .when(F.col("lab").isNull(), "not_on_roster")
+        .when((named["lab"] == F.col("lab")) & (named["study_no"] == F.col("study_no")), "ok")
+        .otherwise("name_mismatch")
+    )
+    return lookup(loads, studies, ["study_seq"]).select(
+        *keys, "n_rows", (F.col("count") - F.col("n_rows")).alias("n_repeats"), finding.alias("finding")
+    )
+
+
 def data_file_audit(sheet_rows: DataFrame, gas: DataFrame) -> DataFrame:
     """The device files that a study lists against those that its measurements come from."""
     keys = ["study_seq", "file_name"]

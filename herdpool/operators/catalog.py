@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import evaluated_once, parse_strictly
+from herdpool.functions.json import parse_strictly
 from herdpool.functions.names import export_stem
+from herdpool.functions.planning import evaluated_once
 from herdpool.operators.skew import id_block, lookup, with_preceding
 from herdpool.operators.timelines import side_by_side, with_previous
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.functions.times import utc_date
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import count_rows

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.functions.text import deletion_keys, folded
 from herdpool.operators.measurements import distinct_rows
 from herdpool.operators.skew import drop_matching, lookup

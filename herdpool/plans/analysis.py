@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import constant
+from herdpool.functions.planning import constant
 from herdpool.models import diet_types, folds, methane, mixed, visits
 from herdpool.models.store import save_model
 from herdpool.operators import emissions, profiles, recipes

@@ -37,6 +37,22 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.orphan_records(*tables)
 
 
+def animal_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find animals whose entries disagree in sex, birth date or group, or that were measured before birth."""
+    tables = read_tables(spark, data_dir, "animals", "intake_records", "production_records", "gas_measurements")
+    return audits.animal_conflicts(*tables)
+
+
+def diet_code_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that every diet in an experimental design has a recipe and a nutrient composition."""
+    return audits.diet_code_audit(*read_tables(spark, data_dir, "trial_periods", "diet_entries"))
+
+
+def lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace the pooled rows to their workbook and ingest run, and flag repeated loads and misfitting lineage."""
+    return audits.lineage_audit(read_pool(spark, data_dir), read_table(spark, data_dir, "studies"))
+
+
 def data_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the device files that a study lists against those that its gas measurements come from."""
     return audits.data_file_audit(*read_tables(spark, data_dir, "sheet_rows", "gas_measurements"))

@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdpool.operators import catalog, manifests, page_chains
-from herdpool.operators.columns import for_analysis, union_parts
+from herdpool.operators import catalog, columns, manifests, page_chains
 from herdpool.plans import downloads, export, release
 from herdpool.session import run_concurrently
 from herdpool.sinks.shares import publish_share
@@ -30,7 +29,7 @@ def verified_release(spark: SparkSession, data_dir: str, output: str | None = No
         return share.scan_table(table).select(F.lit(table.name).alias("table_name"), "study_seq", "row_id")
 
     return (
-        union_parts(run_concurrently(spark, row_ids, share.list_tables()))
+        columns.union_parts(run_concurrently(spark, row_ids, share.list_tables()))
         .groupBy("table_name", "study_seq")
         .agg(F.count("*").alias("n_rows"), F.min("row_id").alias("min_row_id"), F.max("row_id").alias("max_row_id"))
     )
@@ -70,18 +69,28 @@ def share_table_pick(
 
     layout = "request_name string, stem string, n_rows bigint, n_studies bigint, column_names string, available string"
     replies = run_concurrently(spark, answer, requests)
-    return union_parts([spark.createDataFrame([], layout).limit(0), *replies], allow_missing=True)
+    return columns.union_parts([spark.createDataFrame([], layout).limit(0), *replies], allow_missing=True)
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rows and columns that each pooled table would have for a recipient."""
+    return columns.table_shapes({name: timestamps_to_utc(spark, data_dir, name) for name in POOLED_TABLES})
+
+
+def timestamps_to_utc(spark: SparkSession, data_dir: str, table: str = "intake_records") -> DataFrame:
+    """Show a table as a recipient would get it: without lineage, and with its instants as UTC clock times."""
+    return columns.for_analysis(read_as_stored(spark, data_dir, table))
 
 
 def xlsx_round_trip(spark: SparkSession, data_dir: str, output: str | None = None, table: str = "animals") -> DataFrame:
     """Export a table as workbooks of bounded size, and read it back from them."""
-    rows = for_analysis(read_as_stored(spark, data_dir, table))
+    rows = columns.for_analysis(read_as_stored(spark, data_dir, table))
     return export.export_table(rows, result_folder(spark, output), table, ["xlsx"]).read(spark)
 
 
 def html_table_rows(spark: SparkSession, data_dir: str, output: str | None = None, table: str = "animals") -> DataFrame:
     """Export a pooled table as web pages of bounded size, and read each row's markup back from them."""
-    rows = for_analysis(read_as_stored(spark, data_dir, table))
+    rows = columns.for_analysis(read_as_stored(spark, data_dir, table))
     pages = export.export_table(rows, result_folder(spark, output), table, ["html"]).folder("html")
     row_id = F.get("cells", rows.columns.index("row_id")).cast("bigint")
     return html_rows(spark, pages).where(~F.col("is_header")).select(row_id.alias("row_id"), "row_html")

@@ -66,7 +66,10 @@ def version_label(spark: SparkSession, version: Version) -> str:
 
 
 def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
-    """The paths of versions older than the current one, finished or not, for a retention policy to expire."""
+    """The paths of a batch job's older versions, finished or not, for a retention policy to expire.
+
+    Not for the tables of streaming jobs, whose versions build on each other.
+    """
     current = current_version(spark, folder)
     found = _versions(folder, files.list_names(spark, folder))
     return [version.path for version in found if current and version.number < current.number]

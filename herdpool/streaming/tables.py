@@ -73,6 +73,11 @@ class KeyedTable:
         differing = was.join(now, list(self.keys), "full").where(~F.col("was").eqNullSafe(F.col("now")))
         self._publish(batch_id, differing.select(*self.keys, "now.*", F.col("now").isNotNull().alias("_kept")))
 
+    def superseded(self) -> list[str]:
+        """The paths that neither readers nor a replay of the last batch need, for a retention policy to expire."""
+        settled = published_versions(self.spark, self.folder)[:-1]
+        return [version.path for version in settled[: len(settled) - len(self._since_snapshot(settled))]]
+
     @cached_property
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names

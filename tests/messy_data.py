@@ -22,7 +22,7 @@ from herdpool.template import (
 )
 from tests.support import arrow_table, at
 
-_LINEAGE = {"sequence": 1, "workbook_file": "w", "workbook_path": "/w", "gate_run_id": "g", "ingest_run_id": "i"}
+_LINEAGE = {"sequence": 1, "workbook_file": "1_B 2_1", "workbook_path": "/w", "gate_run_id": "g", "ingest_run_id": "i"}
 _TEXTS = [None, "", " ", " a ", "=1+1", "<b>&amp;</b>", "_x0041_", "l1\r\nl2", "\x01\x1f", "牛 🐄", "007", "</td></tr>"]
 _CELLS = {
     "animalid": ["1", "2", " 3 ", "007", "-1", "1.0", "9" * 19, "١"],

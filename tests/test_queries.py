@@ -1,8 +1,11 @@
 """Every query against its plain SQL definition, on ordinary, very dirty and empty tables."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import SparkSession
 
 from herdpool.queries import all_queries
 from herdpool.queries.definitions import defined_queries, sql_definition
@@ -11,23 +14,50 @@ from tests.support import assert_same_table, physical_plan, run_sql, settings
 QUERIES = all_queries()
 
 
+def run_all(spark: SparkSession, folder: str, names: list[str]) -> dict[str, Future]:
+    """The rows and final plan of each query. Small queries mostly wait, so several run at a time."""
+
+    def run(name: str) -> tuple[pa.Table, str]:
+        result = QUERIES[name](spark, folder)
+        return result.toArrow(), physical_plan(result)
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_ordinary_tables(spark, data_dir):
+    return run_all(spark, data_dir, defined_queries())
+
+
+@pytest.fixture(scope="module")
+def on_messy_tables(spark, messy_dir):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return run_all(spark, messy_dir, defined_queries())
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, empty_dir):
+    return run_all(spark, empty_dir, list(QUERIES))
+
+
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_table(result.toArrow(), run_sql(data_dir, sql_definition(name)))
+def test_query_matches_its_definition(on_ordinary_tables, data_dir, name):
+    result, plan = on_ordinary_tables[name].result()
+    assert_same_table(result, run_sql(data_dir, sql_definition(name)))
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in physical_plan(result)
+        assert unscalable not in plan
 
 
 @pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition_on_messy_tables_without_broadcasts(spark, messy_dir, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_table(QUERIES[name](spark, messy_dir).toArrow(), run_sql(messy_dir, sql_definition(name)))
+def test_query_matches_its_definition_on_messy_tables_without_broadcasts(on_messy_tables, messy_dir, name):
+    result, _ = on_messy_tables[name].result()
+    assert_same_table(result, run_sql(messy_dir, sql_definition(name)))
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
+def test_query_runs_on_empty_tables(on_empty_tables, empty_dir, name):
+    result, _ = on_empty_tables[name].result()
     if name in defined_queries():
         assert_same_table(result, run_sql(empty_dir, sql_definition(name)))
     else:

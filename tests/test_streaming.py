@@ -61,6 +61,8 @@ def test_a_keyed_table_applies_each_batch_once_across_snapshots(spark, folder):
         assert dict(rows(table.read(), "key", "value")) == expected
         assert dict(rows(table.read(before=batch), "key", "value")) == earlier
     assert len({Path(path).parent for path in table.read().inputFiles()}) <= 3
+    needed = table.read().inputFiles() + table.read(before=7).inputFiles()
+    assert table.superseded() and not any(old in path for old in table.superseded() for path in needed)
     with pytest.raises(RuntimeError, match="ahead of the stream"):
         table.merge(0, table.read())
 
