@@ -1,5 +1,6 @@
 """Grouping the diets of all studies into types by their protein, fat and starch."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def _best_centres(points: DataFrame, k: int, n_starts: int, seed: int) -> Centre
         clusters = sorted(_with_nearest(points, starts).groupBy("start", "cluster").agg(mean, F.sum("cost")).collect())
         moved = [[row[2] for row in clusters if row.start == start] for start in range(n_starts)]
         best = min(range(n_starts), key=lambda start: sum(row[3] for row in clusters if row.start == start))
-        if moved[best] == starts[best]:
+        if len(moved[best]) == k and np.allclose(moved[best], starts[best], rtol=0, atol=1e-8):
             break
         starts = _add_seeds(points, moved, k, seed)
     return moved[best]

@@ -42,6 +42,11 @@ class Version(NamedTuple):
         return f"{self.folder}/{_MARKERS}/{self.name}"
 
 
+def all_versions(spark: SparkSession, folder: str) -> list[Version]:
+    """The versions of a folder that were begun, oldest first."""
+    return _versions(folder, files.list_names(spark, folder))
+
+
 def published_versions(spark: SparkSession, folder: str) -> list[Version]:
     """The finished versions of a folder, oldest first."""
     return _versions(folder, files.list_names(spark, f"{folder}/{_MARKERS}"))
@@ -71,15 +76,14 @@ def superseded_versions(spark: SparkSession, folder: str) -> list[str]:
     Not for the tables of streaming jobs, whose versions build on each other.
     """
     current = current_version(spark, folder)
-    found = _versions(folder, files.list_names(spark, folder))
-    return [version.path for version in found if current and version.number < current.number]
+    return [version.path for version in all_versions(spark, folder) if current and version.number < current.number]
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str, label: str = "", number: int | None = None) -> Iterator[str]:
     """Give a path to write into, and publish it if the block ends without an error."""
     if number is None:
-        taken = _versions(folder, files.list_names(spark, folder))
+        taken = all_versions(spark, folder)
         number = taken[-1].number + 1 if taken else 1
     version = Version(number, folder, f"v{number:08d}-{uuid.uuid4().hex[:8]}")
     yield version.path

@@ -32,7 +32,8 @@ _STATE_SETTINGS = {
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that arrive in or below a folder, as a stream with the schema of the named table."""
-    reader = spark.readStream.schema(SCHEMAS[table])
+    # By default Spark ignores a file that is a week older than the newest, as one moved in from elsewhere may be.
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", "36500d")
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 

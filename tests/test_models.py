@@ -154,11 +154,11 @@ def test_visit_scores_rank_well_and_are_calibrated(spark, data_dir, folder):
         FROM gas_measurements WHERE sheet = '{FEEDER_SHEET}'"""
     assert_same_table(scored.drop("p_ok").toArrow(), run_sql(data_dir, sql))
     data = scored.toPandas()
-    judged = data.dropna()
-    ok = judged.reviewer_ok.astype(bool)
-    area_under_curve = (judged.p_ok.rank()[ok].mean() - (ok.sum() + 1) / 2) / (~ok).sum()
+    labelled = data.dropna()
+    ok = labelled.reviewer_ok.astype(bool)
+    area_under_curve = (labelled.p_ok.rank()[ok].mean() - (ok.sum() + 1) / 2) / (~ok).sum()
     assert data.p_ok.between(0, 1).all()
-    assert area_under_curve > 0.82 and abs(judged.p_ok.mean() - ok.mean()) < 0.01
+    assert area_under_curve > 0.82 and abs(labelled.p_ok.mean() - ok.mean()) < 0.01
 
     gas = read_table(spark, data_dir, "gas_measurements")
     both = data.merge(visits.apply_visit_model(gas, load_model(spark, f"{folder}/model")).toPandas(), on="row_id")

@@ -1,5 +1,6 @@
 """Each delivery is taken in by a new run of the job, so every step is also a stop and a restart."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -110,6 +111,14 @@ def test_the_mirror_reads_only_new_files_and_drops_repeats(spark, tmp_path, fold
     assert rows(copy, "row_id", "fed_at") == [(1, datetime(2024, 1, 1, 3)), (2, None)]
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path, folder, deliver):
+    deliver(mirrors.start_share_mirror, intake_records=[visit(1, "01")])
+    pq.write_table(arrow_table("intake_records", [visit(2, "01")]), tmp_path / "intake_records" / "old.parquet")
+    os.utime(tmp_path / "intake_records" / "old.parquet", (1e9, 1e9))
+    deliver(mirrors.start_share_mirror, intake_records=[])
+    assert rows(mirrors.read_mirror(spark, folder), "row_id") == [(1,), (2,)]
+
+
 def test_late_rows_update_their_own_device_day(spark, folder, deliver):
     deliver(devices.start_device_quality, gas_measurements=[reading(1, "01"), reading(2, "01", device_id=None)])
     late = [reading(1, "01"), reading(3, "01 23:59", ch4=0.0, animal_id=None, uploaded_at=at("2025-01-01"))]
