@@ -1,4 +1,8 @@
-"""Strict JSON parsing."""
+"""Strict JSON parsing.
+
+``from_json`` returns the readable part of a cut document and ignores whatever follows a whole one. So texts are
+checked as the elements of a list with a mark after each: the marks only stay in place if every text is sound.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,16 +11,30 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "end of document"
 
 
+def all_json(texts: Column) -> Column:
+    """Whether every text of an array is exactly one JSON value. A null text is not."""
+    marked = F.array_join(F.array_append(texts, "0]"), f',"{_END_MARK}",', "")
+    elements = F.from_json(F.concat(F.lit("["), marked), "array<string>", _STRICT)
+    marks = F.filter(elements, lambda _, position: position % 2 == 1)
+    return marks.eqNullSafe(F.array_repeat(F.lit(_END_MARK), F.size(texts)))
+
+
 def is_json(text: Column) -> Column:
-    """Whether the text is exactly one JSON value; false for null.
+    """Whether the text is exactly one JSON value; false for null."""
+    return all_json(F.array(text))
 
-    ``from_json`` returns the readable part of a cut document and ignores what follows a whole one. So the
-    text is parsed as the first element of a list, whose second element is only reached if the text is sound.
-    """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')), "array<string>", _STRICT)
-    return F.get(elements, 1).eqNullSafe(_END_MARK)
+
+def is_object(text: Column) -> Column:
+    """Whether valid JSON is an object."""
+    return text.rlike(r"\A\s*\{")
 
 
 def parse_strictly(text: Column, schema: str) -> Column:
     """The text as a struct, or null unless it is valid JSON. A value that is no object has null fields."""
     return F.when(is_json(text), F.coalesce(F.from_json(text, schema), F.from_json(F.lit("{}"), schema)))
+
+
+def parse_objects(texts: Column, schema: str) -> Column:
+    """The objects among the texts as structs, or null unless all are valid JSON. One parser serves them all."""
+    document = F.concat(F.lit('{"objects":['), F.array_join(F.filter(texts, is_object), ","), F.lit("]}"))
+    return F.when(all_json(texts), F.from_json(document, f"objects array<struct<{schema}>>")["objects"])

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.functions.json import parse_strictly
+from herdpool.functions.json import is_object, parse_strictly
 from herdpool.functions.names import export_stem
 from herdpool.functions.planning import evaluated_once
 from herdpool.operators.skew import id_block, lookup, with_preceding
@@ -22,7 +22,7 @@ def listing_pages(responses: DataFrame, *kinds: str) -> DataFrame:
     fault = (
         F.when(body.isNull(), "no_body")
         .when(F.col("page").isNull(), "not_json")
-        .when(~body.rlike(r"\A\s*\{"), "not_an_object")
+        .when(~is_object(body), "not_an_object")
     )
     return (
         responses.where(F.col("request_kind").isin(*kinds))

@@ -76,7 +76,8 @@ class KeyedTable:
     def superseded(self) -> list[str]:
         """The paths that neither readers nor a replay of the last batch need, for a retention policy to expire."""
         settled = published_versions(self.spark, self.folder)[:-1]
-        return [version.path for version in settled[: len(settled) - len(self._since_snapshot(settled))]]
+        obsolete = settled[: len(settled) - len(self._since_snapshot(settled))]
+        return [path for version in obsolete for path in (version.marker, version.path)]
 
     @cached_property
     def _columns(self) -> list[str]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdpool.functions import cells, names, times
-from herdpool.functions.json import is_json
+from herdpool.functions.json import is_json, parse_objects
 from herdpool.functions.text import deletion_keys
 from herdpool.template import Kind
 from tests.support import at, frame
@@ -30,6 +30,14 @@ def test_only_whole_json_documents_are_valid(spark):
     assert evaluate(spark, "string", valid + invalid, is_json) == [True] * len(valid) + [False] * len(invalid)
 
 
+def test_broken_lines_cannot_mend_each_other(spark):
+    # Made-up lines that would be valid if they were simply joined.
+    broken = [["[1", "2]"], ["[1", "2]", "1,2,3"], ['{"a": 1', '"b": 2}'], ['"x', 'y"']]
+    sound = [[], ['{"a": 1}', "7", '[{"a": 2}]', '{"a": [3]}', ' {"a": 4}']]
+    parsed = evaluate(spark, "array<string>", broken + sound, lambda lines: parse_objects(lines, "a int")["a"])
+    assert parsed == [None] * len(broken) + [[], [1, None, 4]]
+
+
 @pytest.mark.parametrize(
     ("kind", "expected"),
     [
