@@ -47,7 +47,7 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Column | str, values: Se
 
 
 def id_block(name: str) -> Column:
-    """Cut an integer ordering column into blocks of a few thousand consecutive values."""
+    """Cut a column of ids that count up into blocks of 16,384 consecutive values."""
     return F.shiftright(name, _ID_BLOCK_BITS)
 
 
