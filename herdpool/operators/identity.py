@@ -1,15 +1,12 @@
 """Recognising the same animal in several studies through chains of shared tags."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdpool.operators.components import connected_components
 from herdpool.operators.measurements import distinct_rows
 from herdpool.operators.skew import lookup
-from herdpool.storage.scratch import materialize, materialize_counting
+from herdpool.storage.scratch import materialize
 
 _TAGS = ("ear_tag", "rfid")
 
@@ -35,56 +32,3 @@ def link_identities(animals: DataFrame) -> DataFrame:
         F.count_distinct("study_seq").alias("n_studies"),
     )
     return lookup(members, identities, ["component"]).select("row_id", "identity_id", "n_rows", "n_studies")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of a graph, given as two columns of ids, with one ``component`` member each.
-
-    Nodes that are only linked to themselves get no row. Each pass merges the nodes that a batch of edges
-    connects and rewrites the edges between the merged nodes. Fresh random priorities decide which node stands
-    for the others, so a fixed fraction is expected to go in every pass, even along a single long chain
-    (randomised contraction: Bögeholz, Brand and Todor, 2020).
-    """
-    edges, n_edges = materialize_counting(_simplified(edges.toDF("a", "b")))
-    merges = []
-    while n_edges:
-        priorities = (F.xxhash64(F.lit(len(merges)), end).alias(f"{end}_priority") for end in "ab")
-        proposals = edges.select("a", "b", *priorities).mapInArrow(
-            _merge_within_batches, "node bigint, component bigint, priority bigint"
-        )
-        merge = materialize(proposals.groupBy("node").agg(F.min_by("component", "priority").alias("component")))
-        merges.append(merge)
-        for end in "ab":
-            edges = _relabel(edges, end, merge)
-        edges, n_edges = materialize_counting(_simplified(edges))
-
-    # Later merges are smaller, so composing them backwards joins the large first one only once.
-    labels = merges.pop() if merges else edges.toDF("node", "component")
-    while merges:
-        labels = materialize(_relabel(merges.pop(), "component", labels))
-    return labels
-
-
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
-def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
-    renames = labels.select(F.col("node").alias(name), F.col("component").alias("label"))
-    return lookup(rows, renames, [name]).withColumn(name, F.coalesce("label", name)).drop("label")
-
-
-def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Propose for each node the one of lowest priority that the edges of its batch connect it with."""
-    for batch in batches:
-        a, b, a_priority, b_priority = (column.to_numpy() for column in batch.columns)
-        ends = np.column_stack([np.concatenate([a_priority, b_priority]), np.concatenate([a, b])])
-        nodes, ranks = np.unique(ends, axis=0, return_inverse=True)
-        left, right = ranks.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes[:, 1], "component": nodes[root, 1], "priority": nodes[root, 0]})

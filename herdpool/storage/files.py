@@ -52,14 +52,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
+    """:func:`create_file` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not system.rename(draft, location):
@@ -82,6 +87,10 @@ class TemporaryFolder:
         return self.path
 
     def __exit__(self, *error) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder and all that is in it."""
         self._system.cancelDeleteOnExit(self._location)
         self._system.delete(self._location, True)
 

@@ -4,17 +4,20 @@ import logging
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from herdpool.session import settings
 from herdpool.storage import files
 from herdpool.storage.versions import write_table
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups bound the writer's buffer and let the next pass split a file among tasks.
+_WORKSPACE_FORMAT = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1, "parquet.block.size": 16 << 20}
 
 _log = logging.getLogger(__name__)
 _choosing_folder = threading.Lock()
@@ -56,14 +59,56 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """:func:`materialize`, and count in the same pass the rows that meet a condition (default: all)."""
+    return _counting(materialize, rows, condition)
+
+
+class Workspace:
+    """The intermediate tables of one job with several passes. They go when its ``with`` block ends.
+
+    A table replaces the shuffle files that led to it, which are freed at once. So the job needs disk for its
+    largest pass, not for the sum of all. What is to outlast the block goes through :meth:`result`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, files.TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.drop(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and read them back through the workspace's session."""
+        folder = files.TemporaryFolder(self._spark, shared_folder(self._spark))
+        table = self._write(rows, f"{folder.path}/table")
+        self._folders[table] = folder
+        return table
+
+    def keep_counting(self, rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+        """:meth:`keep`, and count in the same pass the rows that meet a condition (default: all)."""
+        return _counting(self.keep, rows, condition)
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Free kept tables that nothing reads any more."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`keep`, but the table lasts until the application ends."""
+        return self._write(rows, scratch_folder(self._spark, "table"))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            rows.write.options(**_WORKSPACE_FORMAT).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(files.literal_path(path))
+
+
+def _counting(
+    store: Callable[[DataFrame], DataFrame], rows: DataFrame, condition: Column | None
+) -> tuple[DataFrame, int]:
     seen = Observation()
     counted = F.count_if(F.lit(True) if condition is None else condition)
-    table = materialize(rows.observe(seen, counted.alias("n")))
+    table = store(rows.observe(seen, counted.alias("n")))
     return table, seen.get["n"]
-
-
-@contextmanager
-def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
-    """:func:`materialize` for the length of a block, so that a job that never ends leaves nothing behind."""
-    with files.TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
-        yield write_table(rows, f"{folder}/table")

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from herdpool.sources.tables import SCHEMAS
 from herdpool.storage.files import literal_path
-from herdpool.storage.scratch import temporary_table
+from herdpool.storage.scratch import Workspace
 
 Trigger = Mapping[str, object]
 
@@ -54,8 +54,10 @@ def start_merging(
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         # The stream's own plan runs exactly once, which commits its state even if a repeated batch is skipped.
-        with temporary_table(batch) as stored:
-            merge(stored, batch_id)
+        # The batch is read back through the caller's session: the stream's own has adaptive execution switched
+        # off, without which no join of the merge could split a hot key.
+        with Workspace(rows.sparkSession) as work:
+            merge(work.keep(batch), batch_id)
 
     return _start(rows, rows.writeStream.outputMode("update").foreachBatch(merge_batch), folder, trigger)
 

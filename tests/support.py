@@ -2,8 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -77,19 +76,6 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert own == other or all(map(_close, own, other)), f"{own} instead of {other}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def physical_plan(result: DataFrame) -> str:
     """The physical plan as text; the final adaptive one if the result has been collected."""
     return result._jdf.queryExecution().executedPlan().toString()

@@ -8,24 +8,25 @@ from random import Random
 import pytest
 
 from herdpool.operators.catalog import listing_pages
-from herdpool.operators.identity import connected_components, link_identities
+from herdpool.operators.components import connected_components
+from herdpool.operators.identity import link_identities
 from herdpool.operators.page_chains import audit_listing_chains
 from herdpool.operators.recipes import expand_recipes
 from herdpool.operators.trimming import trim_outliers
 from herdpool.queries.definitions import sql_definition, with_views
+from herdpool.session import settings
 from herdpool.sources.tables import read_table
 from herdpool.template import FEEDER_SHEET
-from tests.support import assert_same_table, at, frame, rows, run_sql, settings, table
+from tests.support import assert_same_table, at, frame, rows, run_sql, table
 
 
-def test_components_are_found_when_no_batch_sees_a_whole_one(spark):
+def test_components_are_found_when_no_task_sees_a_whole_one(spark):
     shuffled = Random(1).sample(range(1000, 1200), 200)
     groups = [list(range(150)), shuffled, [-1, -2]]
     edges = [
         edge for nodes in groups for edge in zip(nodes, nodes[1:])
     ] + [(9000, n) for n in range(5000, 5100)] + [(7, 7)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
-        labels = rows(connected_components(frame(spark, "x bigint, y bigint", edges)), "node", "component")
+    labels = rows(connected_components(frame(spark, "x bigint, y bigint", edges), task_edges=40), "node", "component")
     found = defaultdict(list)
     for node, component in labels:
         found[component].append(node)

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from herdpool.queries import all_queries
-from tests.support import physical_plan, settings
+from herdpool.session import settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

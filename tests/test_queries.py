@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 from herdpool.queries import all_queries
 from herdpool.queries.definitions import defined_queries, sql_definition
-from tests.support import assert_same_table, physical_plan, run_sql, settings
+from herdpool.session import settings
+from tests.support import assert_same_table, physical_plan, run_sql
 
 QUERIES = all_queries()
 

@@ -18,7 +18,8 @@ from herdpool.operators.skew import (
 )
 from herdpool.operators.spans import event_spans, merge_spans
 from herdpool.operators.timelines import in_force
-from tests.support import at, frame, physical_plan, rows, settings
+from herdpool.session import settings
+from tests.support import at, frame, physical_plan, rows
 
 few_examples = hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
 

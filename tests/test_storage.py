@@ -37,11 +37,16 @@ def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in table.inputFiles())
 
 
-def test_a_temporary_table_goes_with_its_block(spark):
-    with scratch.temporary_table(spark.range(5)) as table:
-        paths = table.inputFiles()
-        assert table.count() == 5
-    assert paths and not any(files.exists(spark, path) for path in paths)
+def test_a_workspace_frees_all_but_its_result(spark):
+    with scratch.Workspace(spark) as work:
+        first = work.keep(spark.range(5))
+        second = work.keep(first.where("id > 1"))
+        paths = [table.inputFiles()[0] for table in (first, second)]
+        work.drop(first)
+        assert [files.exists(spark, path) for path in paths] == [False, True]
+        result = work.result(second)
+    assert not files.exists(spark, paths[1])
+    assert rows(result) == [(2,), (3,), (4,)]
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder():

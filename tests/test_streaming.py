@@ -7,11 +7,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from herdpool.session import settings
 from herdpool.streaming import devices, feeding, gate, mirrors
 from herdpool.streaming.runtime import await_all, read_arrivals
 from herdpool.streaming.tables import AppendTable, KeyedTable
 from herdpool.template import FEEDER_SHEET
-from tests.support import arrow_table, at, frame, rows, settings, status_save
+from tests.support import arrow_table, at, frame, rows, status_save
 
 
 @pytest.fixture
