@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from herdpool.llm.edit_distance import within_edits
 from herdpool.llm.expressions import indices, let
+from herdpool.llm.prefilter import possibly_matching
 from herdpool.operators.skew import lookup
 from herdpool.storage.scratch import Workspace
 
@@ -156,8 +157,8 @@ def _fetch(texts: DataFrame, firsts: DataFrame, work: Workspace) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get(lines, n).alias("line")))
 
-    lines = texts.join(wanted, "document").select("document", F.inline(let(F.split("text", "\n"), picked)))
-    return _fingerprinted(lines.distinct())
+    texts = possibly_matching(texts, wanted, "document").join(wanted, "document")
+    return _fingerprinted(texts.select("document", F.inline(let(F.split("text", "\n"), picked))).distinct())
 
 
 def _verify(candidates: DataFrame, met: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
