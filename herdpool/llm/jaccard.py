@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.llm.expressions import indices, text_or_empty
+from herdpool.llm.prefilter import possibly_matching
 from herdpool.llm.ragged import bounded_batches, running_offsets
 from herdpool.llm.set_trie import SetTrie
 from herdpool.llm.shingles import hash_runs, shingle_sets
@@ -89,7 +90,7 @@ def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_s
             ).withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()})
         )
         members = work.keep(_groups(texts, percent, work))
-        candidates = work.keep(texts.select("node", "text").join(members.select("node"), "node", "left_semi"))
+        candidates = work.keep(possibly_matching(texts.select("node", "text"), members, "node"))
         join_tiles = partial(_join_tiles, candidates=candidates, shingle_words=shingle_words, percent=percent)
 
         sliced, n_split = work.keep_counting(_sliced(members, ["group"], slice_shingles), F.col("n_slices") > 1)
