@@ -14,17 +14,23 @@ from herdpool.template import NUTRIENT_SHEET
 NUTRIENTS = {"cp": ("CP", 40), "ee": ("EE", 15), "starch": ("starch", 80)}
 
 _DIET = ("study_seq", "diet_code")
-_MAX_PASSES = 300
+# The share of the diets that may lie nearer to the mean of another cluster than to that of their own.
+_MISPLACED_SHARE = 0.02
 
 Centres = list[list[float]]
 
 
-def cluster_diets(diets: DataFrame, k: int = 5, starts: int = 8, seed: int = 0) -> tuple[DataFrame, dict]:
+def cluster_diets(
+    diets: DataFrame, k: int = 5, starts: int = 8, seed: int = 0, max_passes: int = 300
+) -> tuple[DataFrame, dict]:
     """Each diet with its ``cluster_no`` and ``distance`` to the cluster's mean, and the means and scaling.
 
     This is k-means on standardised contents. Several k-means++ starts share each pass over the diets, and the
     best is kept. Seeds are drawn by hashing the diets' keys, so unlike MLlib's the result does not depend on
     how the rows are partitioned, and ``k`` different diets always give ``k`` clusters.
+
+    If the centres still move after ``max_passes``, the last assignment and its true means are returned, provided
+    that 98 percent of the diets are nearest to their own mean. Otherwise the job fails.
     """
     contents = materialize(_diet_contents(diets))
     means, deviations = contents.agg(*(F.array(*map(measure, NUTRIENTS)) for measure in (F.avg, F.stddev_pop))).first()
@@ -33,8 +39,8 @@ def cluster_diets(diets: DataFrame, k: int = 5, starts: int = 8, seed: int = 0)
         for name, mean, deviation in zip(NUTRIENTS, means, deviations)
     )
     points = contents.withColumn("point", F.array(*standardised))
-    centres = sorted(_best_centres(points, k, starts, seed))
-    clustered = _with_nearest(points, [centres]).select(
+    assigning, centres = _best_centres(points, k, starts, seed, max_passes)
+    clustered = _assigned(points, assigning, centres).select(
         *contents.columns, (F.col("cluster") + 1).alias("cluster_no"), F.sqrt("cost").alias("distance")
     )
     return clustered, {"nutrients": list(NUTRIENTS), "means": means, "deviations": deviations, "centres": centres}
@@ -51,16 +57,25 @@ def _diet_contents(diets: DataFrame) -> DataFrame:
     return distinct_rows(entries, *_DIET, "component", "amount").groupBy(*_DIET).agg(*map(mean, NUTRIENTS)).dropna()
 
 
+def _squared_distance(centre: Column) -> Column:
+    gaps = F.zip_with("point", centre, lambda own, other: own - other)
+    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+
+def _assigned(points: DataFrame, assigning: Centres, means: Centres) -> DataFrame:
+    """Each point's ``cluster`` by the ``assigning`` centres, its ``cost`` there, and whether it is ``misplaced``."""
+    costs = F.transform(constant(means, "array<array<double>>"), _squared_distance)
+    own = F.get(costs, F.col("cluster"))
+    return _with_nearest(points, [assigning]).withColumns({"cost": own, "misplaced": F.array_min(costs) < own})
+
+
 def _with_nearest(points: DataFrame, starts: list[Centres]) -> DataFrame:
     """One row for each point and ``start``, with the nearest ``cluster`` and the squared distance, ``cost``."""
 
-    def squared_distance(centre: Column) -> Column:
-        gaps = F.zip_with("point", centre, lambda own, other: own - other)
-        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+    def candidate(centre: Column, cluster: Column) -> Column:
+        return F.struct(_squared_distance(centre).alias("cost"), cluster.alias("cluster"))
 
-    nearest = F.array_min(
-        F.transform("centres", lambda centre, at: F.struct(squared_distance(centre).alias("cost"), at.alias("cluster")))
-    )
+    nearest = F.array_min(F.transform("centres", candidate))
     by_start = F.posexplode(constant(starts, "array<array<array<double>>>")).alias("start", "centres")
     return points.select("*", by_start).select(*points.columns, "start", F.inline(F.array(nearest)))
 
@@ -78,16 +93,23 @@ def _add_seeds(points: DataFrame, starts: list[Centres], k: int, seed: int) -> l
     return starts
 
 
-def _best_centres(points: DataFrame, k: int, n_starts: int, seed: int) -> Centres:
-    """Move the centres to the means of their points until those of the best start stand still."""
+def _best_centres(points: DataFrame, k: int, n_starts: int, seed: int, max_passes: int) -> tuple[Centres, Centres]:
+    """Move the centres to the means of their points until those of the best start stand still.
+
+    Returns the centres that made the last assignment and the means of its clusters, in order of the means.
+    """
     mean = F.array(*(F.round(F.avg(F.get("point", axis)), 12) for axis in range(len(NUTRIENTS))))
-    starts = _add_seeds(points, [[]] * n_starts, k, seed)
-    k = len(starts[0])
-    for _ in range(_MAX_PASSES):
+    moved = _add_seeds(points, [[]] * n_starts, k, seed)
+    k = len(moved[0])
+    for _ in range(max(max_passes, 1)):
+        starts = _add_seeds(points, moved, k, seed)
         clusters = sorted(_with_nearest(points, starts).groupBy("start", "cluster").agg(mean, F.sum("cost")).collect())
         moved = [[row[2] for row in clusters if row.start == start] for start in range(n_starts)]
         best = min(range(n_starts), key=lambda start: sum(row[3] for row in clusters if row.start == start))
-        if len(moved[best]) == k and np.allclose(moved[best], starts[best], rtol=0, atol=1e-8):
-            break
-        starts = _add_seeds(points, moved, k, seed)
-    return moved[best]
+        means, assigning = sorted(moved[best]), [centre for _, centre in sorted(zip(moved[best], starts[best]))]
+        if len(means) == k and np.allclose(means, assigning, rtol=0, atol=1e-8):
+            return assigning, means
+    misplaced = _assigned(points, assigning, means).agg(F.avg(F.col("misplaced").cast("int")))
+    if len(means) < k or misplaced.first()[0] > _MISPLACED_SHARE:
+        raise RuntimeError(f"The diet types have not settled after {max_passes} passes.")
+    return assigning, means

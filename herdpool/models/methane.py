@@ -2,11 +2,12 @@
 
 Methane is close to proportional to intake, and diets and additives change the yield per kilogram. So the model
 is linear in intake and in the products of intake with diet contents and with the share of days on each treatment.
+A pool may test any number of treatments, so their effects are a table that is joined, not a part of the weights.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdpool.functions.planning import constant
@@ -24,34 +25,39 @@ from herdpool.operators.measurements import (
 )
 from herdpool.operators.skew import lookup
 from herdpool.operators.treatments import with_periods
-from herdpool.storage.scratch import materialize
+from herdpool.storage.scratch import Workspace, materialize
 from herdpool.template import NUTRIENT_SHEET
 
-# The most widely tested treatments get a coefficient each; all others share one.
-NAMED_TREATMENTS = 64
-
 # Typical contents in percent of dry matter. Each fiber assay is a feature of its own.
 _TYPICAL_NUTRIENTS = {"CP": 16, "EE": 4, "starch": 20, "NDF": 38, "aNDF": 38, "NDFom": 38, "aNDFom": 38}
 _TYPICAL_YIELD = 20.0
+# An effect is shrunk as if five more animals, eating 20 kilograms each, had shown none.
+_EFFECT_PENALTY = 5 * 20.0**2
+_EFFECT_PASSES = 4
+
 
+def predict_methane(pool: Mapping[str, DataFrame]) -> tuple[DataFrame, dict, DataFrame]:
+    """Out-of-fold predictions for the animals with readings and intakes, and the model fitted on all of them.
 
-def predict_methane(pool: Mapping[str, DataFrame]) -> tuple[DataFrame, dict]:
-    """Out-of-fold predictions for the animals with readings and intakes, and the model fitted on all of them."""
+    The model is its weights, and a table of each ``treatment`` with its ``effect`` in grams for each kilogram eaten.
+    """
     observed = readings(pool["gas_measurements"]).groupBy(*ANIMAL).agg(F.avg("ch4").alias("ch4_observed"))
     animals = materialize(describe_animals(pool).join(observed, list(ANIMAL)).select("*", folds.study_fold()))
-    treatments = _common_treatments(pool["trial_periods"])
-    rows, names = _with_features(animals, treatments)
+    rows, names = _with_features(animals)
     models = folds.cross_fit_ridge(rows, "ch4_observed", prior=[0.0, _TYPICAL_YIELD] + [0.0] * (len(names) - 1))
-    predicted = folds.linear_prediction(folds.weights_of_fold(models)).alias("ch4_predicted")
-    model = {"treatments": treatments, "terms": ["intercept", *names], "weights": models[folds.ALL_STUDIES]}
-    return rows.select(*ANIMAL, "fold", "ch4_observed", "dmi_mean", predicted), model
+    effects = _treatment_effects(rows, models)
+    predictions = _predicted(rows, folds.weights_of_fold(models), effects, ["fold"])
+    return (
+        predictions.select(*ANIMAL, "fold", "ch4_observed", "dmi_mean", "ch4_predicted"),
+        {"terms": ["intercept", *names], "weights": models[folds.ALL_STUDIES]},
+        effects.where(F.col("fold") == folds.ALL_STUDIES).drop("fold"),
+    )
 
 
-def apply_methane_model(animals: DataFrame, model: dict) -> DataFrame:
-    """Add ``ch4_predicted`` to rows of :func:`describe_animals`, which need no gas measurements."""
-    rows, _ = _with_features(animals, model["treatments"])
-    predicted = folds.linear_prediction(constant(model["weights"], "array<double>"))
-    return rows.withColumn("ch4_predicted", predicted).drop("features")
+def apply_methane_model(animals: DataFrame, model: dict, effects: DataFrame) -> DataFrame:
+    """Add ``ch4_predicted`` to rows of :func:`describe_animals`. A treatment that is new has no effect."""
+    rows, _ = _with_features(animals)
+    return _predicted(rows, constant(model["weights"], "array<double>"), effects, []).drop("features")
 
 
 def describe_animals(pool: Mapping[str, DataFrame]) -> DataFrame:
@@ -96,25 +102,48 @@ def _diet_contents(diets: DataFrame) -> DataFrame:
     return entries.groupBy("study_seq", "diet_code").agg(*means)
 
 
-def _common_treatments(periods: DataFrame) -> list[str]:
-    tested = periods.select("study_seq", folded("treatment").alias("treatment")).dropna().distinct()
-    ranked = tested.groupBy("treatment").count().orderBy(F.desc("count"), "treatment")
-    return [row.treatment for row in ranked.take(NAMED_TREATMENTS)]
-
-
-def _with_features(animals: DataFrame, treatments: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    intake, named = F.col("dmi_mean"), constant(list(treatments), "array<string>")
+def _with_features(animals: DataFrame) -> tuple[DataFrame, list[str]]:
+    intake = F.col("dmi_mean")
     features = {"intake": intake}
     for name, typical in (("milk_kg", 30), ("weight_kg", 550)):
         features[name], features[f"no {name}"] = folds.with_gaps(F.col(name), typical)
     for name, typical in _TYPICAL_NUTRIENTS.items():
         features[f"intake x {name}"] = intake * F.coalesce(F.col(name) - typical, F.lit(0.0))
-
-    def eaten_on(days: Column) -> Column:
-        return intake * F.zeroifnull(days) / F.col("n_days")
-
-    other_days = F.map_values(F.map_filter("days_on", lambda name, _: ~F.array_contains(named, name)))
-    features["intake x other treatment"] = eaten_on(F.aggregate(other_days, F.lit(0.0), lambda total, n: total + n))
-    on_named = F.transform(named, lambda name: eaten_on(F.try_element_at("days_on", name)))
-    names = [*features, *(f"intake x {name}" for name in treatments)]
-    return animals.withColumn("features", F.concat(F.array(*features.values()), on_named)), names
+    return animals.withColumn("features", F.array(*features.values())), list(features)
+
+
+def _exposures(animals: DataFrame, *columns: str) -> DataFrame:
+    """One row for each animal and ``treatment``, with the part of its mean intake that was ``eaten`` under it."""
+    days = animals.select("*", F.explode("days_on").alias("treatment", "days"))
+    eaten = F.col("dmi_mean") * F.col("days") / F.col("n_days")
+    return days.select(*ANIMAL, *columns, "treatment", eaten.alias("eaten"))
+
+
+def _treatment_effects(rows: DataFrame, models: Sequence[folds.Weights]) -> DataFrame:
+    """For each held-out ``fold``, the ridge ``effect`` of every ``treatment`` on the residuals of the other folds.
+
+    In a cross-over, one residual belongs to several treatments. Each pass shares out what is still unexplained,
+    by a step that is small enough to converge whatever the design.
+    """
+    eaten, effect, keys = F.col("eaten"), F.col("effect"), ["fold", "treatment"]
+    others = F.array_remove(F.lit(list(range(len(models)))), F.col("fold"))
+    residual = F.col("ch4_observed") - folds.linear_prediction(folds.weights_of_fold(models))
+    training = rows.withColumn("fold", F.explode(others)).withColumn("residual", residual)
+    explained = F.sum(eaten * effect).over(Window.partitionBy(*ANIMAL, "fold"))
+    pull = F.sum(eaten * F.col("unexplained")) - _EFFECT_PENALTY * F.max(effect)
+    improved = F.round(F.max(effect) + pull / (F.sum(eaten * F.col("dmi_mean")) + _EFFECT_PENALTY), 7)
+    with Workspace(rows.sparkSession) as work:
+        exposures = work.keep(_exposures(training, "fold", "dmi_mean", "residual"))
+        current = exposures.withColumn("effect", F.lit(0.0))
+        for _ in range(_EFFECT_PASSES):
+            unexplained = current.withColumn("unexplained", F.col("residual") - explained)
+            effects = work.keep(unexplained.groupBy(*keys).agg(improved.alias("effect")))
+            current = exposures.join(effects, keys)
+        return work.result(effects)
+
+
+def _predicted(rows: DataFrame, weights: Column, effects: DataFrame, keys: Sequence[str]) -> DataFrame:
+    treated = _exposures(rows, *keys).join(effects, [*keys, "treatment"])
+    changes = treated.groupBy(*ANIMAL).agg(F.sum(F.col("eaten") * F.col("effect")).alias("change"))
+    predicted = folds.linear_prediction(weights) + F.zeroifnull("change")
+    return rows.join(changes, list(ANIMAL), "left").withColumn("ch4_predicted", predicted).drop("change")

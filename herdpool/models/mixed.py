@@ -15,8 +15,8 @@ from herdpool.operators.measurements import methane_and_intake
 
 TERMS = ("intercept", "slope", "study_variance", "residual_variance")
 
-# Ratios of study variance to residual variance that are tried before the best one is refined.
-_RATIO_GRID = np.concatenate([[0.0], np.logspace(-8, 8, 161)])
+# Ratios of study variance to residual variance are tried at this spacing before the best one is refined.
+_RATIO_STEP_DECADES = 0.1
 
 
 class _Moments(NamedTuple):
@@ -92,6 +92,14 @@ def _fit_at(moments: _Moments, ratio: float) -> _Fit:
     return _Fit(deviance, gradient, coefficients, squares / degrees)
 
 
+def _ratio_grid(moments: _Moments, most_variance: float) -> np.ndarray:
+    """From 0 to well beyond the ratio that the residuals within the studies allow, unless those are rounding noise."""
+    (xx, xy), (_, yy) = moments.within[1:, 1:]
+    residual = yy - xy**2 / xx if xx else yy
+    decades = np.log10(most_variance / residual) + 1 if residual > 1e-13 * yy else 0
+    return np.concatenate([[0.0], 10 ** np.arange(-8, max(8, decades), _RATIO_STEP_DECADES)])
+
+
 def _best_ratio(moments: _Moments) -> float | None:
     n_animals, n_studies = moments.sizes @ moments.n_studies, moments.n_studies.sum()
     if n_animals < 4 or not 1 < n_studies < n_animals:
@@ -100,12 +108,13 @@ def _best_ratio(moments: _Moments) -> float | None:
     if np.linalg.det(products) <= 1e-13 * np.prod(np.diag(products)):
         return None
 
-    deviances = np.array([_fit_at(moments, ratio).deviance for ratio in _RATIO_GRID])
+    ratios = _ratio_grid(moments, products[2, 2] * n_animals)
+    deviances = np.array([_fit_at(moments, ratio).deviance for ratio in ratios])
     best = int(np.argmin(deviances))
     # The likelihood is flat, or keeps rising as the residual variance vanishes.
     if not deviances[-1] - deviances[best] > 1e-6:
         return None
-    low, high = _RATIO_GRID[max(best - 1, 0)], _RATIO_GRID[best + 1]
+    low, high = ratios[max(best - 1, 0)], ratios[best + 1]
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (middle, high) if _fit_at(moments, middle).gradient < 0 else (low, middle)

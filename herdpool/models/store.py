@@ -1,18 +1,20 @@
-"""Fitted models are a few numbers each, so they are kept as JSON that any tool can read."""
+"""Fitted models are kept as JSON that any tool can read, beside any tables that belong to them."""
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from herdpool.storage import files
-from herdpool.storage.versions import current_path, new_version
+from herdpool.storage.versions import current_path, new_version, write_table
 
 _MODEL_FILE = "model.json"
 
 
-def save_model(spark: SparkSession, model: dict, folder: str) -> None:
-    """Publish a model as the next version of a folder."""
+def save_model(spark: SparkSession, model: dict, folder: str, **tables: DataFrame) -> None:
+    """Publish a model as the next version of a folder. ``read_published`` finds its tables there."""
     with new_version(spark, folder) as version:
+        for name, rows in tables.items():
+            write_table(rows, f"{version}/{name}")
         files.create_text(spark, f"{version}/{_MODEL_FILE}", json.dumps(model, indent=2))
 
 

@@ -1,14 +1,15 @@
 """Learning from people's verdicts which feeder visits are sound.
 
-A visit goes bad at thresholds: too short, too little air, too little breath. So each measure is cut into fixed
-bands, and a logistic regression gives every band a weight. Visits in the same bands are counted before fitting,
-which bounds the training table however many verdicts there are.
+A visit goes bad at thresholds: too short, too little air, too little breath. So each measure is cut into bands at
+its own percentiles, whatever its unit, and a logistic regression gives every band a weight. Visits in the same
+bands are counted before fitting, which bounds the training table however many verdicts there are.
 """
 
 import itertools
 import math
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -21,76 +22,82 @@ from herdpool.session import run_concurrently
 from herdpool.storage.scratch import materialize
 from herdpool.template import FEEDER_SHEET
 
+MEASURES = ("duration_s", "airflow", "co2", "ch4")
+EDGE_SAMPLE_ROWS = 100_000
 
-class Bands(NamedTuple):
-    """Equal bands from ``start`` to ``stop``, and one each for missing, lower and higher values."""
-
-    start: int
-    stop: int
-    width: int
-
-    @property
-    def size(self) -> int:
-        return (self.stop - self.start) // self.width + 3
-
-    def of(self, value: Column) -> Column:
-        bounded = F.least(F.greatest(value, F.lit(self.start - self.width)), F.lit(self.stop))
-        return F.when(value.isNull(), 0).otherwise(F.floor((bounded - self.start) / self.width) + 2).cast("int")
-
+# The percentiles at which a measure is cut. Faulty visits are a minority at its low end, so cuts are close there.
+_EDGE_PERCENTILES = (1, 2, 4, 6, 8, 10, 13, 16, 20, 25, 35, 50, 75, 99)
+_SURE_LOG_ODDS = 20.0
 
-BANDS = {
-    "duration_s": Bands(60, 200, 10),
-    "airflow": Bands(22, 36, 1),
-    "co2": Bands(0, 10_000, 1000),
-    "ch4": Bands(0, 400, 100),
-}
+# The ascending edges of each measure. It has a band for missing values, one below each edge and one above all.
+Edges = Mapping[str, Sequence[float]]
 
-_SAVED_BANDS = {name: bands._asdict() for name, bands in BANDS.items()}
-_SURE_LOG_ODDS = 20.0
 
+def score_visits(gas: DataFrame, edge_sample_rows: int = EDGE_SAMPLE_ROWS) -> tuple[DataFrame, dict]:
+    """Each feeder visit with ``p_ok`` from the verdicts of other folds, and the model fitted on all verdicts.
 
-def score_visits(gas: DataFrame) -> tuple[DataFrame, dict]:
-    """Each feeder visit with ``p_ok`` from the verdicts of other folds, and the model fitted on all verdicts."""
-    visits = _banded(gas)
+    The band edges come from the measures of at most ``edge_sample_rows`` visits; the weights from every verdict.
+    """
+    edges = _fit_edges(gas, edge_sample_rows)
+    visits = _banded(gas, edges)
     verdicts = materialize(
         visits.dropna(subset="reviewer_ok")
-        .groupBy("fold", *BANDS, F.col("reviewer_ok").cast("double").alias("label"))
+        .groupBy("fold", *MEASURES, F.col("reviewer_ok").cast("double").alias("label"))
         .count()
-        .orderBy("fold", *BANDS, "label")
+        .orderBy("fold", *MEASURES, "label")
     )
-    training, sizes = _one_hot(verdicts), dict(verdicts.groupBy("fold").sum("count").collect())
+    training, sizes = _one_hot(verdicts, edges), dict(verdicts.groupBy("fold").sum("count").collect())
 
     def fit_without(fold: int) -> folds.Weights:
-        return _fit(training.where(F.col("fold") != fold), sum(sizes.values()) - sizes.get(fold, 0))
+        n_verdicts = sum(sizes.values()) - sizes.get(fold, 0)
+        if not n_verdicts:
+            return [0.0] * (1 + sum(_n_bands(edges)))
+        return _fit(training.where(F.col("fold") != fold), n_verdicts)
 
     models = run_concurrently(gas.sparkSession, fit_without, range(folds.N_FOLDS + 1))
-    scored = visits.select("row_id", "fold", "reviewer_ok", _chance(folds.weights_of_fold(models)))
-    return scored, {"bands": _SAVED_BANDS, "weights": models[folds.ALL_STUDIES]}
+    scored = visits.select("row_id", "fold", "reviewer_ok", _chance(folds.weights_of_fold(models), edges))
+    return scored, {"edges": edges, "weights": models[folds.ALL_STUDIES]}
 
 
 def apply_visit_model(gas: DataFrame, model: dict) -> DataFrame:
     """``row_id`` and ``p_ok`` of each feeder visit under a saved model. Works on streams too."""
-    if model["bands"] != _SAVED_BANDS:
-        raise ValueError("The model was fitted with other bands.")
-    return _banded(gas).select("row_id", _chance(constant(model["weights"], "array<double>")))
+    edges = model["edges"]
+    return _banded(gas, edges).select("row_id", _chance(constant(model["weights"], "array<double>"), edges))
+
+
+def _fit_edges(gas: DataFrame, sample_rows: int) -> Edges:
+    measures = gas.where(F.col("sheet") == FEEDER_SHEET).select(*MEASURES, "measured_at")
+    sample = measures.orderBy(F.xxhash64(*measures.columns)).limit(sample_rows).toArrow()
+
+    def edges(values: np.ndarray) -> list[float]:
+        cuts = np.percentile(values, _EDGE_PERCENTILES, method="higher") if len(values) else []
+        return np.unique(cuts).tolist()
+
+    return {name: edges(sample[name].drop_null().to_numpy()) for name in MEASURES}
+
+
+def _n_bands(edges: Edges) -> list[int]:
+    return [len(edges[name]) + 2 for name in MEASURES]
+
 
+def _banded(gas: DataFrame, edges: Edges) -> DataFrame:
+    def band(name: str) -> Column:
+        reached = sum(((F.col(name) >= edge).cast("int") for edge in edges[name]), F.lit(1))
+        return F.when(F.isnull(name), 0).otherwise(reached).alias(name)
 
-def _banded(gas: DataFrame) -> DataFrame:
-    banded = (bands.of(F.col(name)).alias(name) for name, bands in BANDS.items())
-    return distinct_rows(gas.where(F.col("sheet") == FEEDER_SHEET), folds.study_fold(), "reviewer_ok", *banded)
+    visits = gas.where(F.col("sheet") == FEEDER_SHEET)
+    return distinct_rows(visits, folds.study_fold(), "reviewer_ok", *map(band, MEASURES))
 
 
-def _one_hot(verdicts: DataFrame) -> DataFrame:
-    for name, bands in BANDS.items():
-        verdicts = verdicts.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": bands.size}})
-    encoded = [f"{name}_band" for name in BANDS]
-    encoder = OneHotEncoder(inputCols=list(BANDS), outputCols=encoded, dropLast=False).fit(verdicts)
+def _one_hot(verdicts: DataFrame, edges: Edges) -> DataFrame:
+    for name, n_bands in zip(MEASURES, _n_bands(edges)):
+        verdicts = verdicts.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": n_bands}})
+    encoded = [f"{name}_band" for name in MEASURES]
+    encoder = OneHotEncoder(inputCols=list(MEASURES), outputCols=encoded, dropLast=False).fit(verdicts)
     return VectorAssembler(inputCols=encoded, outputCol="features").transform(encoder.transform(verdicts))
 
 
 def _fit(verdicts: DataFrame, n_verdicts: int) -> folds.Weights:
-    if not n_verdicts:
-        return [0.0] * (1 + sum(bands.size for bands in BANDS.values()))
     model = LogisticRegression(
         family="binomial", weightCol="count", regParam=1 / n_verdicts, standardization=False, tol=1e-4
     ).fit(verdicts)
@@ -100,7 +107,7 @@ def _fit(verdicts: DataFrame, n_verdicts: int) -> folds.Weights:
     return folds.repeatable([intercept, *model.coefficients.toArray()])
 
 
-def _chance(weights: Column) -> Column:
-    offsets = itertools.accumulate((bands.size for bands in BANDS.values()), initial=1)
-    log_odds = sum((F.get(weights, F.col(name) + at) for name, at in zip(BANDS, offsets)), F.get(weights, 0))
+def _chance(weights: Column, edges: Edges) -> Column:
+    offsets = itertools.accumulate(_n_bands(edges), initial=1)
+    log_odds = sum((F.get(weights, F.col(name) + at) for name, at in zip(MEASURES, offsets)), F.get(weights, 0))
     return (1 / (1 + F.exp(-log_odds))).alias("p_ok")

@@ -40,8 +40,8 @@ def fit_pooled_equation(gas: DataFrame, intake: DataFrame, output: str) -> DataF
 
 def train_methane_model(pool: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Save the model trained on all studies, and publish out-of-fold ``predictions`` and the ``fold_errors``."""
-    predictions, model = methane.predict_methane(pool)
-    save_model(predictions.sparkSession, model, f"{output}/model")
+    predictions, model, effects = methane.predict_methane(pool)
+    save_model(predictions.sparkSession, model, f"{output}/model", treatment_effects=effects)
     errors = folds.fold_errors(predictions, "ch4_observed", "ch4_predicted")
     return publish_tables({"predictions": predictions, "fold_errors": errors}, output)
 
