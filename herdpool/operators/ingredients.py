@@ -1,8 +1,9 @@
 """One name for each feed, across the spellings, word orders and regional names that labs use."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.planning import constant
@@ -27,21 +28,41 @@ REGIONAL_WORDS = {
     "soybean": "soy",
 }
 
+# Real words in the names of feeds. A name made only of these is never a misspelling, however rare it is.
+FEED_WORDS = (
+    "bagasse barley bean beans beet bran cake cane carob cassava chaff clover cob cottonseed dust ear fat fats fish "
+    "flour germ gluten grain grains grape grapeseed grass hay hemp hop hops hull hulls husk husks kale leaf lentil "
+    "lime lupin malt meal meat milk millet molasses oat oats oil palm pea pear peas peat peel pod pods pomace pulp "
+    "rice rye salt seed seeds silage soda stover straw sunflower tea triticale urea vetch wheat whey yeast"
+).split()
+
+# Endings of the regional words that some write as a word of their own, as in "soya bean".
+_LOOSE_ENDINGS = ("bean", "nut", "seed")
+# Slips do not recur. A name is taken as meant if this many studies use it, and this share of its rival's studies.
+_WIDESPREAD_STUDIES, _WIDESPREAD_SHARE = 5, 0.25
+
 
 def harmonise_ingredient_names(
-    diets: DataFrame, regional_words: Mapping[str, str] = REGIONAL_WORDS, rarity: float = 3
+    diets: DataFrame,
+    regional_words: Mapping[str, str] = REGIONAL_WORDS,
+    known_words: Collection[str] = FEED_WORDS,
+    rarity: float = 3,
 ) -> DataFrame:
     """Map every spelling of a feed (``component``) to the feed's most common spelling (``ingredient``).
 
     Spellings are one feed if they have the same words, ignoring case, punctuation, order and
     ``regional_words``. A feed is taken for a misspelling if it is one slip of the keyboard away from a feed with
-    at least ``rarity`` times as many rows. Numbers and single letters, as in "vitamin E 50", are never slips.
+    at least ``rarity`` times as many rows. Numbers and single letters, as in "vitamin E 50", are never slips, and
+    neither is a name that consists of ``known_words`` or that many studies use.
     ``matched_by`` says which of these rules applied. Codes of a study's own recipes are no feeds.
     """
     spellings = materialize(_spellings(diets, regional_words))
+    real_words = sorted({*known_words, *regional_words, *regional_words.values()})
     most_common = F.struct(-F.col("n_rows"), F.col("component") != F.col("plain"), "component")
     feeds = spellings.groupBy("feed").agg(
         F.sum("n_rows").alias("weight"),
+        F.max("n_studies").alias("spread"),
+        F.bool_or(F.forall("words", lambda word: word.isin(*real_words))).alias("is_known"),
         F.min_by(F.struct("component", "plain", "words"), most_common).alias("name"),
     )
     corrections = _corrections(lookup(spellings, feeds.drop("name"), ["feed"]), rarity)
@@ -68,7 +89,11 @@ def _spellings(diets: DataFrame, regional_words: Mapping[str, str]) -> DataFrame
     uses = distinct_rows(entries, "study_seq", "component").groupBy("study_seq", "component").count()
     words = F.regexp_extract_all(F.lower("component"), F.lit(r"[\p{L}\p{M}]+|\p{N}+(?:[.,]\p{N}+)?"), 0)
     standard = constant(dict(regional_words), "map<string, string>")
-    standard_words = F.transform(words, lambda word: F.coalesce(F.try_element_at(standard, word), word))
+    compounded = F.array_join(words, " ")
+    for word, ending in product(regional_words, _LOOSE_ENDINGS):
+        if word.endswith(ending):
+            compounded = F.regexp_replace(compounded, rf"\b{word.removesuffix(ending)} {ending}\b", word)
+    standard_words = F.transform(F.split(compounded, " "), lambda word: F.coalesce(standard[word], word))
     # Grades keep their order: a 60:40 mix is not a 40:60 mix.
     grades = F.array_join(F.filter(words, lambda word: word.rlike(r"\A(?:.\z|\p{N})")), " ")
     return (
@@ -87,12 +112,25 @@ def _corrections(spellings: DataFrame, rarity: float) -> DataFrame:
     Spellings one slip apart share a deletion key. Each is compared only with the most used feed of that key,
     so no pairs are formed. A target must not be a misspelling itself, which keeps names from drifting.
     """
-    keyed = spellings.select("feed", "weight", "grades", F.explode(deletion_keys(F.col("plain"), 1)).alias("key"))
-    leaders = keyed.groupBy("key", "grades").agg(F.max(F.struct("weight", "feed")).alias("leader"))
+    keyed = spellings.withColumn("key", F.explode(deletion_keys(F.col("plain"), 1)))
+    most_used = F.max(F.struct("weight", "feed", "n_rows", "spread", "plain"))
+    leaders = keyed.groupBy("key", "grades").agg(most_used.alias("leader"))
+    widespread = F.col("spread") >= F.greatest(F.lit(_WIDESPREAD_STUDIES), _WIDESPREAD_SHARE * F.col("leader.spread"))
     links = (
-        lookup(keyed, leaders, ["key", "grades"])
+        lookup(keyed.where(~F.col("is_known")), leaders, ["key", "grades"])
         .where((F.col("leader.weight") >= rarity * F.col("weight")) & (F.col("leader.feed") != F.col("feed")))
+        .where(~widespread & _one_slip_apart(F.col("plain"), F.col("leader.plain")))
         .groupBy("feed")
         .agg(F.max("leader")["feed"].alias("meant"))
     )
     return drop_matching(links, links.select(F.col("feed").alias("meant")), ["meant"])
+
+
+def _one_slip_apart(left: Column, right: Column) -> Column:
+    """Whether one letter is added, dropped or changed, or two neighbours are swapped."""
+
+    def swapped(position: Column) -> Column:
+        return F.overlay(left, F.reverse(F.substr(left, position, F.lit(2))), position)
+
+    positions = F.sequence(F.lit(1), F.length(left))
+    return (F.levenshtein(left, right, 1) >= 0) | F.exists(positions, lambda position: swapped(position) == right)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from herdpool.operators import profiles
-from herdpool.operators.ingredients import harmonise_ingredient_names
+from herdpool.operators.ingredients import FEED_WORDS, harmonise_ingredient_names
 from herdpool.queries import curation
 from herdpool.sources.tables import read_table
 from herdpool.storage.versions import read_published
@@ -97,3 +97,30 @@ def test_spellings_of_a_feed_are_grouped_and_different_feeds_are_not(spark):
     )
     expected = sorted((name, ingredient, how, count, 1) for name, (count, ingredient, how) in uses.items())
     assert rows(harmonise_ingredient_names(diets.union(diets))) == expected
+
+
+def test_a_rare_real_feed_is_not_taken_for_a_misspelling(spark):
+    studies_and_feed = {
+        "rapeseed meal": (20, "rapeseed meal"),
+        "grapeseed meal": (1, "grapeseed meal"),
+        "oats": (20, "oats"),
+        "fats": (1, "fats"),
+        "otas": (1, "oats"),
+        "pea meal": (20, "pea meal"),
+        "ear meal": (1, "ear meal"),
+        "eax meal": (1, "eax meal"),
+        "soybean meal": (20, "soybean meal"),
+        "soya bean meal": (1, "soybean meal"),
+        "sorgo": (20, "sorgo"),
+        "sorbo": (6, "sorbo"),
+        "sargo": (1, "sargo"),
+    }
+    uses = [{"study_seq": study, "component": name} for name, (n, _) in studies_and_feed.items() for study in range(n)]
+    diets = table(spark, "diet_entries", uses, sheet="FeedComponents")
+    found = harmonise_ingredient_names(diets, known_words=[*FEED_WORDS, "sargo"])
+    assert dict(rows(found, "component", "ingredient")) == {name: feed for name, (_, feed) in studies_and_feed.items()}
+
+
+def test_the_stored_spellings_make_twenty_feeds(spark, data_root):
+    found = curation.harmonise_ingredient_names(spark, str(data_root / "sf0.1"))
+    assert len(set(rows(found, "ingredient"))) == 20
