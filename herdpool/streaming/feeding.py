@@ -1,17 +1,26 @@
 """Feeding behaviour as feeder visits arrive: meals, and the gas readings that follow a feeding."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from herdpool.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, micros_between, time_slot, whole_seconds
+from herdpool.functions.times import (
+    MICROS_PER_HOUR,
+    MICROS_PER_MINUTE,
+    micros_between,
+    time_slot,
+    utc_date,
+    whole_seconds,
+)
 from herdpool.operators.measurements import ANIMAL, feedings, readings
+from herdpool.operators.skew import keep_matching
 from herdpool.operators.spans import event_spans, merge_spans
 from herdpool.streaming.runtime import AVAILABLE_NOW, Trigger, read_appended, start_appending, start_merging
 from herdpool.streaming.tables import KeyedTable
 
 MEAL_GAP_MICROS = 20 * MICROS_PER_MINUTE
 FEED_EFFECT_MICROS = 3 * MICROS_PER_HOUR
+PAIR_SALTS = 4
 
 
 def meals_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -27,12 +36,12 @@ def start_meal_sessions(intake: DataFrame, output: str, trigger: Trigger = AVAIL
     """Keep :func:`meals_table` current.
 
     Session windows would need a watermark, which drops late visits and withholds each animal's last meal. So new
-    visits are merged with the stored meals of the same animals instead.
+    visits are merged with the stored meals that the same animals had on the same days instead.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table = meals_table(batch.sparkSession, output)
-        stored = table.read(before=batch_id, matching=batch.select(*ANIMAL).distinct())
+        stored = _meals_near(batch, table, batch_id)
         visits = event_spans(batch.withColumn("n_visits", F.lit(1)), ANIMAL, "fed_at", ["n_visits", "dmi_kg"])
         spans = stored.withColumnsRenamed({"meal_start": "start", "meal_end": "end"}).unionByName(visits)
         meals = merge_spans(spans, ANIMAL, MEAL_GAP_MICROS)
@@ -42,19 +51,22 @@ def start_meal_sessions(intake: DataFrame, output: str, trigger: Trigger = AVAIL
 
 
 def start_reading_feed_pairs(
-    gas: DataFrame, intake: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW
+    gas: DataFrame, intake: DataFrame, output: str, trigger: Trigger = AVAILABLE_NOW, salts: int = PAIR_SALTS
 ) -> list[StreamingQuery]:
     """Append each pair of a reading and a feeding of the same animal up to three hours before it.
 
     The join key includes the three-hour slot, so a reading only meets the feedings of its own and the previous
-    slot, and a much measured animal is spread over many partitions.
+    slot, and a much measured animal is spread over many partitions. The readings of one slot are spread over
+    ``salts`` more, each with a copy of the feedings. Keep that number when restarting on the same folder.
     """
     fed_slot, lag = time_slot("fed_at", FEED_EFFECT_MICROS), micros_between("fed_at", "measured_at")
     eaten = feedings(intake).withColumn("slot", F.explode(F.array(fed_slot, fed_slot + 1)))
-    measured = readings(gas, "measured_at", time_slot("measured_at", FEED_EFFECT_MICROS).alias("slot"))
+    eaten = eaten.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    salt = F.pmod(F.hash("row_id"), F.lit(salts)).alias("salt")
+    measured = readings(gas, "measured_at", time_slot("measured_at", FEED_EFFECT_MICROS).alias("slot"), salt)
     pairs = (
         measured.withColumnRenamed("row_id", "gas_row_id")
-        .join(eaten.withColumnRenamed("row_id", "intake_row_id"), [*ANIMAL, "slot"])
+        .join(eaten.withColumnRenamed("row_id", "intake_row_id"), [*ANIMAL, "slot", "salt"])
         .where(lag.between(0, FEED_EFFECT_MICROS))
         .select("gas_row_id", "intake_row_id", whole_seconds(lag).alias("lag_seconds"), "ch4", "dmi_kg")
     )
@@ -64,3 +76,19 @@ def start_reading_feed_pairs(
 def read_pairs(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that :func:`start_reading_feed_pairs` has found so far."""
     return read_appended(spark, output)
+
+
+def _meals_near(visits: DataFrame, meals: KeyedTable, batch_id: int) -> DataFrame:
+    """The stored meals that reach into a day on which the same animal has one of the visits."""
+
+    def moved(micros: Column, gaps: int) -> Column:
+        return F.timestamp_micros(micros.cast("bigint") + gaps * MEAL_GAP_MICROS)
+
+    first, last = visits.agg(F.unix_micros(F.min("fed_at")), F.unix_micros(F.max("fed_at"))).first()
+    # A stored meal keeps its start and only ever grows, so this skips the files of other times.
+    in_period = (F.col("meal_end") >= moved(F.lit(first), -1)) & (F.col("meal_start") <= moved(F.lit(last), 1))
+    stored = meals.read(before=batch_id, matching=visits.select(*ANIMAL).distinct(), where=in_period)
+    reach = moved(F.unix_micros("meal_start"), -1), moved(F.unix_micros("meal_end"), 1)
+    by_day = stored.withColumn("day", F.explode(F.sequence(*(F.unix_date(utc_date(end)) for end in reach))))
+    visited = visits.select(*ANIMAL, F.unix_date(utc_date("fed_at")).alias("day")).distinct()
+    return keep_matching(by_day, visited, [*ANIMAL, "day"]).drop("day").distinct()

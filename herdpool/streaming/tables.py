@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,13 +49,18 @@ class KeyedTable:
     keys: Sequence[str]
     snapshot_every: int = 32
 
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         """The current rows, or those as they stood ``before`` a batch.
 
-        ``matching`` has the first key columns and selects rows before anything is shuffled.
+        ``matching`` has the first key columns and selects rows before anything is shuffled. ``where`` reaches the
+        scan. It must be a condition that no later version of a row stops meeting.
         """
         versions = [v for v in published_versions(self.spark, self.folder) if before is None or v.number < before]
         changes = self._changes(self._since_snapshot(versions))
+        if where is not None:
+            changes = changes.where(where | (F.col("_kept") == F.lit(False)))
         return self._resolve(changes if matching is None or not versions else _narrowed(changes, matching))
 
     def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:

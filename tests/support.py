@@ -15,6 +15,14 @@ from pyspark.sql.types import StructType
 from herdpool.sources.tables import SCHEMAS, table_path
 from herdpool.template import CHECKLIST_COLUMNS
 
+# Makes a few thousand rows behave like a large table.
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    "spark.sql.shuffle.partitions": "32",
+}
+
 
 def at(text: str) -> datetime:
     """The instant at a UTC clock time."""

@@ -19,17 +19,10 @@ from herdpool.operators.skew import (
 from herdpool.operators.spans import event_spans, merge_spans
 from herdpool.operators.timelines import in_force
 from herdpool.session import settings
-from tests.support import at, frame, physical_plan, rows
+from tests.support import SMALL_CLUSTER, at, frame, physical_plan, rows
 
 few_examples = hypothesis.settings(max_examples=8, deadline=None, database=None, derandomize=True)
 
-SMALL_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    "spark.sql.shuffle.partitions": "32",
-}
-
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_even_against_a_freshly_grouped_table(spark, how):

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from herdpool.operators.checklist import admit_gated_rows
 from herdpool.session import settings
 from herdpool.streaming import devices, feeding, gate, mirrors
-from herdpool.streaming.runtime import await_all, read_arrivals
+from herdpool.streaming.runtime import AVAILABLE_NOW, await_all, read_arrivals, start_merging
 from herdpool.streaming.tables import AppendTable, KeyedTable
 from herdpool.template import FEEDER_SHEET
-from tests.support import arrow_table, at, frame, rows, status_save
+from tests.support import SMALL_CLUSTER, arrow_table, at, frame, rows, status_save
 
 
 @pytest.fixture
@@ -172,3 +173,34 @@ def test_pairs_come_once_whichever_side_arrives_first(spark, folder, deliver):
         (1, 3, 0),
         (2, 9, 1),
     ]
+
+
+def test_a_batch_merges_only_the_meals_of_its_own_days(spark, folder, deliver):
+    deliver(feeding.start_meal_sessions, intake_records=[visit(day, f"{day:02d} 12:00") for day in range(1, 10)])
+    replace, merged = KeyedTable.replace, []
+
+    def watched(table, batch_id, old, new):
+        merged.extend(rows(old, "meal_start"))
+        replace(table, batch_id, old, new)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(KeyedTable, "replace", watched)
+        deliver(feeding.start_meal_sessions, intake_records=[visit(20, "03 11:50"), visit(21, "07 12:10")])
+    assert merged == [(at("2024-01-03 12:00"),), (at("2024-01-07 12:00"),)]
+    assert rows(feeding.meals_table(spark, folder).read(), "n_visits") == [(1,)] * 7 + [(2,)] * 2
+
+
+def test_a_hot_study_is_spread_over_tasks_inside_a_merge(spark, tmp_path, folder):
+    gas = spark.range(90_000).selectExpr("xxhash64(id) AS row_id", "if(id % 3 = 0, 0, id % 999) AS study_seq")
+    gas.write.parquet(str(tmp_path / "gas"))
+    tasks = []
+
+    def merge(batch, batch_id):
+        passing = batch.sparkSession.range(999).toDF("study_seq")
+        admitted, _ = admit_gated_rows(batch.select("row_id", "study_seq"), passing)
+        tasks.extend(task for _, study, task in rows(admitted.selectExpr("*", "spark_partition_id()")) if study == 0)
+
+    with settings(spark, {**SMALL_CLUSTER, "spark.sql.shuffle.partitions": "8"}):
+        arrivals = read_arrivals(spark, str(tmp_path / "gas"), "gas_measurements").dropDuplicates(["row_id"])
+        await_all([start_merging(arrivals, merge, folder, AVAILABLE_NOW)])
+    assert len(tasks) == 30_000 and len(set(tasks)) > 2
