@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.planning import constant
+from herdpool.functions.text import quoted
 from herdpool.functions.times import utc_date
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import count_rows
@@ -14,6 +15,7 @@ from herdpool.operators.skew import drop_matching, id_block, keep_matching, late
 from herdpool.template import CHECKLIST_COLUMNS, COMPLETED, FINAL_STATUSES, NOT_RELEVANT
 
 DAYS_TO_COMPLETE = 30
+ADMITTED, HELD = "admitted", "held"
 
 # Pooled tables that hold one sheet and so have no sheet column.
 _SINGLE_SHEET_TABLES = {"animals": "animalcharacteristics", "trial_periods": "experimentaldesign"}
@@ -75,6 +77,13 @@ def admit_gated_rows(rows: DataFrame, passing: DataFrame) -> tuple[DataFrame, Da
     return keep_matching(rows, passing, ["study_seq"]), drop_matching(rows, passing, ["study_seq"])
 
 
+def with_admission(rows: DataFrame, passing: DataFrame) -> DataFrame:
+    """Add ``admission``, which is ``admitted`` or ``held``. Unlike a split, this reads the rows once."""
+    admitted = passing.select("study_seq", F.lit(ADMITTED).alias("admission"))
+    marked = lookup(rows, admitted, ["study_seq"])
+    return marked.select(*map(quoted, rows.columns), F.coalesce("admission", F.lit(HELD)).alias("admission"))
+
+
 def checklist_gate(studies: DataFrame, checklists: DataFrame) -> DataFrame:
     """Add ``passed``, ``n_open`` and ``completed_on`` to the roster.
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.functions.ranges import in_range
+from herdpool.functions.text import quoted
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import count_rows
-from herdpool.operators.skew import drop_matching, keep_matching
+from herdpool.operators.skew import keep_matching, lookup
 from herdpool.template import UPPER_LIMITS
 
 Tables = Mapping[str, DataFrame]
@@ -30,9 +31,23 @@ class Rule(ABC):
         """Whether a row is checked. By default it is if it has a value in all of the rule's columns."""
         return _all_present(self.columns)
 
+    def prepared(self, rows: DataFrame, gated: DataFrame, tables: Tables, row_key: str) -> DataFrame:
+        """``rows`` with whatever :meth:`broken` has to know about the ``gated`` rows of the table, or other tables."""
+        return rows
+
+    @abstractmethod
+    def broken(self) -> Column:
+        """Whether a checked row breaks the rule."""
+
     @abstractmethod
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        """Those of the checked ``rows`` that break the rule. The integer ``row_key`` tells rows from copies."""
+    def in_words(self) -> str:
+        """The rule as a sentence for contributors."""
+
+    def _marked(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return lookup(rows, keys.withColumn(f"_{self.name}", F.lit(True)), keys.columns)
+
+    def _is_marked(self) -> Column:
+        return F.col(quoted(f"_{self.name}")).isNotNull()
 
 
 @dataclass(frozen=True)
@@ -42,8 +57,11 @@ class Required(Rule):
     def applies(self) -> Column:
         return F.lit(True)
 
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        return rows.where(~_all_present(self.columns))
+    def broken(self) -> Column:
+        return ~_all_present(self.columns)
+
+    def in_words(self) -> str:
+        return f"{', '.join(self.columns)} must be filled in."
 
 
 @dataclass(frozen=True)
@@ -52,8 +70,11 @@ class InRange(Rule):
 
     upper: float
 
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        return rows.where(~_all(in_range(F.col(name), self.upper) for name in self.columns))
+    def broken(self) -> Column:
+        return ~_all(in_range(F.col(name), self.upper) for name in self.columns)
+
+    def in_words(self) -> str:
+        return f"{', '.join(self.columns)} must be above 0 and at most {self.upper}."
 
 
 @dataclass(frozen=True)
@@ -62,18 +83,26 @@ class OneOf(Rule):
 
     allowed: tuple
 
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        return rows.where(~_all(F.col(name).isin(*self.allowed) for name in self.columns))
+    def broken(self) -> Column:
+        return ~_all(F.col(name).isin(*self.allowed) for name in self.columns)
+
+    def in_words(self) -> str:
+        return f"{', '.join(self.columns)} must be exactly {' or '.join(map(str, self.allowed))}."
 
 
 @dataclass(frozen=True)
 class Unique(Rule):
-    """No two rows of a study share the values. Every row involved fails."""
+    """No two rows of a study share the values. Every row involved fails; the row key tells rows from copies."""
+
+    def prepared(self, rows: DataFrame, gated: DataFrame, tables: Tables, row_key: str) -> DataFrame:
+        keys = gated.groupBy("study_seq", *self.columns).agg((F.min(row_key) < F.max(row_key)).alias("shared"))
+        return self._marked(rows, keys.where("shared").drop("shared"))
 
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        keys = ["study_seq", *self.columns]
-        shared = rows.groupBy(*keys).agg((F.min(row_key) < F.max(row_key)).alias("shared")).where("shared")
-        return keep_matching(rows, shared, keys)
+    def broken(self) -> Column:
+        return self._is_marked()
+
+    def in_words(self) -> str:
+        return f"No two rows may have the same {', '.join(self.columns)}."
 
 
 @dataclass(frozen=True)
@@ -82,9 +111,14 @@ class ListedIn(Rule):
 
     parent: str
 
-    def failures(self, rows: DataFrame, tables: Tables, row_key: str) -> DataFrame:
-        keys = ["study_seq", *self.columns]
-        return drop_matching(rows, tables[self.parent].select(*keys).distinct(), keys)
+    def prepared(self, rows: DataFrame, gated: DataFrame, tables: Tables, row_key: str) -> DataFrame:
+        return self._marked(rows, tables[self.parent].select("study_seq", *self.columns).distinct())
+
+    def broken(self) -> Column:
+        return ~self._is_marked()
+
+    def in_words(self) -> str:
+        return f"{', '.join(self.columns)} must be listed in {self.parent}."
 
 
 # What a study's gas measurements must meet before the study is shared.
@@ -104,21 +138,29 @@ STANDARD_RULES = (
 )
 
 
-def failing_rows(tables: Tables, rules: Sequence[Rule], studies: DataFrame, row_key: str = "row_id") -> DataFrame:
-    """One row for each row of the given studies and rule that it breaks, with the ``entered`` values as JSON."""
+def failing_rows(
+    tables: Tables, rules: Sequence[Rule], studies: DataFrame, row_key: str = "row_id", shown: Sequence[str] = ()
+) -> DataFrame:
+    """One row for each row of the given studies and rule that it breaks, with the ``entered`` values as JSON.
+
+    Each table is gated first, and one pass over it evaluates all its rules. The columns ``shown`` come along.
+    """
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Every quality rule needs a name of its own.")
-    failures = union_parts(
-        rule.failures(tables[rule.table].where(rule.applies()), tables, row_key).select(
-            "study_seq",
-            F.lit(rule.name).alias("rule_name"),
-            F.lit(rule.table).alias("table_name"),
-            row_key,
-            F.to_json(F.struct(*rule.columns), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("entered"),
+
+    def failures(table: str) -> DataFrame:
+        own_rules = [rule for rule in rules if rule.table == table]
+        rows = gated = keep_matching(tables[table], studies, ["study_seq"])
+        for rule in own_rules:
+            rows = rule.prepared(rows, gated, tables, row_key)
+        findings = rows.where(reduce(operator.or_, map(_fails, own_rules))).withColumn(
+            "_finding", F.explode(F.array(*(F.when(_fails(rule), _finding(rule)) for rule in own_rules)))
+        )
+        return findings.where(F.isnotnull("_finding")).select(
+            "study_seq", "_finding.rule_name", F.lit(table).alias("table_name"), row_key, "_finding.entered", *shown
         )
-        for rule in rules
-    )
-    return keep_matching(failures, studies, ["study_seq"]).distinct()
+
+    return union_parts(map(failures, dict.fromkeys(rule.table for rule in rules))).distinct()
 
 
 def quality_report(
@@ -140,6 +182,15 @@ def quality_report(
     return lines.join(checked, keys, "left").join(failed, keys, "left").fillna(0)
 
 
+def _fails(rule: Rule) -> Column:
+    return rule.applies() & rule.broken()
+
+
+def _finding(rule: Rule) -> Column:
+    entered = F.to_json(F.struct(*rule.columns), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    return F.struct(F.lit(rule.name).alias("rule_name"), entered.alias("entered"))
+
+
 def _all(conditions) -> Column:
     return reduce(operator.and_, conditions)
 

@@ -9,6 +9,7 @@ from herdpool.operators import checklist, measurements, revisions
 from herdpool.operators.revisions import WEIGHING_KEY
 from herdpool.operators.sheets import align_rows, latest_revision, typed_rows
 from herdpool.operators.skew import latest
+from herdpool.session import run_concurrently
 from herdpool.storage.scratch import materialize
 from herdpool.storage.versions import new_version, publish_tables, read_published, write_table, write_tables
 from herdpool.template import REVISION_TEMPLATE
@@ -19,12 +20,22 @@ _WEIGHT_SHEET = "BodyWeight"
 def gate_pool(
     pool: Mapping[str, DataFrame], studies: DataFrame, checklists: DataFrame, output: str
 ) -> dict[str, DataFrame]:
-    """Publish each table split in two: ``admitted/<table>`` for passing studies, ``held/<table>`` for others."""
+    """Publish each table in two partitions, ``admission=admitted`` for passing studies and ``admission=held``.
+
+    Returns them, as read back, under ``admitted/<table>`` and ``held/<table>``.
+    """
     passing = materialize(checklist.passing_studies(studies, checklists).select("study_seq"))
-    tables = {}
-    for name, rows in pool.items():
-        tables[f"admitted/{name}"], tables[f"held/{name}"] = checklist.admit_gated_rows(rows, passing)
-    return publish_tables(tables, output)
+    with new_version(studies.sparkSession, output) as version:
+
+        def write(name: str) -> DataFrame:
+            return write_table(checklist.with_admission(pool[name], passing), f"{version}/{name}", ["admission"])
+
+        written = run_concurrently(studies.sparkSession, write, pool)
+    return {
+        f"{side}/{name}": rows.where(F.col("admission") == side).drop("admission")
+        for name, rows in zip(pool, written)
+        for side in (checklist.ADMITTED, checklist.HELD)
+    }
 
 
 def deduplicate_gas(gas: DataFrame, output: str) -> dict[str, DataFrame]:

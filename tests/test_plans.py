@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from herdpool.operators import quality
+from herdpool.operators.checklist import with_admission
 from herdpool.queries import all_queries
 from herdpool.session import settings
+from herdpool.sources.tables import read_pool, read_tables
 from tests.support import physical_plan
 
 
@@ -42,3 +45,19 @@ def test_nothing_is_gathered_in_one_partition_or_broadcast_unchecked(spark, plan
 
 def test_the_breed_vocabulary_is_small_enough_to_be_broadcast(plan_of):
     assert "SortMergeJoin" not in plan_of("resolve_breeds")
+
+
+def test_admission_reads_a_table_once(spark, data_dir):
+    gas, studies = read_tables(spark, data_dir, "gas_measurements", "studies")
+    assert physical_plan(with_admission(gas, studies)).count("gas_measurements.parquet") == 1
+
+
+def test_all_quality_rules_share_a_scan_behind_the_gate(spark, data_dir):
+    def scans_of_gas(rules) -> list[str]:
+        """For each scan, the join that its rows reach first."""
+        failures = quality.failing_rows(read_pool(spark, data_dir), rules, *read_tables(spark, data_dir, "studies"))
+        above_scans = physical_plan(failures).split("gas_measurements.parquet")[:-1]
+        return [re.findall("LeftSemi|LeftOuter|Aggregate", above)[-1] for above in above_scans]
+
+    assert scans_of_gas(quality.RELEASE_RULES) == ["LeftSemi"]
+    assert scans_of_gas(quality.STANDARD_RULES) == ["LeftSemi"] * 2
