@@ -24,6 +24,11 @@ def folded(text: Column | str) -> Column:
     return F.lower(trimmed(text))
 
 
+def percent_decoded(address: Column) -> Column:
+    """An address without its percent-encoding. Unlike in a query string, a plus sign stands for itself."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def header_name(text: Column | str) -> Column:
     """The name that a header cell gives its column: ``Weight (kg)`` becomes ``weightkg``."""
     return F.regexp_replace(F.lower(text), _NOT_IN_NAMES, "")

@@ -1,26 +1,28 @@
 """A share behind a service that speaks the open Delta Sharing protocol.
 
-Listings and manifests are small and are requested directly. The data files that a manifest names are fetched by
-Spark tasks into the shared scratch folder and scanned there, so a long job does not outlive their signed addresses.
+Listings are requested directly, and manifests are streamed to the shared scratch folder for tasks to parse. Tasks
+also fetch the data files into that folder, where they are scanned, so a long job does not outlive their signed
+addresses.
 """
 
 import json
 import shutil
-import uuid
 from collections.abc import Callable, Iterator
 from functools import partial
+from hashlib import sha256
 from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from herdpool.sources.shares import Share, ShareError, TableName, read_manifest, tables_on_page
+from herdpool.sources.shares import Manifest, Share, ShareError, TableName, read_manifest, tables_on_page
 from herdpool.storage import files
-from herdpool.storage.scratch import scratch_folder
+from herdpool.storage.scratch import scratch_folder, shared_folder
 
 _CAPABILITIES = "delta-sharing-capabilities"
 _TIMEOUT_SECONDS = 120
+_BLOCK_BYTES = 2**22
 
 
 class RemoteShare(Share):
@@ -48,13 +50,29 @@ class RemoteShare(Share):
         ]
 
     def scan_table(self, table: TableName) -> DataFrame:
+        if manifest := self._manifest(table):
+            return manifest.scan(self.spark, self._download(manifest.urls))
+        if any("." in part for part in table):
+            raise ShareError(f"The connector's dotted address cannot name {tuple(table)}.")
+        connector = self.spark.read.format("deltaSharing").option("responseFormat", "delta")
+        return connector.load(f"{self._credential_file}#{'.'.join(table)}")
+
+    def snapshot(self, table: TableName) -> str | None:
+        """Files keep their ids, while their signed addresses change with every request."""
+        manifest = self._manifest(table)
+        if not manifest or manifest.files["id"].null_count:
+            return None
+        return sha256(repr((manifest.schema, sorted(manifest.files["id"].to_pylist()))).encode()).hexdigest()
+
+    def _manifest(self, table: TableName) -> Manifest | None:
+        """The table's manifest, or None if the service answers in Delta format."""
         route = ("shares", table.share, "schemas", table.schema, "tables", table.name, "query")
         with self._request(route, body=b"{}") as response:
             if "responseformat=delta" in response.headers.get(_CAPABILITIES, "").lower():
-                connector = self.spark.read.format("deltaSharing").option("responseFormat", "delta")
-                return connector.load(f"{self._credential_file}#{'.'.join(table)}")
-            manifest = read_manifest(self.spark, table, response.read().decode())
-        return manifest.scan(self.spark, self._download(manifest.urls))
+                return None
+            with files.TemporaryFolder(self.spark, shared_folder(self.spark)) as folder:
+                files.create_file(self.spark, f"{folder}/manifest", iter(lambda: response.read(_BLOCK_BYTES), b""))
+                return read_manifest(self.spark, table, f"{folder}/manifest")
 
     def _pages(self, *route: str) -> Iterator[dict]:
         token, seen = None, set()
@@ -97,9 +115,7 @@ def _fetch_batches(batches: Iterator[pa.RecordBatch], folder: str, opener: Calla
     system.create_dir(path)
     for batch in batches:
         for file in batch.to_pylist():
-            draft = f"{path}/.draft-{uuid.uuid4().hex}"
             with opener(Request(file["url"]), timeout=_TIMEOUT_SECONDS) as response:
-                with system.open_output_stream(draft) as copy:
-                    shutil.copyfileobj(response, copy, 2**22)
-            system.move(draft, f"{path}/{file['name']}")
+                with files.whole_file(system, f"{path}/{file['name']}") as copy:
+                    shutil.copyfileobj(response, copy, _BLOCK_BYTES)
         yield batch

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from herdpool.sources.parquet import read_united
 from herdpool.storage.files import literal_path
 from herdpool.template import CHECKLIST_COLUMNS
 
@@ -85,8 +86,8 @@ def read_pool(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with whatever columns its files have."""
-    return spark.read.parquet(literal_path(table_path(data_dir, name)))
+    """Read a table with whatever columns any of its files has."""
+    return read_united(spark, [table_path(data_dir, name)])
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:

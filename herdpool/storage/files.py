@@ -2,10 +2,14 @@
 
 import re
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from typing import BinaryIO
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -41,6 +45,12 @@ def list_folders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in _entries(spark, folder) if entry.isDirectory())
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at or below the path is added, removed or rewritten."""
+    listing = spark.read.format("binaryFile").load(literal_path(path), recursiveFileLookup=True)
+    return str(listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, without its byte order mark."""
     system, location = _locate(spark, path)
@@ -56,15 +66,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_file(spark, path, text.encode())
 
 
-def create_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file that appears whole or not at all. An existing file is an error."""
+def create_file(spark: SparkSession, path: str, content: bytes | Iterable[bytes]) -> None:
+    """Create a file, from bytes or blocks of them, that appears whole or not at all. An existing one is an error."""
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(content)
+        for block in [content] if isinstance(content, bytes) else content:
+            stream.write(block)
     finally:
         stream.close()
     if not system.rename(draft, location):
@@ -105,3 +116,12 @@ def task_filesystem(folder: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, _, rest = folder.partition(":")
     scheme = "s3" if scheme == "s3a" else scheme
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
+
+@contextmanager
+def whole_file(system: arrow_fs.FileSystem, path: str) -> Iterator[BinaryIO]:
+    """Write a file of a :func:`task_filesystem`. Readers see its former content, if any, until all is written."""
+    draft = f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    with system.open_output_stream(draft, buffer_size=2**20) as stream:
+        yield stream
+    system.move(draft, path)
