@@ -3,17 +3,20 @@
 import argparse
 import inspect
 from collections.abc import Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from herdpool.plans.export import FORMATS, export_share, exported_files
+from herdpool.plans.pooling import pool_workbooks
 from herdpool.queries import all_queries
 from herdpool.session import build_session
+from herdpool.sinks.site import INDEX_PAGE
 from herdpool.sources.remote import RemoteShare
 from herdpool.sources.shares import ShareError, open_share
-from herdpool.storage.versions import current_path, publish_tables
+from herdpool.sources.tables import read_table
+from herdpool.storage.versions import current_path, publish_tables, superseded_versions
 from herdpool.streaming import devices, feeding, gate, mirrors
 from herdpool.streaming.runtime import AVAILABLE_NOW, await_all, read_arrivals
 
@@ -52,6 +55,8 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = {name: value for name in _QUERY_OPTIONS if (value := getattr(arguments, name)) is not None}
     if unknown := options.keys() - accepted.keys():
         raise SystemExit(f"{arguments.query} takes no {', '.join(sorted(unknown))}.")
+    if "as_of" in accepted:
+        options.setdefault("as_of", datetime.now(UTC).date())
     if "output" in accepted:
         options["output"] = arguments.output
     result = query(spark, arguments.data_dir, **options)
@@ -61,12 +66,21 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(truncate=40)
 
 
+def _pool(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    studies, runs = read_table(spark, arguments.data_dir, "studies"), (arguments.gate_run_id, arguments.ingest_run_id)
+    decisions = pool_workbooks(spark, arguments.folder, studies, *runs, arguments.output)["workbooks"]
+    print(f"The pooled tables are in {current_path(spark, arguments.output)}")
+    decisions.groupBy("outcome").count().orderBy("outcome").show()
+
+
 def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     share = (RemoteShare if arguments.remote else open_share)(spark, arguments.share)
     options = {"run_id": arguments.run_id, "max_rows": arguments.max_rows}
     exports = export_share(share, arguments.folder, arguments.formats, **options)
+    print(f"Start at {arguments.folder}/{INDEX_PAGE}")
     for export in exports:
-        print(f"{export.stem}: {export.path}")
+        for path in superseded_versions(spark, f"{arguments.folder}/{export.stem}"):
+            print(f"Superseded, and safe to expire: {path}")
     if exports:
         by_table = exported_files(spark, exports).groupBy("stem", "file_format")
         sizes = by_table.agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
@@ -93,6 +107,14 @@ def _parser() -> argparse.ArgumentParser:
         run.add_argument(f"--{name.replace('_', '-')}", type=read)
     run.set_defaults(command=_run)
 
+    pool = commands.add_parser("pool", help="pool all sheets of the finished workbooks in a folder")
+    pool.add_argument("folder")
+    pool.add_argument("data_dir", help="a data folder with the roster, studies")
+    pool.add_argument("output")
+    pool.add_argument("--gate-run-id", required=True)
+    pool.add_argument("--ingest-run-id", required=True)
+    pool.set_defaults(command=_pool)
+
     export = commands.add_parser("export", help="export every table of a share, or refresh the export")
     export.add_argument("share", help="the folder of a share, or with --remote a credential file")
     export.add_argument("folder")

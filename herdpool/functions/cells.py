@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from herdpool.functions.text import trimmed
+from herdpool.functions.times import MICROS_PER_DAY, clock_from_micros, clock_to_micros
 from herdpool.template import Kind
 
 # How an XLSX file stores a cell.
@@ -28,6 +29,10 @@ _TEXT_FORMATS = {
     Kind.ID: (r"\A[0-9]{1,18}\z", "bigint"),
     Kind.DATE: (r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z", "date"),
     Kind.NUMBER: (r"\A-?[0-9]+(\.[0-9]+)?\z", "double"),
+    Kind.INTEGER: (r"\A-?[0-9]+\z", "bigint"),
+    Kind.COUNT: (r"\A-?[0-9]+\z", "int"),
+    Kind.BOOLEAN: (r"\A(?i:true|false)\z", "boolean"),
+    Kind.CLOCK_TIME: (r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z", "timestamp_ntz"),
 }
 
 
@@ -35,6 +40,8 @@ def text_value(kind: Kind, text: Column) -> Column:
     """The value of a cell that was entered as text."""
     if kind == Kind.TEXT:
         return trimmed(text)
+    if kind == Kind.UTC_TIME:
+        return _as_utc(text_value(Kind.CLOCK_TIME, text))
     pattern, data_type = _TEXT_FORMATS[kind]
     bare = F.trim(text)
     return F.when(bare.rlike(pattern), bare.try_cast(data_type))
@@ -61,6 +68,20 @@ def _numeric_value(kind: Kind, text: Column, date1904: Column) -> Column:
     if kind == Kind.ID:
         exact = text.try_cast("decimal(38,18)")
         return F.coalesce(text_value(kind, text), F.when((exact >= 0) & (exact % 1 == 0), exact.try_cast("bigint")))
+    if kind in (Kind.INTEGER, Kind.COUNT):
+        exact = text.try_cast("decimal(38,18)")
+        return F.when(exact % 1 == 0, exact.try_cast(_TEXT_FORMATS[kind][1]))
+    if kind == Kind.BOOLEAN:
+        return F.when(text.isin("0", "1"), text == "1")
+    if kind in (Kind.UTC_TIME, Kind.CLOCK_TIME):
+        serial = text.try_cast("double")
+        midnight = F.unix_date(serial_date(serial, date1904)).cast("bigint") * MICROS_PER_DAY
+        micros = midnight + F.rint(serial % 1 * MICROS_PER_DAY).try_cast("bigint")
+        return F.timestamp_micros(micros) if kind == Kind.UTC_TIME else clock_from_micros(micros)
     if kind == Kind.DATE:
         return serial_date(text.try_cast("double"), date1904)
     return text.try_cast("double") if kind == Kind.NUMBER else trimmed(text)
+
+
+def _as_utc(clock: Column) -> Column:
+    return F.timestamp_micros(clock_to_micros(clock))

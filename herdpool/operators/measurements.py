@@ -77,6 +77,11 @@ def milk_days(production: DataFrame) -> DataFrame:
     return _last_entry_of_day(production, "Milk", "milk_kg", "fat_pct", "protein_pct", "lactose_pct")
 
 
+def intake_days(intake: DataFrame) -> DataFrame:
+    """The last plausible ``dmi_kg`` entered as a whole day's for each animal and ``record_date``."""
+    return _last_entry_of_day(intake, "IntakePerDay", "dmi_kg")
+
+
 def methane_and_intake(gas: DataFrame, intake: DataFrame, keys: tuple[str, ...] = ANIMAL) -> DataFrame:
     """``n_readings``, ``ch4_mean`` and ``dmi_mean`` over all dates, for each animal (or study) with both."""
     methane = readings(gas).groupBy(*keys).agg(F.count("*").alias("n_readings"), F.avg("ch4").alias("ch4_mean"))
@@ -116,7 +121,7 @@ def deduplicate_measurements(gas: DataFrame) -> tuple[DataFrame, DataFrame]:
     return once.unionByName(merged), gas.where(~keyed)
 
 
-def _last_entry_of_day(production: DataFrame, sheet: str, measure: str, *others: str) -> DataFrame:
+def _last_entry_of_day(records: DataFrame, sheet: str, measure: str, *others: str) -> DataFrame:
     keyed = F.col("animal_id").isNotNull() & F.col("record_date").isNotNull()
-    usable = production.where((F.col("sheet") == sheet) & keyed & plausible(measure))
+    usable = records.where((F.col("sheet") == sheet) & keyed & plausible(measure))
     return latest(usable, [*ANIMAL, "record_date"], "row_id", [measure, *others])

@@ -1,7 +1,6 @@
 """Handing out blank workbooks, one for each study on the roster."""
 
 import io
-import uuid
 from collections.abc import Iterator
 from functools import partial
 
@@ -17,19 +16,17 @@ from herdpool.sources.tables import spread_scan
 from herdpool.sources.xlsx import count_sheets
 from herdpool.storage import files
 from herdpool.storage.versions import publish_tables
-from herdpool.template import CHECKLIST_SHEET, DATA_SHEETS, REVISION_TEMPLATE, WORKBOOK_TEMPLATE
+from herdpool.template import CHECKLIST_SHEET, DATA_SHEETS, FULL_TEMPLATE
 
 _MAX_NAME_BYTES = 255
 
 
 def blank_workbook() -> bytes:
-    """A workbook with an empty checklist and the data sheets, headed where the template has columns."""
+    """A workbook with an empty checklist and every data sheet under its header."""
     checklist = [text_row([None, *DATA_SHEETS]), text_row(["Status"]), text_row(["Notes"])]
-    sheets = {CHECKLIST_SHEET: checklist, **dict.fromkeys(DATA_SHEETS, [])}
-    for sheet, columns in (WORKBOOK_TEMPLATE | REVISION_TEMPLATE).items():
-        sheets[sheet] = [text_row([column.header for column in columns])]
+    headed = {sheet: [text_row([column.header for column in columns])] for sheet, columns in FULL_TEMPLATE.items()}
     content = io.BytesIO()
-    write_workbook(content, sheets)
+    write_workbook(content, {CHECKLIST_SHEET: checklist, **headed})
     return content.getvalue()
 
 
@@ -37,16 +34,18 @@ def issue_workbooks(studies: DataFrame, output: str) -> DataFrame:
     """Write a blank workbook for each study into ``<output>/workbooks`` and publish who is to get it.
 
     A workbook that exists may hold a contributor's work and is left alone, so the job can be rerun as the roster
-    grows. A study whose roster entry gives no usable file name is not ``issued``. The result is published as
-    ``recipients`` in ``<output>/log``.
+    grows. A study whose roster entry gives no file name is not ``issued``. A name that no file system could store
+    fails the job before anything is written. The result is published as ``recipients`` in ``<output>/log``.
     """
     name = workbook_name(F.col("study_seq"), F.col("lab"), F.col("study_no"))
-    storable = (F.octet_length(name) <= _MAX_NAME_BYTES) & ~name.contains("\0")
-    planned = studies.select(
-        "study_seq",
-        F.when(storable, name).alias("file_name"),
-        F.when(storable, folded("data_manager")).alias("share_with"),
-    )
+    unstorable = (F.octet_length(name) > _MAX_NAME_BYTES) | name.contains("\0")
+    n_faulty, first = studies.where(unstorable).agg(F.count("*"), F.min("study_seq")).first()
+    if n_faulty:
+        raise ValueError(
+            f"The workbook name of study {first} ({n_faulty} in all) has over {_MAX_NAME_BYTES} bytes or a NUL."
+        )
+    share_with = F.when(name.isNotNull(), folded("data_manager"))
+    planned = studies.select("study_seq", name.alias("file_name"), share_with.alias("share_with"))
     folder = files.qualified(studies.sparkSession, f"{output}/workbooks")
     written = spread_scan(planned).mapInArrow(
         partial(_write_missing, folder=folder, content=blank_workbook()),
@@ -64,10 +63,8 @@ def _write_missing(batches: Iterator[pa.RecordBatch], folder: str, content: byte
     def issue(name: str) -> int | None:
         target = f"{path}/{name}"
         if system.get_file_info(target).type == FileType.NotFound:
-            draft = f"{path}/.draft-{uuid.uuid4().hex}"
-            with system.open_output_stream(draft) as stream:
+            with files.whole_file(system, target) as stream:
                 stream.write(content)
-            system.move(draft, target)
         with system.open_input_stream(target) as stream:
             return count_sheets(stream.read())
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.operators import quality
-from herdpool.operators.checklist import held_studies, passing_studies
+from herdpool.operators.checklist import ADMITTED, held_studies, passing_studies
 from herdpool.operators.columns import union_parts
 from herdpool.operators.skew import keep_matching
 from herdpool.plans.export import Export, export_share
-from herdpool.plans.ingest import ADMITTED, ingest_workbooks
+from herdpool.plans.ingest import ingest_workbooks
 from herdpool.plans.quality import run_quality_control
 from herdpool.sinks.shares import publish_share
 from herdpool.sources.shares import Share

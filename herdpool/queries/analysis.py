@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdpool.models import intake, time_of_day
-from herdpool.operators import emissions, production, treatments, trimming
+from herdpool.models import efficiency, intake, time_of_day
+from herdpool.operators import emissions, nutrients, production, treatments, trimming
 from herdpool.plans import analysis
 from herdpool.sources.breeds import parse_breed_lines
 from herdpool.sources.tables import read_pool, read_table, read_tables
@@ -106,6 +106,16 @@ def digestibility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return production.digestibility_summary(read_table(spark, data_dir, "sheet_rows"))
 
 
+def nutrient_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how much of each nutrient every animal ate each day."""
+    return nutrients.nutrient_intake(*read_tables(spark, data_dir, _INTAKE, "animals", "trial_periods", "diet_entries"))
+
+
+def feed_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much more or less each animal eats than its size, growth, milk and study explain."""
+    return efficiency.residual_feed_intake(*read_tables(spark, data_dir, _INTAKE, _PRODUCTION))
+
+
 def time_adjusted_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each animal's methane free of the bias from the hours at which it visited the feeder."""
     return time_of_day.time_adjusted_emissions(read_table(spark, data_dir, _GAS))

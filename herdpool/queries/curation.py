@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from herdpool.operators import audits, identity, ingredients, profiles, vocabulary
 from herdpool.operators.checklist import passing_studies
 from herdpool.operators.measurements import MEASUREMENT_KEY, distinct_rows
-from herdpool.plans import analysis, curation, quality
+from herdpool.plans import analysis, curation, quality, reports
 from herdpool.sources.breeds import parse_breed_lines
 from herdpool.sources.tables import POOLED_TABLES, read_as_stored, read_pool, read_table, read_tables
 from herdpool.storage.scratch import result_folder
@@ -17,6 +17,14 @@ def quality_report(spark: SparkSession, data_dir: str, output: str | None = None
     return quality.run_quality_control(read_pool(spark, data_dir), passing, result_folder(spark, output))["report"]
 
 
+def contributor_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each finished study a quality report as a workbook, and read the entries to revise back from them."""
+    passing = passing_studies(*read_tables(spark, data_dir, "studies", "checklists"))
+    folder = result_folder(spark, output)
+    reports.write_contributor_reports(read_pool(spark, data_dir), passing, folder)
+    return reports.read_contributor_reports(spark, folder)
+
+
 def revision_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the pooled body weights, merge the contributors' revisions into them, and show what changed."""
     folder = result_folder(spark, output)

@@ -1,6 +1,6 @@
 """Queries that publish and export the pool, and that follow what recipients downloaded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +10,9 @@ from herdpool.plans import downloads, export, release
 from herdpool.session import run_concurrently
 from herdpool.sinks.shares import publish_share
 from herdpool.sources.exports import html_rows
-from herdpool.sources.shares import TableName, UnknownTableError
+from herdpool.sources.shares import TableName
 from herdpool.sources.tables import POOLED_TABLES, read_as_stored, read_pool, read_table, read_tables, table_path
-from herdpool.storage.scratch import materialize, result_folder, scratch_folder
-
-DESIGN_TABLES = ("trial_periods", "animals", "diet_entries")
-
-# The three ways to ask for a table: without a stem, with a listed one, and with one that differs in case.
-ACCESS_CHECKS = {"first": None, "named": "pool__main__diet_entries", "unknown": "POOL__main__animals"}
+from herdpool.storage.scratch import materialize, result_folder
 
 
 def verified_release(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,34 +39,6 @@ def share_export(
     return export.audit_exports(spark, export.export_share(share, f"{folder}/export"))
 
 
-def share_table_pick(
-    spark: SparkSession,
-    data_dir: str,
-    tables: Sequence[str] = DESIGN_TABLES,
-    requests: Mapping[str, str | None] = ACCESS_CHECKS,
-) -> DataFrame:
-    """Share tables where they lie, ask for some by stem as a recipient would, and report what each request gets."""
-    share = publish_share(spark, {name: table_path(data_dir, name) for name in tables}, scratch_folder(spark, "share"))
-
-    def answer(request_name: str) -> DataFrame:
-        try:
-            stem, table = share.select_table(requests[request_name])
-        except UnknownTableError as error:
-            reply = spark.range(1, numPartitions=1).select(F.lit(", ".join(error.available)).alias("available"))
-        else:
-            reply = table.select(
-                F.lit(stem).alias("stem"),
-                F.count("*").alias("n_rows"),
-                F.count_distinct("study_seq").alias("n_studies"),
-                F.lit(",".join(table.columns)).alias("column_names"),
-            )
-        return reply.withColumn("request_name", F.lit(request_name))
-
-    layout = "request_name string, stem string, n_rows bigint, n_studies bigint, column_names string, available string"
-    replies = run_concurrently(spark, answer, requests)
-    return columns.union_parts([spark.createDataFrame([], layout).limit(0), *replies], allow_missing=True)
-
-
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the rows and columns that each pooled table would have for a recipient."""
     return columns.table_shapes({name: timestamps_to_utc(spark, data_dir, name) for name in POOLED_TABLES})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdpool.operators import checklist, revisions, sheets, submissions
 from herdpool.operators.columns import union_parts
-from herdpool.plans import curation, ingest, issue, quality, release
+from herdpool.plans import copies, curation, ingest, issue, quality, release
 from herdpool.sources import workbooks
 from herdpool.sources.tables import POOLED_TABLES, read_pool, read_table, read_tables, spread_scan
 from herdpool.storage.scratch import result_folder
@@ -37,6 +37,11 @@ def official_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.official_submissions(*read_tables(spark, data_dir, "workbooks", "studies"))
 
 
+def offline_copy_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find the rows of downloaded or emailed copies that were never pasted into the online workbook."""
+    return copies.audit_offline_copies(read_table(spark, data_dir, "workbooks"), result_folder(spark, output))["audit"]
+
+
 def submission_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each lab has come, from agreed studies to submitted revisions."""
     tables = read_tables(spark, data_dir, "studies", "workbooks", "checklists", "sheet_rows")

@@ -56,12 +56,17 @@ UPPER_LIMITS = {
 
 
 class Kind(StrEnum):
-    """What the cells of a template column must hold."""
+    """What the cells of a template column must hold. An integer has 64 bits and a count 32."""
 
     TEXT = "text"
     ID = "id"
     DATE = "date"
     NUMBER = "number"
+    INTEGER = "integer"
+    COUNT = "count"
+    BOOLEAN = "boolean"
+    UTC_TIME = "utc_time"
+    CLOCK_TIME = "clock_time"
 
 
 class TemplateColumn(NamedTuple):
@@ -117,4 +122,74 @@ REVISION_TEMPLATE = {
     "RespirationChamberSettings": SETTINGS_COLUMNS,
 }
 
+CHECKLIST_TEMPLATE = {CHECKLIST_SHEET: tuple(TemplateColumn(name, name) for name in CHECKLIST_COLUMNS)}
+
 Template = dict[str, tuple[TemplateColumn, ...]]
+
+
+def _columns(**kinds: Kind) -> tuple[TemplateColumn, ...]:
+    headers = {name: _DATE.header if name == _DATE.name else name.replace("_", "") for name in kinds}
+    return tuple(TemplateColumn(headers[name], name, kind) for name, kind in kinds.items())
+
+
+# The sheets that each pooled table is made of.
+POOLED_SHEETS = {
+    "animals": ("AnimalCharacteristics",),
+    "trial_periods": ("ExperimentalDesign",),
+    "diet_entries": (*RECIPE_SHEETS, NUTRIENT_SHEET),
+    "intake_records": ("IntakePerDay", "IntakeIntraday"),
+    "production_records": ("Milk", "BodyWeight"),
+    "gas_measurements": (FEEDER_SHEET, CHAMBER_SHEET),
+}
+
+# What contributors enter in the sheets of each pooled table.
+POOLED_COLUMNS = {
+    "animals": _columns(
+        animal_id=Kind.INTEGER,
+        ear_tag=Kind.TEXT,
+        rfid=Kind.TEXT,
+        sex=Kind.TEXT,
+        breed=Kind.TEXT,
+        birth_date=Kind.DATE,
+        treatment_group=Kind.TEXT,
+        remarks=Kind.TEXT,
+    ),
+    "trial_periods": _columns(
+        treatment_group=Kind.TEXT,
+        period_start=Kind.DATE,
+        period_end=Kind.DATE,
+        treatment=Kind.TEXT,
+        diet_code=Kind.TEXT,
+        housing=Kind.TEXT,
+        intake_method=Kind.TEXT,
+    ),
+    "diet_entries": _columns(diet_code=Kind.TEXT, component=Kind.TEXT, amount=Kind.NUMBER),
+    "intake_records": _columns(animal_id=Kind.INTEGER, record_date=Kind.DATE, fed_at=Kind.UTC_TIME, dmi_kg=Kind.NUMBER),
+    "production_records": _columns(
+        animal_id=Kind.INTEGER,
+        record_date=Kind.DATE,
+        milk_kg=Kind.NUMBER,
+        fat_pct=Kind.NUMBER,
+        protein_pct=Kind.NUMBER,
+        lactose_pct=Kind.NUMBER,
+        weight_kg=Kind.NUMBER,
+    ),
+    "gas_measurements": _columns(
+        animal_id=Kind.INTEGER,
+        device_id=Kind.TEXT,
+        measured_at=Kind.UTC_TIME,
+        duration_s=Kind.COUNT,
+        ch4=Kind.NUMBER,
+        co2=Kind.NUMBER,
+        airflow=Kind.NUMBER,
+        reviewer_ok=Kind.BOOLEAN,
+        source_file=Kind.TEXT,
+        file_time=Kind.CLOCK_TIME,
+        uploaded_at=Kind.UTC_TIME,
+    ),
+}
+
+# All data sheets as they are issued. Their headers include those of the two narrower templates above.
+_OF_POOLED_SHEETS = {sheet: POOLED_COLUMNS[table] for table, sheets in POOLED_SHEETS.items() for sheet in sheets}
+FULL_TEMPLATE = {sheet: (REVISION_TEMPLATE | _OF_POOLED_SHEETS)[sheet] for sheet in DATA_SHEETS}
+UNPOOLED_SHEETS = tuple(sheet for sheet in DATA_SHEETS if sheet not in _OF_POOLED_SHEETS)

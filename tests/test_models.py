@@ -6,14 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from herdpool.models import diet_types, intake, methane, mixed, visits
+from herdpool.models import diet_types, efficiency, intake, methane, mixed, visits
 from herdpool.models.store import load_model
 from herdpool.queries import analysis
 from herdpool.queries.definitions import with_views
 from herdpool.sources.tables import read_pool, read_table
 from herdpool.storage.versions import read_published
 from herdpool.template import FEEDER_SHEET, NUTRIENT_SHEET
-from tests.support import assert_same_table, frame, rows, run_sql, table
+from tests.support import assert_same_table, at, frame, rows, run_sql, table
 
 ANIMAL_MEANS = """-- uses: readings, intakes
 SELECT study_seq, animal_id, ((study_seq % 5 + 5) % 5)::INT AS fold, ch4_observed, dmi_mean
@@ -28,11 +28,34 @@ WHERE p.sheet = 'Milk' AND milk_kg > 0 AND milk_kg <= 100 AND animal_id IS NOT N
 GROUP BY ALL
 """
 
+GROWING_ANIMALS = """-- uses: weighings
+WITH eaten AS (
+  SELECT study_seq, animal_id, record_date, arg_max(dmi_kg, row_id) AS dmi_kg FROM intake_records
+  WHERE sheet = 'IntakePerDay' AND dmi_kg > 0 AND dmi_kg <= 50 AND record_date IS NOT NULL GROUP BY ALL
+), milked AS (
+  SELECT study_seq, animal_id, record_date, arg_max(milk_kg, row_id) AS milk_kg FROM production_records
+  WHERE sheet = 'Milk' AND milk_kg > 0 AND milk_kg <= 100 AND record_date IS NOT NULL GROUP BY ALL
+)
+SELECT study_seq, animal_id, dmi_mean, coalesce(milk_mean, 0) AS milk_mean, metabolic_weight, gain_kg_per_day
+FROM (
+  SELECT study_seq, animal_id, avg(weight_kg) ** 0.75 AS metabolic_weight,
+    regr_slope(weight_kg, record_date - DATE '2024-01-01') AS gain_kg_per_day
+  FROM weighings GROUP BY ALL HAVING count(*) > 1
+)
+JOIN (SELECT study_seq, animal_id, avg(dmi_kg) AS dmi_mean FROM eaten GROUP BY ALL) USING (study_seq, animal_id)
+LEFT JOIN (SELECT study_seq, animal_id, avg(milk_kg) AS milk_mean FROM milked GROUP BY ALL) USING (study_seq, animal_id)
+"""
+
 
 def rmse(errors) -> float:
     return float(np.sqrt(np.mean(np.square(errors))))
 
 
+def area_under_curve(labelled) -> float:
+    ok = labelled.reviewer_ok.astype(bool)
+    return (labelled.p_ok.rank()[ok].mean() - (ok.sum() + 1) / 2) / (~ok).sum()
+
+
 @pytest.mark.parametrize("source", ["data_dir", "messy_dir"])
 def test_time_adjustment_solves_the_penalised_least_squares_problem(spark, request, source):
     folder = request.getfixturevalue(source)
@@ -110,7 +133,8 @@ def test_methane_predictions_beat_a_line_on_intake(spark, data_dir, folder):
     assert rmse(data.ch4_predicted - data.ch4_observed) < 0.95 * rmse(line_errors)
 
     described = methane.describe_animals(read_pool(spark, data_dir))
-    applied = methane.apply_methane_model(described, load_model(spark, f"{folder}/model")).toPandas()
+    saved = load_model(spark, f"{folder}/model"), read_published(spark, f"{folder}/model", "treatment_effects")
+    applied = methane.apply_methane_model(described, *saved).toPandas()
     both = data.drop(columns="ch4_predicted").merge(applied, on=["study_seq", "animal_id"])
     assert rmse(both.ch4_predicted - both.ch4_observed) < rmse(data.ch4_predicted - data.ch4_observed)
 
@@ -156,9 +180,8 @@ def test_visit_scores_rank_well_and_are_calibrated(spark, data_dir, folder):
     data = scored.toPandas()
     labelled = data.dropna()
     ok = labelled.reviewer_ok.astype(bool)
-    area_under_curve = (labelled.p_ok.rank()[ok].mean() - (ok.sum() + 1) / 2) / (~ok).sum()
     assert data.p_ok.between(0, 1).all()
-    assert area_under_curve > 0.82 and abs(labelled.p_ok.mean() - ok.mean()) < 0.01
+    assert area_under_curve(labelled) > 0.82 and abs(labelled.p_ok.mean() - ok.mean()) < 0.01
 
     gas = read_table(spark, data_dir, "gas_measurements")
     both = data.merge(visits.apply_visit_model(gas, load_model(spark, f"{folder}/model")).toPandas(), on="row_id")
@@ -213,3 +236,70 @@ def test_every_different_diet_gets_a_cluster_while_there_are_enough(spark, prote
     clustered, _ = diet_types.cluster_diets(table(spark, "diet_entries", records, study_seq=1, sheet=NUTRIENT_SHEET))
     expected = [(number, protein) for number, protein in enumerate(sorted(set(proteins)), start=1)]
     assert rows(clustered.select("cluster_no", "cp").distinct()) == expected
+
+
+def test_diet_types_that_have_not_settled_are_never_returned(spark):
+    contents = np.random.default_rng(0).uniform(1, 15, (400, 3)).tolist()
+    records = [
+        {"diet_code": str(number), "component": component, "amount": amount}
+        for number, amounts in enumerate(contents)
+        for component, amount in zip(("CP", "EE", "starch"), amounts)
+    ]
+    with pytest.raises(RuntimeError, match="not settled"):
+        diet_types.cluster_diets(table(spark, "diet_entries", records, study_seq=1, sheet=NUTRIENT_SHEET), max_passes=1)
+
+
+def test_each_of_200_treatments_gets_its_own_effect(spark):
+    day, yields = date(2024, 1, 1), {str(number): 20.0 + (8 if number % 2 else -8) for number in range(200)}
+    animals = [
+        {"study_seq": study, "animal_id": number, "treatment_group": name, "treatment": name, "ch4": 20 * yields[name]}
+        for study in range(10)
+        for number, name in enumerate(yields)
+    ]
+    pool = {
+        "animals": table(spark, "animals", animals),
+        "trial_periods": table(spark, "trial_periods", animals, period_start=day),
+        "intake_records": table(spark, "intake_records", animals, sheet="IntakePerDay", record_date=day, dmi_kg=20.0),
+        "gas_measurements": table(spark, "gas_measurements", animals, measured_at=at("2024-01-01")),
+        **{name: table(spark, name, []) for name in ("diet_entries", "production_records")},
+    }
+    predictions, _, effects = methane.predict_methane(pool)
+    # Ten animals show each effect, or eight without a fold, against the five that shrink it.
+    assert dict(rows(effects)) == pytest.approx({name: (own - 20) * 10 / 15 for name, own in yields.items()})
+    data = predictions.toPandas()
+    assert list(data.ch4_predicted) == pytest.approx(list(400 + (data.ch4_observed - 400) * 8 / 13))
+
+
+def test_visit_scores_do_not_depend_on_units(spark, data_dir):
+    gas = read_table(spark, data_dir, "gas_measurements")
+    rescaled = gas.withColumns({"airflow": F.col("airflow") * 60, "duration_s": F.col("duration_s") + 180})
+    assert area_under_curve(visits.score_visits(rescaled)[0].toPandas().dropna()) > 0.82
+
+
+def test_studies_that_differ_far_more_than_their_animals_are_still_fitted(spark):
+    errors = [(1.0, 1e-3), (2.0, -2e-3), (3.0, 1e-3)]
+    values = [(study, x, 100.0 * study + 2 * x + error) for study in range(4) for x, error in errors]
+    model = mixed.fit_random_intercepts(frame(spark, "study_seq int, x double, y double", values), "x", "y")
+    assert [model[term] for term in mixed.TERMS] == pytest.approx([150, 2, 50_000 / 3, 24e-6 / 7], rel=1e-4)
+
+
+@pytest.mark.parametrize("source", ["data_dir", "messy_dir"])
+def test_residual_intake_is_that_of_a_dense_fit(spark, request, source):
+    folder = request.getfixturevalue(source)
+    found, expected = analysis.feed_efficiency(spark, folder), run_sql(folder, with_views(GROWING_ANIMALS))
+    assert_same_table(found.select(expected.column_names).toArrow(), expected)
+    data = found.toPandas()
+    levels = data.study_seq.to_numpy()[:, None] == data.study_seq.unique()
+    design = np.column_stack([levels, data[["milk_mean", "metabolic_weight", "gain_kg_per_day"]]])
+    fitted = design @ np.linalg.lstsq(design, data.dmi_mean)[0]
+    assert np.allclose(data.dmi_expected, fitted) and np.allclose(data.residual_intake, data.dmi_mean - fitted)
+
+
+def test_undetermined_slopes_still_give_an_expected_intake(spark):
+    weighed = [{"animal_id": animal, "record_date": date(2024, 1, day)} for animal in (1, 2) for day in (1, 8)]
+    production = table(spark, "production_records", weighed, study_seq=1, sheet="BodyWeight", weight_kg=600.1)
+    eaten = [{**row, "dmi_kg": 20.0 + 2 * row["animal_id"]} for row in weighed]
+    found = efficiency.residual_feed_intake(
+        table(spark, "intake_records", eaten, study_seq=1, sheet="IntakePerDay"), production
+    )
+    assert rows(found, "animal_id", "dmi_expected", "residual_intake") == [(1, 23.0, -1.0), (2, 23.0, 1.0)]
