@@ -1,5 +1,7 @@
 -- uses: passing
-WITH gas AS (SELECT DISTINCT * FROM gas_measurements), numbers(study_seq, rule_name, row_id, sheet, animal_id, x, top) AS (
+WITH gas AS (
+  SELECT DISTINCT * FROM gas_measurements
+), numbers(study_seq, rule_name, row_id, sheet, animal_id, x, top) AS (
   SELECT study_seq, 'ch4_range', row_id, sheet, animal_id, ch4, 1500 FROM gas
   UNION SELECT study_seq, 'intake_range', row_id, sheet, animal_id, dmi_kg, 50 FROM intake_records
   UNION SELECT study_seq, 'milk_range', row_id, sheet, animal_id, milk_kg, 100 FROM production_records

@@ -14,7 +14,6 @@ from herdpool.operators.page_chains import audit_listing_chains
 from herdpool.operators.recipes import expand_recipes
 from herdpool.operators.trimming import trim_outliers
 from herdpool.queries.definitions import sql_definition, with_views
-from herdpool.session import settings
 from herdpool.sources.tables import read_table
 from herdpool.template import FEEDER_SHEET
 from tests.support import assert_same_table, at, frame, rows, run_sql, table

@@ -21,8 +21,8 @@ GAS_HEADER = ["CH4", "Animal ID", "Measured at", "Duration (s)", "Reviewer OK",
 
 
 def sheets_of(spark, path: Path) -> dict[str, list[list]]:
-    sheets = {}
-    for name, _, cells in rows(raw_rows(frame(spark, "x binary", [(path.read_bytes(),)]), "x"), "sheet", "row_no", "cells"):
+    sheets, stored = {}, raw_rows(frame(spark, "content binary", [(path.read_bytes(),)]), "content")
+    for name, _, cells in rows(stored, "sheet", "row_no", "cells"):
         sheets.setdefault(name, []).append(cells)
     return sheets
 
@@ -45,11 +45,12 @@ def test_a_name_that_cannot_be_stored_fails_the_issue(spark, folder, lab):
 
 def test_a_study_is_pooled_from_all_parts_of_its_newest_workbook_or_not_at_all(spark, tmp_path, folder):
     visit = [300.5, 7, 45292.25, 120, Raw('t="b"><v>1</v>'), "2024-11-03 01:30"]
+    mistyped = ["1,5", 8, "2024-01-02 00:00:00", 1.5]
     first = build_workbook({"Checklist": checklist(), FEEDER_SHEET: {1: GAS_HEADER, 2: visit}})
     contents = {
         "001_Old_1.xlsx": first,
         "001_A_1.xlsx": first,
-        "001_A_1.part2.xlsx": build_workbook({FEEDER_SHEET: {1: GAS_HEADER, 3: ["1,5", 8, "2024-01-02 00:00:00", 1.5]}}),
+        "001_A_1.part2.xlsx": build_workbook({FEEDER_SHEET: {1: GAS_HEADER, 3: mistyped}}),
         "002_A_2.xlsx": first,
         "002_A_2.part2.xlsx": first[:-30],
         "003_A_3.xlsx": first,
@@ -85,7 +86,8 @@ def test_a_study_is_pooled_from_all_parts_of_its_newest_workbook_or_not_at_all(s
         (300.5, 7, at("2024-01-01 06:00"), 120, True, datetime(2024, 11, 3, 1, 30), "001_A_1.xlsx"),
         (None, 8, at("2024-01-02"), None, None, None, "001_A_1.part2.xlsx"),
     ]
-    assert rows(pooled["invalid_cells"], "row_no", "column_name", "raw_text") == [(3, "ch4", "1,5"), (3, "durations", "1.5")]
+    quarantined = rows(pooled["invalid_cells"], "row_no", "column_name", "raw_text")
+    assert quarantined == [(3, "ch4", "1,5"), (3, "durations", "1.5")]
 
 
 def test_a_long_report_goes_on_and_a_rerun_replaces_it_under_the_same_path(spark, folder):
@@ -95,7 +97,8 @@ def test_a_long_report_goes_on_and_a_rerun_replaces_it_under_the_same_path(spark
         pool["production_records"] = table(spark, "production_records", weighed, study_seq=1, sheet="BodyWeight")
         studies = table(spark, "studies", [{"study_seq": 1}, {"study_seq": 2}], data_manager=" DM@lab.example")
         recipients = write_contributor_reports(pool, studies, folder, max_rows=2)
-        assert rows(recipients, "data_manager", "path") == [("dm@lab.example", f"reports/study_00{n}.xlsx") for n in (1, 2)]
+        listed = rows(recipients, "data_manager", "path")
+        assert listed == [("dm@lab.example", f"reports/study_00{n}.xlsx") for n in (1, 2)]
         return sheets_of(spark, Path(folder, "reports/study_001.xlsx"))
 
     clean = [(study, "none", 0, None, None, None, "fully verified") for study in (1, 2)]

@@ -87,7 +87,8 @@ def test_a_cleared_status_is_not_filled_from_an_earlier_save(answer):
 
 def test_a_lab_may_have_underscores_and_digits_in_its_name(answer):
     found = answer("parse_workbook_names", workbooks=files("007_Fen_2_Lab_12.xlsx", "8_A_1", "9_A.xlsx", "1_A_1.XLSX"))
-    assert found == [(1, True, 7, "Fen_2_Lab", 12), (2, True, 8, "A", 1), *((n, False, None, None, None) for n in (3, 4))]
+    assert found[:2] == [(1, True, 7, "Fen_2_Lab", 12), (2, True, 8, "A", 1)]
+    assert found[2:] == [(number, False, None, None, None) for number in (3, 4)]
 
 
 def test_each_kind_of_roster_finding(answer):
@@ -193,7 +194,8 @@ def test_a_whole_days_intake_beats_the_sum_of_its_visits(answer):
         "animals": [{"animal_id": 1, "treatment_group": "g"}],
         "trial_periods": [{"treatment_group": "g", "period_start": date(2024, 1, 1), "diet_code": "D"}],
         "diet_entries": [
-            {"sheet": NUTRIENT_SHEET, "diet_code": "D", "component": "CP", "amount": amount} for amount in (9.0, 15.0, 0.0)
+            {"sheet": NUTRIENT_SHEET, "diet_code": "D", "component": "CP", "amount": amount}
+            for amount in (9.0, 15.0, 0.0)
         ],
     }
     assert answer("nutrient_intake", "dmi_kg", "nutrient_kg", **tables) == [(10.0, 1.5), (20.0, 3.0)]
