@@ -6,7 +6,7 @@ word of a batch and merge exactly the words that it lacks. Texts are never shuff
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import SparkFiles
@@ -24,6 +24,8 @@ LEXICON_WORDS = 200_000
 # Compiling a word costs as much as merging it about this often.
 LEXICON_MIN_COUNT = 8
 
+_ENCODED = "doc_id bigint, ids array<int>"
+
 
 def word_counts(docs: DataFrame, tokenizer: WordTokenizer) -> DataFrame:
     """How often (``n``) each normalised ``word`` occurs in the column ``text``."""
@@ -53,7 +55,8 @@ def compile_lexicon(
     frequent = word_counts(docs, tokenizer).where(worthwhile).orderBy(F.desc("n"), "word").limit(max_words)
     words = frequent.toArrow()["word"].combine_chunks().cast(pa.string())
     path = f"{folder or scratch_folder(spark, 'lexicon')}/lexicon-{uuid.uuid4().hex}.arrow"
-    files.create_file(spark, path, compile_transducer(zip(words.to_pylist(), tokenizer.encode_words(words).to_pylist())))
+    entries = zip(words.to_pylist(), tokenizer.encode_words(words).to_pylist())
+    files.create_file(spark, path, compile_transducer(entries))
     return files.qualified(spark, path)
 
 
@@ -63,6 +66,29 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, lexicon: str | N
     ``lexicon`` is a path from :func:`compile_lexicon`; by default one is compiled from ``docs``. A null, empty or
     blank text has no ids. Texts and words may have any length. Null ids and repeated rows pass through as they are.
     """
+    return map_encoded(docs, tokenizer, lambda batch: batch, _ENCODED, lexicon)
+
+
+def round_trip(docs: DataFrame, tokenizer: WordTokenizer, lexicon: str | None = None) -> DataFrame:
+    """:func:`encode_documents` with the ``decoded`` text, which shows what a model gets to see of each document."""
+
+    def decode(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return batch.append_column("decoded", tokenizer.decode(batch["ids"]))
+
+    return map_encoded(docs, tokenizer, decode, f"{_ENCODED}, decoded string", lexicon)
+
+
+def map_encoded(
+    docs: DataFrame,
+    tokenizer: WordTokenizer,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    lexicon: str | None = None,
+) -> DataFrame:
+    """Pass each batch of :func:`encode_documents` through ``finish`` while it is still in the worker that made it.
+
+    A second Python step would give every task a second worker, and copy all ids through the JVM on the way there.
+    """
     lexicon = lexicon or compile_lexicon(docs, tokenizer)
     docs.sparkSession.sparkContext.addFile(lexicon)
     file_name = lexicon.rpartition("/")[2]
@@ -70,10 +96,10 @@ def encode_documents(docs: DataFrame, tokenizer: WordTokenizer, lexicon: str | N
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = Transducer(SparkFiles.get(file_name))
         for batch in bounded_batches(batches, "text"):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": tokenizer.encode(batch["text"], transducer)})
+            ids = tokenizer.encode(batch["text"], transducer)
+            yield finish(pa.record_batch({"doc_id": batch["doc_id"], "ids": ids}))
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, ids array<int>")
+    return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text")).mapInArrow(encode, schema)
 
 
 def decoded(ids: Column | str, tokenizer: WordTokenizer) -> Column:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.llm.bpe import encode_documents
+from herdpool.llm.bpe import map_encoded
 from herdpool.llm.expressions import text_or_empty
 from herdpool.llm.ragged import offsets_of, running_offsets
 from herdpool.llm.tokenizer import WordTokenizer
@@ -69,8 +69,7 @@ def pack_documents(
     n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + _BOOKKEEPING_BYTES)).first()[0] or 1
     n_pools = -(-n_bytes // pool_bytes)
     return (
-        encode_documents(docs, tokenizer, lexicon)
-        .mapInArrow(partial(_cut_documents, capacity=capacity, end_id=end_id), _CUT_SCHEMA)
+        map_encoded(docs, tokenizer, partial(_cut_documents, capacity=capacity, end_id=end_id), _CUT_SCHEMA, lexicon)
         # Round-robin dealing has no key to be skewed, and gives every pool the same mix of lengths and sources.
         .repartition(n_pools)
         .withColumn("pool", F.spark_partition_id())
@@ -129,20 +128,19 @@ def balance(lengths: Sequence[int], capacity: int, attention_parity: float = ATT
     return placements
 
 
-def _cut_documents(batches: Iterator[pa.RecordBatch], capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
+def _cut_documents(batch: pa.RecordBatch, capacity: int, end_id: int) -> pa.RecordBatch:
     """End each document, and cut it into pieces of ``capacity`` ids and a remainder."""
-    for batch in batches:
-        offsets = offsets_of(batch["ids"])
-        ids = np.insert(batch["ids"].flatten().to_numpy(), offsets[1:], end_id).astype(_ID)
-        doc_tokens = np.diff(offsets).astype(np.int64) + 1
-        n_pieces = -(-doc_tokens // capacity)
-        owner = np.repeat(np.arange(len(batch)), n_pieces)
-        start = (np.arange(len(owner)) - running_offsets(n_pieces)[owner]) * capacity
-        byte_offsets = running_offsets(np.minimum(doc_tokens[owner] - start, capacity) * _ID.itemsize)
-        pieces = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)])
-        yield pa.record_batch(
-            {"doc_id": batch["doc_id"].take(owner), "doc_tokens": doc_tokens[owner], "start": start, "ids": pieces}
-        )
+    offsets = offsets_of(batch["ids"])
+    ids = np.insert(batch["ids"].flatten().to_numpy(), offsets[1:], end_id).astype(_ID)
+    doc_tokens = np.diff(offsets).astype(np.int64) + 1
+    n_pieces = -(-doc_tokens // capacity)
+    owner = np.repeat(np.arange(len(batch)), n_pieces)
+    start = (np.arange(len(owner)) - running_offsets(n_pieces)[owner]) * capacity
+    byte_offsets = running_offsets(np.minimum(doc_tokens[owner] - start, capacity) * _ID.itemsize)
+    pieces = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(byte_offsets), pa.py_buffer(ids)])
+    return pa.record_batch(
+        {"doc_id": batch["doc_id"].take(owner), "doc_tokens": doc_tokens[owner], "start": start, "ids": pieces}
+    )
 
 
 def _pack_pool(
