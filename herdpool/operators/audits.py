@@ -87,7 +87,7 @@ def lineage_audit(pool: Mapping[str, DataFrame], studies: DataFrame) -> DataFram
         table.select(F.lit(name).alias("table_name"), *lineage, "row_id") for name, table in pool.items()
     )
     keys = ["table_name", *lineage]
-    loads = count_rows(rows, keys, {"n_rows": None}).join(rows.groupBy(*keys).count(), keys)
+    loads = count_rows(rows, keys, {"n_rows": None}, with_copies="count")
     named = workbook_name_parts("workbook_file")
     finding = (
         F.when((F.col("sequence") != F.col("study_seq")) | (named["study_seq"] != F.col("study_seq")), "other_study")

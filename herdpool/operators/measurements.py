@@ -24,19 +24,22 @@ def distinct_rows(table: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.dropDuplicates(["row_id"]) if rows.isStreaming else rows.distinct()
 
 
-def count_rows(table: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column | None]) -> DataFrame:
+def count_rows(
+    table: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column | None], with_copies: str | None = None
+) -> DataFrame:
     """For each key, the exact number of distinct rows that meet each named condition (None for all rows).
 
     Ids are ticked off as bits, 64 to a word. Rows that belong together were mostly entered together, so little
-    is left to shuffle, and never more words than there are rows.
+    is left to shuffle, and never more words than there are rows. ``with_copies`` names a count of all rows.
     """
     bit = F.expr("shiftleft(1L, int(row_id & 63))")
     words = (F.bit_or(bit if met is None else F.when(met, bit)).alias(name) for name, met in conditions.items())
+    plain_count = [F.sum("_n").alias(with_copies)] if with_copies else []
     return (
         table.groupBy(*keys, F.shiftright("row_id", 6).alias("_word"))
-        .agg(*words)
+        .agg(*words, F.count("*").alias("_n"))
         .groupBy(*keys)
-        .agg(*(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in conditions))
+        .agg(*(F.zeroifnull(F.sum(F.bit_count(name))).alias(name) for name in conditions), *plain_count)
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.operators.skew import lookup
-from herdpool.storage.scratch import materialize, materialize_counting
+from herdpool.storage.scratch import Workspace, materialize, materialize_counting
 
 SHORT_LISTING = 256
 
@@ -86,19 +86,20 @@ def _walk_by_doubling(steps: DataFrame) -> DataFrame:
         F.coalesce("ending", F.when(jump.isNull(), "broken")).alias("ending"),
         F.col("token").eqNullSafe(_FIRST_PAGE).alias("reached"),
     )
-    state, n_reached = materialize_counting(linked, reached)
-    n_before = 0
-    while n_reached > n_before:
-        n_before = n_reached
-        landings = state.where(reached).select(jump.alias("page"), F.lit(True).alias("landed")).distinct()
-        onward = state.select(F.col("page").alias("jump"), jump.alias("double_jump"))
-        doubled = (
-            lookup(state.join(landings, "page", "left"), onward, ["jump"])
-            .withColumns({"jump": F.col("double_jump"), "reached": reached | F.col("landed").isNotNull()})
-            .drop("double_jump", "landed")
-        )
-        state, n_reached = materialize_counting(doubled, reached)
-    return state.groupBy("listing_id", "n_responses").agg(
-        F.count_if(reached).alias("n_pages"),
-        F.coalesce(F.max(F.when(reached, F.col("ending"))), F.lit("loop")).alias("outcome"),
-    )
+    with Workspace(steps.sparkSession) as work:
+        state, n_reached = work.keep_counting(linked, reached)
+        n_before = 0
+        while n_reached > n_before:
+            earlier, n_before = state, n_reached
+            landings = state.where(reached).select(jump.alias("page"), F.lit(True).alias("landed")).distinct()
+            onward = state.select(F.col("page").alias("jump"), jump.alias("double_jump"))
+            doubled = (
+                lookup(state.join(landings, "page", "left"), onward, ["jump"])
+                .withColumns({"jump": F.col("double_jump"), "reached": reached | F.col("landed").isNotNull()})
+                .drop("double_jump", "landed")
+            )
+            state, n_reached = work.keep_counting(doubled, reached)
+            work.drop(earlier)
+        outcome = F.coalesce(F.max(F.when(reached, F.col("ending"))), F.lit("loop"))
+        by_listing = state.groupBy("listing_id", "n_responses")
+        return work.result(by_listing.agg(F.count_if(reached).alias("n_pages"), outcome.alias("outcome")))

@@ -1,5 +1,6 @@
 """Small made-up cases whose answers were worked out by hand, so that code and SQL cannot share a misreading."""
 
+import math
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -199,3 +200,16 @@ def test_a_whole_days_intake_beats_the_sum_of_its_visits(answer):
         ],
     }
     assert answer("nutrient_intake", "dmi_kg", "nutrient_kg", **tables) == [(10.0, 1.5), (20.0, 3.0)]
+
+
+def test_two_equally_precise_studies_pool_to_the_geometric_mean_of_their_ratios(answer):
+    arms = [(1, "control", 100), (1, "kelp", 50), (2, "control", 100), (2, "kelp", 128)]
+    records = [
+        {"study_seq": study, "animal_id": mean + sign, "treatment_group": name, "treatment": name}
+        | {"period_start": date(2024, 1, 1), "measured_at": at("2024-01-02"), "ch4": mean * (1 + sign / 10)}
+        for study, name, mean in arms
+        for sign in (-1, 1)
+    ]
+    found = answer("treatment_meta_analysis", gas_measurements=records, animals=records, trial_periods=records)
+    # With two studies that disagree, the standard error is half the distance between their effects.
+    assert found == [pytest.approx(("kelp", 2, 0.8, 0.8, math.log(1.28 / 0.5) / 2))]
