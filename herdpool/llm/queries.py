@@ -56,11 +56,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """The number of tokens of every document, with digests of its ids and of the text that they decode to."""
     tokenizer = WordTokenizer(tokenizer_file)
-    return bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
+    return bpe.round_trip(read_corpus_table(spark, data_dir, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
