@@ -13,13 +13,15 @@ from typing import NamedTuple
 from xxhash import xxh3_64_intdigest
 
 # What markup declares a node to be.
-PLAIN, FURNITURE, MAIN, ARTICLE = "plain", "furniture", "main", "article"
+PLAIN, FURNITURE, MAIN, ARTICLE, TABLE = "plain", "furniture", "main", "article", "table"
 
 _CONTAINERS = frozenset(
     "article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol search "
     "section table td ul".split()
 )
-_PROSE = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split())
+_PROSE = frozenset(
+    "address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary th tr".split()
+)
 _VOID = frozenset("area base body br col embed head hr html img input link meta param source track wbr".split())
 _NOT_SHOWN = frozenset("audio button canvas datalist object select svg template video".split())
 # The open elements that a start tag ends, and the elements beyond which it does not look for them.
@@ -53,6 +55,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?+""")
+_OVERLONG_REFERENCE = re.compile("&#[0-9]{1000,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Classes such as "has-sidebar" and "tag-social" say nothing about what the element itself is.
 _MODIFIER = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+")
@@ -63,11 +66,12 @@ _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 class Node:
     """``key`` is the same for the nodes at the same place in all pages of a site; ``layout`` lists what is in it."""
 
-    key: int
+    name: str
     parent: int
     role: str
     in_article: bool = False
     has_title: bool = False
+    key: int = 0
     layout: list[str] = field(default_factory=list)
 
     @property
@@ -98,6 +102,7 @@ def read_page(site: str, html: str) -> tuple[list[Node], list[Block]]:
             page.start(tag.lower(), attributes)
     page.add_text(html[position:])
     page.end_block()
+    _assign_keys(page.nodes)
     return page.nodes, page.blocks
 
 
@@ -110,16 +115,16 @@ class _Element(NamedTuple):
 
 class _Page:
     def __init__(self, site: str):
-        self.nodes, self.blocks = [Node(_hash(site), -1, PLAIN)], []
+        self.nodes, self.blocks = [Node(site, -1, PLAIN)], []
         self._open = [_Element("", 0, True, False)]
         self._depths: dict[str, list[int]] = {}
-        self._siblings, self._seen = Counter(), set()
+        self._seen: set[tuple[int, str]] = set()
         self._texts, self._link_chars = [], 0
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if element.is_shown:
-            self._texts.append(unescape(text))
+            self._texts.append(_decoded(text))
             if element.is_link:
                 self._link_chars += len(" ".join(self._texts[-1].split()))
 
@@ -173,14 +178,26 @@ class _Page:
     def _add_node(self, parent_number: int, tag: str, name: str, words: frozenset[str]) -> int:
         parent = self.nodes[parent_number]
         parent.layout.append(name)
-        self._siblings[parent_number, name] += 1
-        key = _hash(f"{parent.key} {name} {self._siblings[parent_number, name]}")
         role = _role(tag, words, parent.in_article)
         in_article = parent.in_article or role in (MAIN, ARTICLE) or not words.isdisjoint(_ARTICLE_WORDS)
-        self.nodes.append(Node(key, parent_number, role, in_article))
+        self.nodes.append(Node(name, parent_number, role, in_article))
         return len(self.nodes) - 1
 
 
+def _assign_keys(nodes: list[Node]) -> None:
+    """The second of three like siblings is another node than the second of four, where it may do another job."""
+    n_alike, n_seen = Counter((node.parent, node.name) for node in nodes), Counter()
+    for node in nodes:
+        kind = node.parent, node.name
+        n_seen[kind] += 1
+        node.key = _hash(f"{nodes[max(node.parent, 0)].key} {node.name} {n_seen[kind]}/{n_alike[kind]}")
+
+
+def _decoded(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text
+
+
 def _describe(tag: str, attribute_text: str) -> tuple[str, frozenset[str], bool, bool]:
     """An element's name in the tree, the words that describe it, whether it is hidden, and whether it is a link."""
     if not attribute_text:
@@ -204,7 +221,7 @@ def _role(tag: str, words: frozenset[str], in_article: bool) -> str:
     is_page_header = (tag == "header" or "header" in words) and not in_article and words.isdisjoint(_ARTICLE_WORDS)
     if is_page_header or tag in _FURNITURE_TAGS or not words.isdisjoint(_FURNITURE_WORDS):
         return FURNITURE
-    return ARTICLE if tag == "article" else MAIN if MAIN in words else PLAIN
+    return tag if tag in (ARTICLE, TABLE) else MAIN if MAIN in words else PLAIN
 
 
 def _hash(text: str) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from herdpool.llm.expressions import text_or_empty
-from herdpool.llm.page_layout import ARTICLE, FURNITURE, MAIN, PLAIN, read_page
+from herdpool.llm.page_layout import ARTICLE, FURNITURE, MAIN, PLAIN, TABLE, read_page
 from herdpool.llm.ragged import bounded_batches
 from herdpool.operators.skew import lookup
 from herdpool.storage.scratch import Workspace
@@ -120,29 +120,45 @@ def site_style_tree(parsed: DataFrame) -> DataFrame:
 def choose_nodes(nodes: Sequence[dict], low_importance: float = LOW_IMPORTANCE) -> list[bool]:
     """Which nodes of a page stay: the important ones in the main branch, and from the title up to that branch.
 
-    A node's information is its importance times its usual length. The main branch is found by descending for as
-    long as one child holds most of the information.
+    A node's information is its importance times its usual length. A table within the main branch is judged as a
+    whole, since a label or a "Yes" on its own would pass for template.
     """
     weights = _declared_weights(nodes)
     own = [weight * node["importance"] * node["chars"] * node["has_text"] for node, weight in zip(nodes, weights)]
     least = low_importance * nodes[own.index(max(own))]["importance"]
-    important = [share > 0 and node["importance"] >= least for node, share in zip(nodes, own)]
+    important = [information > 0 and node["importance"] >= least for node, information in zip(nodes, own)]
     titles = [is_important and node["has_title"] for node, is_important in zip(nodes, important)]
+
+    branch = _main_branch(nodes, own, titles, weights)
+    end = branch + _subtree_sums(nodes, [1] * len(nodes))[branch]
+    start = branch if any(titles[branch:end]) else max((at for at in range(branch) if titles[at]), default=branch)
+    n_important = _subtree_sums(nodes, important)
+    tables = {at for at in range(branch + 1, end) if nodes[at]["role"] == TABLE and n_important[at]}
+    return [
+        start <= at < end and (important[at] or weights[at] > 0 and not tables.isdisjoint((at, node["parent"])))
+        for at, node in enumerate(nodes)
+    ]
+
+
+def _main_branch(nodes: Sequence[dict], own: Sequence[float], titles: Sequence[bool], weights: Sequence[int]) -> int:
+    """Descend from the root, as far as an article, for as long as one child holds most of the information."""
     information, n_titles = _subtree_sums(nodes, own), _subtree_sums(nodes, titles)
-    n_blocks, n_nodes = _subtree_sums(nodes, [node["blocks"] for node in nodes]), _subtree_sums(nodes, [1] * len(nodes))
+    n_blocks = _subtree_sums(nodes, [node["blocks"] for node in nodes])
+    n_declared = _subtree_sums(nodes, [weight == _DECLARED_WEIGHT for weight in weights])
+
+    def is_main_part(child: int, parent: int) -> bool:
+        # Unless markup says so, neither a single paragraph nor what stands under a title is a branch of its own.
+        is_declared = nodes[child]["role"] == ARTICLE or n_declared[child] and weights[parent] != _DECLARED_WEIGHT
+        if not is_declared and (n_blocks[child] <= 1 or titles[parent]):
+            return False
+        has_only_title = n_titles[child] == n_titles[parent] > 0
+        return information[child] > (_TITLED_SHARE if has_only_title else _DOMINANT_SHARE) * information[parent]
 
     branch = 0
     for number, node in enumerate(nodes):
-        if nodes[branch]["role"] == ARTICLE or titles[branch]:
-            break
-        # A single paragraph is never a branch of its own, however long it is.
-        if node["parent"] == branch and (n_blocks[number] > 1 or node["role"] != PLAIN):
-            has_only_title = n_titles[number] == n_titles[branch] > 0
-            if information[number] > (_TITLED_SHARE if has_only_title else _DOMINANT_SHARE) * information[branch]:
-                branch = number
-    earlier_titles = [] if n_titles[branch] else [number for number in range(branch) if titles[number]]
-    kept = range(max(earlier_titles, default=branch), branch + n_nodes[branch])
-    return [is_important and number in kept for number, is_important in enumerate(important)]
+        if node["parent"] == branch and nodes[branch]["role"] != ARTICLE and is_main_part(number, branch):
+            branch = number
+    return branch
 
 
 def _declared_weights(nodes: Sequence[dict]) -> list[int]:

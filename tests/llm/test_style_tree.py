@@ -32,6 +32,7 @@ TELLING_LAYOUTS = [
     '<div class="comment-list">{comments}</div></div>',
     '<form id="page"><div role="navigation">{other}</div><div><h1>{title}</h1>{body}</div></form>',
     '<h1>{title}</h1>{body}<p class="copyright">{other}</p><p hidden>{other}</p>',
+    "<h1>{title}</h1><div><article>{body}</article></div><div><p>{other}<p>{other}</div>",
 ]
 
 
@@ -47,7 +48,8 @@ def sites(layouts: list[str], n_pages: int) -> tuple[list[tuple], list[tuple]]:
             comments = "".join(f"<article><p>{invented_line(random, 60)}</p></article>" for _ in range(5))
             parts = {"title": title, "body": "".join(f"<p>{line}</p>" for line in body), "comments": comments}
             expected.append((len(made), "\n".join([title, *body])))
-            made.append((len(made), f"https://s{site}.example/", layout.format(other=invented_line(random, 12), **parts)))
+            markup = layout.format(other=invented_line(random, 12), **parts)
+            made.append((len(made), f"https://s{site}.example/", markup))
     return made, expected
 
 
@@ -68,6 +70,7 @@ def stored_articles(data_dir: str) -> list[tuple]:
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><button>go</button><svg/>e", ["a", "b", "c", "d", "e"]),
         ("<head><title>t</title><body><p><b>a<br><p>b<!-- never closed", ["a", "b"]),
         ('<h2 id="comments">a</h2><div style="display: none"><p>b</div>c<a href="x', ["a", "c"]),
+        pytest.param(f"a&#{'9' * 5000};b", ["a\ufffdb"], id="overlong reference"),
     ],
 )
 def test_malformed_markup_is_read_as_blocks(markup, blocks):
@@ -86,6 +89,23 @@ def test_the_style_tree_alone_removes_the_template(spark):
     assert rows(extract_main_text(pages(spark, made), trust_markup=False), "page_id", "text") == expected
 
 
+def test_an_occasional_banner_does_not_shift_the_other_nodes(spark):
+    made, expected = sites([MUTE_LAYOUTS[0], "<div>We are closed on Sundays.</div>" + MUTE_LAYOUTS[0]], 8)
+    one_site = [(page_id, "https://one.example", markup) for page_id, _, markup in made]
+    assert rows(extract_main_text(pages(spark, one_site)), "page_id", "text") == expected
+
+
+def test_lists_tables_and_quotations_of_an_article_stay(spark):
+    random, made, expected = Random(0), [], []
+    for page_id in range(12):
+        title, lead, *cells, quoted = (invented_line(random, n) for n in (5, 9, 3, 3, 40, 40, 30))
+        body = "<ul><li>{}<li>{}</ul><table><tr><td>{}<td>{}<td>Yes</table>".format(*cells)
+        markup = f"<div>{MENU}</div><div><h1>{title}</h1><p>{lead}{body}<blockquote>{quoted}</blockquote></div>"
+        made.append((page_id, "https://one.example", markup))
+        expected.append((page_id, "\n".join([title, lead, *cells, "Yes", quoted])))
+    assert rows(extract_main_text(pages(spark, made)), "page_id", "text") == expected
+
+
 @pytest.mark.parametrize("n_pages", [1, 5])
 def test_declared_furniture_goes_even_if_it_varies(spark, n_pages):
     made, expected = sites(TELLING_LAYOUTS, n_pages)
