@@ -28,11 +28,11 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
             lambda rows: let(F.substr(right, n_common + 1), lambda columns: _banded(rows, columns, max_edits)),
         )
 
-    return let(_common_prefix(left, right), after_prefix) <= max_edits
+    return let(common_prefix(left, right), after_prefix) <= max_edits
 
 
-def _common_prefix(left: Column, right: Column) -> Column:
-    """Its length by binary search; more than the length if the strings are equal."""
+def common_prefix(left: Column, right: Column) -> Column:
+    """How many code points two strings begin with alike, by binary search; their length or more if they are equal."""
 
     def extend(n: Column, power: Column) -> Column:
         step = F.call_function("shiftleft", F.lit(1), power)

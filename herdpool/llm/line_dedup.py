@@ -5,16 +5,18 @@ disjoint segments, of which k edits must leave one whole. Every line probes that
 its own, with the few substrings that could be such a segment. Lines that meet are verified with
 :func:`~herdpool.llm.edit_distance.within_edits`.
 
-The join moves hashes, and only the lines that met another are fetched as text. A segment that many lines share is
-cut into tiles that spread over the tasks. A tile gives at most one row for each line, never pairs.
+The join moves hashes, and only the lines that met another are fetched as text. Lines that crowd under one segment,
+as those of a template do, are partitioned again on the part in which they differ. Verification runs in tiles of
+bounded size that spread over the tasks. A tile gives at most one row for each line, never pairs.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.llm.edit_distance import within_edits
+from herdpool.llm.edit_distance import common_prefix, within_edits
 from herdpool.llm.expressions import indices, let
 from herdpool.llm.prefilter import possibly_matching
+from herdpool.operators.columns import union_parts
 from herdpool.operators.skew import lookup
 from herdpool.storage.scratch import Workspace
 
@@ -27,6 +29,13 @@ TILE_LINES = 128
 
 # Lengths share an index if they agree in their four leading bits, and at least 2**3 lengths do.
 _BAND_BITS, _LEAST_BAND_SHIFT = 4, 3
+# A key with more slices than this is partitioned again, at most this often. What is still large then is tiled.
+_CROWDED_SLICES, _REFINEMENTS = 4, 2
+_SHORT_CORE = 8
+# Stands for what was cut out of a line, in which it cannot occur.
+_GAP = "\n"
+# Among this few lines, verifying all pairs is cheaper than computing a filter for them.
+_FEW_LINES = 16
 # A line is known by two 64-bit hashes, and a document by its id and the hash of its text.
 _LINE = ["hash", "check"]
 
@@ -70,8 +79,8 @@ def repeated_lines(
     Null and empty texts have nothing to lose, and lines may have any length. Rows equal in id and text are one
     document and fare alike; different texts under one id are ordered by their hash. No rows give none.
     """
-    if not 0 <= max_edits <= 1 << _LEAST_BAND_SHIFT or near_chars < max(exact_chars, 8 * (max_edits + 1)):
-        raise ValueError("Give at most 8 edits, and near_chars of at least exact_chars and of 8 for each segment.")
+    if not 0 <= max_edits <= 4 or near_chars < max(exact_chars, 8 * (max_edits + 1)):
+        raise ValueError("Give at most 4 edits, and near_chars of at least exact_chars and of 8 for each segment.")
     texts = docs.select(_document().alias("document"), F.col("text").cast("string"))
     lines = _fingerprinted(texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
     with Workspace(docs.sparkSession) as work:
@@ -81,7 +90,7 @@ def repeated_lines(
 
         met = work.keep(_segment_join(lines.where(F.col("length") >= near_chars), max_edits, work))
         candidates = work.keep(_fetch(texts, firsts.join(met, "hash", "left_semi"), work))
-        near_copies = _verify(candidates, met, max_edits, tile_lines)
+        near_copies = _near_copies(met, candidates, max_edits, tile_lines, work)
         return work.result(
             copies.select("place")
             .union(near_copies)
@@ -108,7 +117,7 @@ def _fingerprinted(lines: DataFrame) -> DataFrame:
 
 def _segment_join(lines: DataFrame, max_edits: int, work: Workspace) -> DataFrame:
     """Each ``key`` under which different lines met, with each line's ``hash`` and whether it is ``indexed`` there."""
-    probes = _probes(lines, max_edits)
+    probes = _probes(lines, max_edits, _LEAST_BAND_SHIFT, "hash")
     # One line stands for each key, so the join is many-to-one. The others show up through their own probes.
     index = work.keep(probes.where("indexed").groupBy("key").agg(F.min("hash").alias("other")))
     both = F.array(F.struct("hash", "indexed"), F.struct(F.col("other").alias("hash"), F.lit(True).alias("indexed")))
@@ -121,7 +130,7 @@ def _segment_join(lines: DataFrame, max_edits: int, work: Workspace) -> DataFram
     )
 
 
-def _probes(lines: DataFrame, k: int) -> DataFrame:
+def _probes(lines: DataFrame, k: int, least_shift: int, *columns: str) -> DataFrame:
     """The keys of the substrings that could be a whole segment of a line at most k edits away.
 
     Some whole segment i has at most i edits before it and k - i after it. So it is looked for within that many
@@ -136,17 +145,17 @@ def _probes(lines: DataFrame, k: int) -> DataFrame:
         for shift in range(-slack, slack + 1):
             key = F.xxhash64(band, F.lit(segment), F.substr("line", start + shift + 1, size))
             probes.append(F.struct(key.alias("key"), (F.col("is_own") & F.lit(shift == 0)).alias("indexed")))
-    bands = F.array_distinct(F.array(*(_band(length + change) for change in (-k, 0, k))))
+    bands = (_band(length + change, least_shift) for change in (*range(-k, k, 1 << least_shift), k))
     return (
-        lines.withColumn("band", F.explode(bands))
-        .withColumn("is_own", band == _band(length))
-        .select("hash", F.inline(F.array(*probes)))
+        lines.withColumn("band", F.explode(F.array_distinct(F.array(*bands))))
+        .withColumn("is_own", band == _band(length, least_shift))
+        .select(*columns, F.inline(F.array(*probes)))
     )
 
 
-def _band(length: Column) -> Column:
-    """The least length that shares an index with this one."""
-    shift = F.greatest(F.length(F.bin(length)) - _BAND_BITS, F.lit(_LEAST_BAND_SHIFT))
+def _band(length: Column, least_shift: int) -> Column:
+    """The least length that shares an index with this one. At least ``2**least_shift`` lengths do."""
+    shift = F.greatest(F.length(F.bin(length)) - _BAND_BITS, F.lit(least_shift))
     return F.call_function("shiftleft", F.call_function("shiftright", length, shift), shift)
 
 
@@ -161,35 +170,113 @@ def _fetch(texts: DataFrame, firsts: DataFrame, work: Workspace) -> DataFrame:
     return _fingerprinted(texts.select("document", F.inline(let(F.split("text", "\n"), picked))).distinct())
 
 
-def _verify(candidates: DataFrame, met: DataFrame, max_edits: int, tile_lines: int) -> DataFrame:
-    """The ``place`` of each line that met an earlier one within ``max_edits``.
+def _near_copies(met: DataFrame, candidates: DataFrame, k: int, tile_lines: int, work: Workspace) -> DataFrame:
+    """The ``place`` of each line that met an earlier one within k edits. Crowded keys are replaced by finer ones."""
+    is_crowded, length = F.col("n") > _CROWDED_SLICES * tile_lines, F.col("length")
+    members, n_crowded = work.keep_counting(_counted(met), is_crowded)
+    members, settled, found = members.join(candidates, "hash").drop("check", "length"), [], []
+    while n_crowded and len(settled) < _REFINEMENTS:
+        settled.append(members.where(~is_crowded))
+        cores = work.keep(_cores(work.keep(members.where(is_crowded))))
+        found.append(_near_short_cores(cores.where(length <= _SHORT_CORE + k), k))
+        probes = _probes(cores.where(length > _SHORT_CORE), k, 0, "frame", "hash", "place", "line")
+        finer = work.keep(probes.withColumn("key", F.xxhash64("frame", "key")).drop("frame"))
+        members, n_crowded = work.keep_counting(_counted(finer), is_crowded)
+    return union_parts([*found, _verify(union_parts([*settled, members]), k, tile_lines)])
+
+
+def _counted(members: DataFrame) -> DataFrame:
+    sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("indexed").alias("is_used"))
+    return lookup(members, sizes.where("n > 1 AND is_used").drop("is_used"), ["key"], "inner")
+
+
+def _cores(members: DataFrame) -> DataFrame:
+    """Each ``line`` without its ``frame``: the beginning and end that all lines of its key have in common.
+
+    Cutting those off changes no distance between them. The keys of one template give the same frame, and so merge.
+    """
+    line, shortest = F.col("line"), F.col("shortest")
+    head = F.least(common_prefix(F.col("least"), F.col("greatest")), shortest)
+    tail = F.least(common_prefix(F.col("least_reversed"), F.col("greatest_reversed")), shortest - head)
+    frames = members.groupBy("key").agg(
+        F.min(F.length(line)).alias("shortest"),
+        F.min(line).alias("least"),
+        F.max(line).alias("greatest"),
+        F.min(F.reverse(line)).alias("least_reversed"),
+        F.max(F.reverse(line)).alias("greatest_reversed"),
+    )
+    framed = lookup(members, frames.select("key", head.alias("head"), tail.alias("tail")), ["key"], "inner")
+    start, length = F.col("head") + 1, F.length(line) - F.col("head") - F.col("tail")
+    frame = F.unhex(F.md5(F.overlay(line, F.lit(_GAP), start, length)))
+    return framed.select(
+        frame.alias("frame"), "hash", "place", F.substr(line, start, length).alias("line"), length.alias("length")
+    ).distinct()
+
+
+def _near_short_cores(cores: DataFrame, k: int) -> DataFrame:
+    """The ``place`` of each core, such as a page number, that is within k edits of an earlier one in its frame.
+
+    Segments this short would tell nothing. But two strings are within k edits exactly if one pattern with k gaps,
+    each for one character or none, fits both. So all but the first core of each pattern are near copies.
+    """
+
+    def with_gap(pattern: Column) -> Column:
+        ways = indices(2 * F.length(pattern) + 1)
+        return F.transform(ways, lambda way: F.overlay(pattern, F.lit(_GAP), F.shiftright(way, 1) + 1, way % 2))
+
+    patterns = F.array("line")
+    for _ in range(k):
+        patterns = F.array_distinct(F.flatten(F.transform(patterns, with_gap)))
+    fitting, keys = cores.select("frame", "place", F.explode(patterns).alias("pattern")), ["pattern", "frame"]
+    shared = fitting.groupBy(*keys).agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return lookup(fitting, shared, keys, "inner").where(F.col("place") != F.col("first")).select("place").distinct()
+
+
+def _verify(members: DataFrame, k: int, tile_lines: int) -> DataFrame:
+    """The ``place`` of each line that shares a key with an earlier one within k edits.
 
     The lines of a key are dealt into slices. A tile is one slice that probes and one that is indexed.
     """
-    slices = met.groupBy("key").agg(F.ceil(F.count("*") / tile_lines).cast("int").alias("n_slices"))
-    own, other, is_probe = F.pmod("hash", "n_slices"), F.col("other"), F.col("is_probe")
-    line = F.struct("place", "length", "line")
+    n_slices = F.ceil(F.col("n") / tile_lines)
+    own, other, is_probe = F.pmod("hash", n_slices), F.col("other"), F.col("is_probe")
+    parities = F.when(F.col("n") > _FEW_LINES, _bigram_parities(F.col("line"))).otherwise(0)
+    entry = F.struct("place", F.length("line").alias("length"), parities.alias("parities"), "line")
 
     def is_earlier_twin(probe: Column, indexed: Column) -> Column:
-        possible = (F.abs(probe["length"] - indexed["length"]) <= max_edits) & (indexed["place"] < probe["place"])
-        return possible & within_edits(probe["line"], indexed["line"], max_edits)
+        return (
+            (F.bit_count(probe["parities"].bitwiseXOR(indexed["parities"])) <= 4 * k)
+            & (F.abs(probe["length"] - indexed["length"]) <= k)
+            & (indexed["place"] < probe["place"])
+            & within_edits(probe["line"], indexed["line"], k)
+        )
 
     repeats = F.filter("probes", lambda probe: F.exists("index", lambda indexed: is_earlier_twin(probe, indexed)))
     return (
-        lookup(met, slices, ["key"], "inner")
-        .join(candidates, "hash")
-        .withColumn("other", F.explode(indices(F.col("n_slices"))))
+        members.withColumn("entry", entry)
+        .withColumn("other", F.explode(indices(n_slices)))
         .withColumn("is_probe", F.explode(F.lit([True, False])))
         .where(is_probe | F.col("indexed"))
         .groupBy("key", F.when(is_probe, own).otherwise(other), F.when(is_probe, other).otherwise(own))
         .agg(
-            F.collect_list(F.when(is_probe, line)).alias("probes"),
-            F.collect_list(F.when(~is_probe, line)).alias("index"),
+            F.collect_list(F.when(is_probe, F.col("entry"))).alias("probes"),
+            F.collect_list(F.when(~is_probe, F.col("entry"))).alias("index"),
         )
         .select(F.explode(repeats["place"]).alias("place"))
     )
 
 
+def _bigram_parities(line: Column) -> Column:
+    """64 bits, one of which each pair of neighbouring characters flips. An edit changes at most four."""
+
+    def flip(left: Column, right: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(left, right), F.lit(64)))
+
+    def flips(letters: Column) -> Column:
+        return F.transform(letters, lambda letter, at: flip(F.get(letters, at - 1), letter))
+
+    return F.aggregate(let(F.split(line, ""), flips), F.lit(0).cast("bigint"), lambda bits, bit: bits.bitwiseXOR(bit))
+
+
 def _with_removals(docs: DataFrame, options: dict[str, int]) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
     joined = rows.join(repeated_lines(docs, **options), "document", "left")

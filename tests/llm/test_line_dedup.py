@@ -92,3 +92,15 @@ def test_the_stored_corpus_loses_what_brute_force_finds(spark, data_root):
     assert rows(report, "doc_id", "removed_lines") == brute_force(docs, 2)
     assert rows(report, "doc_id", "n_lines") == sorted((doc_id, text.count("\n") + 1) for doc_id, text in docs)
     assert "Python" not in physical_plan(report)
+
+
+def test_lines_of_a_template_are_told_apart_by_what_fills_it(spark):
+    random = Random(0)
+    fillings = [str(random.randrange(10 ** random.randint(0, 11))) for _ in range(300)]
+    fillings += [misspelt(random, filling, 2, "0123") for filling in fillings[:100]]
+    lines = [f"This is entry {filling} of the herd book, as kept by the society" for filling in fillings]
+    tails = [invented_line(random, 9)[:40] for _ in range(100)]
+    lines += [f"{NOTICE}: {misspelt(random, tail, random.randint(0, 3))}" for tail in tails * 2]
+    docs = list(enumerate(random.sample(lines, len(lines))))
+    report = line_dedup_report(documents(spark, docs), tile_lines=8)
+    assert rows(report, "doc_id", "removed_lines") == brute_force(docs, 2)
