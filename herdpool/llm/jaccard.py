@@ -5,7 +5,8 @@
    in hash order. In a large corpus most single shingles recur by chance, but such pairs hardly ever do.
 3. Each group is joined with itself in a :mod:`~herdpool.llm.set_trie`, and gives a spanning forest, not its pairs.
    A large group is first joined slice by slice. Only its members that this leaves outside the group's main
-   component then have to meet the other slices, so a huge family of near copies takes linear work.
+   component, and that have few shingles of their own, then meet the other slices. So a huge family of near copies
+   takes linear work, and so do many unlike documents around one passage.
 4. Connected components of the forests give the result.
 
 Shingles are compared by 64-bit hashes and texts by their SHA-256 digests.
@@ -93,12 +94,13 @@ def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_s
         candidates = work.keep(possibly_matching(texts.select("node", "text"), members, "node"))
         join_tiles = partial(_join_tiles, candidates=candidates, shingle_words=shingle_words, percent=percent)
 
-        sliced, n_split = work.keep_counting(_sliced(members, ["group"], slice_shingles), F.col("n_slices") > 1)
-        forest = join_tiles(sliced.withColumns({"tile": F.array("slice"), "probes": F.lit(True), "stored": F.lit(True)}))
-        labels = connected_components(forest)
+        sliced, n_split = work.keep_counting(_sliced(members, slice_shingles), F.col("n_slices") > 1)
+        within = sliced.withColumns({"tile": F.array("slice"), "probes": F.lit(True), "stored": F.lit(True)})
+        labels = connected_components(join_tiles(within))
         if n_split:
-            between = join_tiles(_tiles_between_slices(sliced.where("n_slices > 1"), labels, slice_shingles, work))
-            labels = connected_components(labels.union(between))
+            linkable = _linkable(sliced.where(F.col("n_slices") > 1), candidates, shingle_words, percent)
+            between = _tiles_between_slices(linkable, labels, slice_shingles, work)
+            labels = connected_components(labels.union(join_tiles(between)))
 
         nodes = texts.select("doc_id", "digest", "size", F.col("node").alias("component"))
         nodes = work.keep(relabel(nodes, "component", labels))
@@ -150,22 +152,46 @@ def _groups(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
     )
 
 
-def _sliced(members: DataFrame, keys: list[str], slice_shingles: int, least_members: int = 2) -> DataFrame:
-    """Add the ``slice`` of each member, and the ``n_slices`` that those with the same keys fill."""
+def _sliced(members: DataFrame, slice_shingles: int, least_members: int = 2) -> DataFrame:
+    """Add the ``slice`` of each member, and the ``n_slices`` that its group fills."""
     n_slices = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / slice_shingles)
-    counts = members.groupBy(*keys).agg(F.least(n_slices, F.count("*")).alias("n_slices"), F.count("*").alias("n"))
-    counted = lookup(members, counts.where(F.col("n") >= least_members).drop("n"), keys, "inner")
-    return counted.withColumn("slice", F.pmod(F.xxhash64("node", *keys), "n_slices"))
+    counts = members.groupBy("group").agg(F.least(n_slices, F.count("*")).alias("n_slices"), F.count("*").alias("n"))
+    counted = lookup(members, counts.where(F.col("n") >= least_members).drop("n"), ["group"], "inner")
+    return counted.withColumn("slice", F.pmod(F.xxhash64("node", "group"), "n_slices"))
+
+
+def _linkable(members: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The members that could still reach the threshold without the shingles that no other member has."""
+
+    def explode_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_batches(batches, "text"):
+            sets = shingle_sets(batch["text"], shingle_words)
+            owners = np.repeat(batch["node"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"node": owners, "shingle": np.concatenate(sets).view(np.int64)})
+
+    private = (
+        candidates.join(members.select("node"), "node", "left_semi")
+        .mapInArrow(explode_shingles, "node bigint, shingle bigint")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("node").alias("node"))
+        .where(F.col("n") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+    size = F.col("size").cast("bigint")
+    possible = members.join(private, "node", "left").where(100 * (size - F.zeroifnull("n_private")) >= percent * size)
+    return possible.select("group", "node", "size")
 
 
 def _tiles_between_slices(members: DataFrame, labels: DataFrame, slice_shingles: int, work: Workspace) -> DataFrame:
     """Let each slice of a group's strays, those outside its largest component, probe each slice of the group."""
     members = work.keep(relabel(members.withColumn("component", F.col("node")), "component", labels))
+    members = work.keep(_sliced(members, slice_shingles))
     sizes = members.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
     strays = lookup(members, largest, ["group"]).where(F.col("component") != F.col("largest"))
     strays = strays.select("group", "node", "size", F.col("n_slices").alias("n_others"))
-    strays = work.keep(_sliced(strays, ["group"], slice_shingles, least_members=1))
+    strays = work.keep(_sliced(strays, slice_shingles, least_members=1))
     stored = lookup(members, strays.groupBy("group").agg(F.max("n_slices").alias("n_others")), ["group"], "inner")
 
     def side(rows: DataFrame, tile: Column, probes: bool) -> DataFrame:
