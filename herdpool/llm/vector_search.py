@@ -247,7 +247,8 @@ def _search_shards(points: DataFrame, visits: DataFrame, tree: _Tree, cells: _Ce
         # Sorted, so that the subtree does not depend on the order in which rows arrive.
         shard = shard.sort_by("vec_id")
         vectors, queries = _matrix(shard["vector"], tree.width), _matrix(block["vector"], tree.width)
-        starts = zip(block["vec_id"].to_pylist(), queries, tree.sphere.lift_queries(queries), block["floor"].to_pylist())
+        query_ids, floors = block["vec_id"].to_pylist(), block["floor"].to_pylist()
+        starts = zip(query_ids, queries, tree.sphere.lift_queries(queries), floors)
         searches = [Search(query_id, query, lifted, tree.sphere, k, floor) for query_id, query, lifted, floor in starts]
         if searches and len(shard):
             run = tree.top.subtree(shard["vec_id"].to_numpy(), vectors, tree.sphere.lift(vectors))

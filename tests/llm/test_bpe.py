@@ -1,4 +1,5 @@
 from hashlib import sha256
+from itertools import batched
 from pathlib import Path
 from random import Random
 
@@ -65,7 +66,7 @@ def test_known_words_come_from_the_lexicon(tokenizer, library, tmp_path):
 
 def test_every_character_is_treated_as_the_library_treats_it(tokenizer, library):
     points = [*range(0xD800), *range(0xE000, 0x20000)]
-    texts = [" ".join(f"a{chr(point)}.{chr(point)}1" for point in points[at : at + 256]) for at in range(0, 129024, 256)]
+    texts = [" ".join(f"a{chr(point)}.{chr(point)}1" for point in some) for some in batched(points, 256)]
     assert tokenizer.encode(pa.array(texts)).to_pylist() == expected_ids(library, texts)
 
 

@@ -27,7 +27,8 @@ def expected_digests(values) -> dict:
         said = [(role or "", text or "") for _, _, role, text in own]
         transcript = "".join(f"{role}\n{text}\n" for role, text in said)
         loss = "".join(text for role, text in said if role == "assistant")
-        digests[conv_id] = len(said), sha256(transcript.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()
+        of_turns, of_loss = (sha256(text.encode()).hexdigest() for text in (transcript, loss))
+        digests[conv_id] = len(said), of_turns, len(loss), of_loss
     return digests
 
 

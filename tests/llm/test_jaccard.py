@@ -34,7 +34,7 @@ def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
     return words
 
 
-@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1, max_size=14), st.integers(51, 100), st.integers(0, 3))
+@given(st.lists(st.sets(st.integers(0, 7), min_size=1), min_size=1), st.integers(51, 100), st.integers(0, 3))
 def test_the_trie_finds_exactly_the_links(outlines, percent, first_stored):
     sets = [{40 * part + n for part in outline for n in range(5 * part + 1)} for outline in outlines]
     stored, probes = range(first_stored, len(sets)), np.arange(0, len(sets), 1 + first_stored % 2)

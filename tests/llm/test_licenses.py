@@ -40,7 +40,8 @@ BASE = {("cc", "by"): "cc-by", ("general", "public", "license"): "gpl", ("all",
 def base_places(text: str | None) -> tuple:
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
     found = {at: BASE[key] for at in range(len(words)) for key in BASE if tuple(words[at : at + len(key)]) == key}
-    return len(words), len(found), min(found, default=None), max(found, default=None), ",".join(sorted({*found.values()}))
+    labels = ",".join(sorted({*found.values()}))
+    return len(words), len(found), min(found, default=None), max(found, default=None), labels
 
 
 def test_notices_get_their_most_specific_label(spark):

@@ -9,7 +9,6 @@ from hypothesis import strategies as st
 from herdpool.llm import queries
 from herdpool.llm.packing import assemble_sequences, balance, pack_documents
 from tests.llm.corpus import documents, invented_line, stored_rows
-from tests.support import rows
 
 
 def filled(spans) -> Counter:
