@@ -5,6 +5,8 @@ Within k edits, only the 2k + 1 diagonals around the main one matter. One column
 string moves the band one step along the diagonal with a handful of word operations.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +15,9 @@ from herdpool.llm.expressions import let
 # The band, and the carry of its addition, must fit a 64-bit integer.
 MAX_EDITS = 30
 
-# A fold cannot stop early, so characters are taken in runs, and the runs after a failure are skipped.
-_RUN = 8
+# A fold cannot stop early, so characters are taken in runs, and the runs after a failure are skipped. Finding
+# a character means counting from the start of its string, so the short runs are cut from longer ones.
+_RUN_LENGTHS = (65536, 512, 8)
 
 
 def within_edits(left: Column, right: Column, max_edits: int) -> Column:
@@ -63,20 +66,19 @@ def _banded(rows: Column, columns: Column, k: int) -> Column:
         carried = (matches.bitwiseAND(plus) + plus).bitwiseXOR(plus)
         return let(carried.bitwiseOR(matches).bitwiseOR(minus).bitwiseAND(band), advance)
 
-    def run(before: Column, start: Column) -> Column:
-        top = F.greatest(start - k, F.lit(0))
+    def sweep(before: Column, part: Column, run_lengths: Sequence[int]) -> Column:
+        """Take the band through some ``columns``, given the ``rows`` from ``lead`` characters before them on."""
+        if not run_lengths:
+            return F.aggregate(_match_bits(part, k), before, step)
+        size, *finer = run_lengths
 
-        def match_bits(letters: Column, letter: Column, index: Column) -> Column:
-            first = index + F.least(start - k, F.lit(0))
-            bits = (F.when(F.get(letters, first + row) == letter, 1 << row).otherwise(0) for row in range(width))
-            return sum(bits, F.lit(0).cast("bigint"))
+        def run(reached: Column, start: Column) -> Column:
+            top = F.greatest(start + part["lead"] - k, F.lit(0))
+            own_rows = F.substr(part["rows"], top + 1, F.lit(size + 2 * k))
+            own = _part(own_rows, F.substr(part["columns"], start + 1, F.lit(size)), start + part["lead"] - top)
+            return F.when(reached["distance"] > k, reached).otherwise(let(own, lambda own: sweep(reached, own, finer)))
 
-        own_letters = F.array_remove(F.split(F.substr(columns, start + 1, F.lit(_RUN)), ""), "")
-        matches = let(
-            F.split(F.substr(rows, top + 1, F.lit(_RUN + 2 * k)), ""),
-            lambda letters: F.transform(own_letters, lambda letter, index: match_bits(letters, letter, index)),
-        )
-        return F.when(before["distance"] > k, before).otherwise(F.aggregate(matches, before, step))
+        return F.aggregate(F.sequence(F.lit(0), F.length(part["columns"]), F.lit(size)), before, run)
 
     def first_column(surplus: Column) -> Column:
         # The distance is followed along the diagonal that ends in the last cell, on which it never falls.
@@ -84,5 +86,21 @@ def _banded(rows: Column, columns: Column, k: int) -> Column:
         goal = F.call_function("shiftleft", F.lit(1).cast("bigint"), surplus + k)
         return state(band.bitwiseXOR(above), above, F.abs(surplus), goal)
 
-    starts = F.sequence(F.lit(0), F.length(columns), F.lit(_RUN))
-    return F.aggregate(starts, let(F.length(rows) - F.length(columns), first_column), run)["distance"]
+    start = let(F.length(rows) - F.length(columns), first_column)
+    return sweep(start, _part(rows, columns, F.lit(0)), _RUN_LENGTHS)["distance"]
+
+
+def _part(rows: Column, columns: Column, lead: Column) -> Column:
+    return F.struct(rows.alias("rows"), columns.alias("columns"), lead.alias("lead"))
+
+
+def _match_bits(part: Column, k: int) -> Column:
+    """For each column, which rows of its band have the same character."""
+
+    def bits(rows: Column, letter: Column, index: Column) -> Column:
+        top = index + part["lead"] - k
+        matches = (F.when(F.get(rows, top + row) == letter, 1 << row).otherwise(0) for row in range(2 * k + 1))
+        return sum(matches, F.lit(0).cast("bigint"))
+
+    columns = F.array_remove(F.split(part["columns"], ""), "")
+    return let(F.split(part["rows"], ""), lambda rows: F.transform(columns, lambda letter, at: bits(rows, letter, at)))

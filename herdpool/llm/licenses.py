@@ -73,16 +73,17 @@ def _detections(words: Column, places: Column, rules: Sequence[Rule], spellings:
         )
     table = constant(by_keyword, _RULES_BY_KEYWORD)
 
-    def spelled(first: Column, n_words: Column | int) -> Column:
-        text = _ascii_lower(F.array_join(F.slice(words, first + 1, n_words), " "))
+    def spelled(first: Column, last: Column) -> Column:
+        # Inside a lambda, slice() would copy all words of the text for each keyword.
+        picked = F.transform(F.sequence(first, last), lambda place: F.get(words, place))
+        text = _ascii_lower(F.array_join(picked, " "))
         for variant, standard in spellings.items():
             text = F.replace(text, F.lit(variant), F.lit(standard))
         return text
 
     def detect(place: Column) -> Column:
-        n_before = F.least(place, F.lit(REACH))
-        window = F.format_string(" %s @%s ", spelled(place - n_before, n_before), spelled(place, REACH + 1))
-        candidates = F.try_element_at(table, spelled(place, 1))
+        window = F.format_string(" %s @%s ", spelled(place - REACH, place - 1), spelled(place, place + REACH))
+        candidates = F.try_element_at(table, spelled(place, place))
         return F.when(candidates.isNotNull(), let(window, lambda window: _first_match(window, candidates, place)))
 
     return F.array_compact(F.transform(places, detect))

@@ -45,6 +45,7 @@ def brute_force(docs: list[tuple], k: int) -> list[tuple]:
 def test_the_bit_parallel_band_agrees_with_the_full_matrix(spark, k):
     random = Random(k)
     texts = ["".join(random.choices("abé😀", k=random.randint(0, 40 + 2 * k))) for _ in range(1500)]
+    texts += [text * 40 for text in texts[:60]]
     pairs = frame(spark, "a string, b string", [(a, misspelt(random, a, random.randint(0, 3 * k + 2))) for a in texts])
     verdicts = pairs.select(within_edits(F.col("a"), F.col("b"), k).alias("banded"), F.levenshtein("a", "b") <= k)
     assert set(rows(verdicts)) == {(False, False), (True, True)}
