@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.planning import constant
 from herdpool.models import folds
 from herdpool.operators.measurements import distinct_rows
+from herdpool.operators.skew import hash_sample
 from herdpool.session import run_concurrently
 from herdpool.storage.scratch import materialize
 from herdpool.template import FEEDER_SHEET
@@ -67,7 +68,7 @@ def apply_visit_model(gas: DataFrame, model: dict) -> DataFrame:
 
 def _fit_edges(gas: DataFrame, sample_rows: int) -> Edges:
     measures = gas.where(F.col("sheet") == FEEDER_SHEET).select(*MEASURES, "measured_at")
-    sample = measures.orderBy(F.xxhash64(*measures.columns)).limit(sample_rows).toArrow()
+    sample = hash_sample(measures, sample_rows, measures.columns).toArrow()
 
     def edges(values: np.ndarray) -> list[float]:
         cuts = np.percentile(values, _EDGE_PERCENTILES, method="higher") if len(values) else []

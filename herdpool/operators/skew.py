@@ -46,6 +46,16 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Column | str, values: Se
     return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in values))
 
 
+def hash_sample(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """At most ``n_rows`` rows, those whose keys hash lowest, whatever the partitioning. ``rows`` is read twice.
+
+    A plain top-n would send n rows from every task to one. A cut on the hash first leaves a few times n in all.
+    """
+    position = F.xxhash64(*keys) / 2.0**64 + 0.5
+    likely = position <= (2 * n_rows + 100) / max(rows.count(), 1)
+    return rows.where(likely).orderBy(F.xxhash64(*keys)).limit(n_rows)
+
+
 def id_block(name: str) -> Column:
     """Cut a column of ids that count up into blocks of 16,384 consecutive values."""
     return F.shiftright(name, _ID_BLOCK_BITS)
