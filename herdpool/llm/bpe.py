@@ -18,12 +18,14 @@ from herdpool.llm.ragged import bounded_batches
 from herdpool.llm.tokenizer import LONG_WORD_BYTES, WordTokenizer
 from herdpool.llm.transducer import Transducer, compile_transducer
 from herdpool.storage import files
-from herdpool.storage.scratch import scratch_folder
+from herdpool.storage.scratch import Workspace, scratch_folder
 
 LEXICON_WORDS = 200_000
 # Compiling a word costs as much as merging it about this often.
 LEXICON_MIN_COUNT = 8
 
+# Only words above a share of the corpus are ranked: at most this many for each that the lexicon takes.
+_RANKED_PER_WORD = 100
 _ENCODED = "doc_id bigint, ids array<int>"
 
 
@@ -52,8 +54,11 @@ def compile_lexicon(
     """
     spark = docs.sparkSession
     worthwhile = (F.col("n") >= min_count) & (F.octet_length("word") <= LONG_WORD_BYTES)
-    frequent = word_counts(docs, tokenizer).where(worthwhile).orderBy(F.desc("n"), "word").limit(max_words)
-    words = frequent.toArrow()["word"].combine_chunks().cast(pa.string())
+    with Workspace(spark) as work:
+        counts = work.keep(word_counts(docs, tokenizer).where(worthwhile))
+        least = (counts.agg(F.sum("n")).first()[0] or 0) // (_RANKED_PER_WORD * max(max_words, 1))
+        frequent = counts.where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(max_words)
+        words = frequent.toArrow()["word"].combine_chunks().cast(pa.string())
     path = f"{folder or scratch_folder(spark, 'lexicon')}/lexicon-{uuid.uuid4().hex}.arrow"
     entries = zip(words.to_pylist(), tokenizer.encode_words(words).to_pylist())
     files.create_file(spark, path, compile_transducer(entries))

@@ -44,13 +44,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINI
     than 0 and 1 and null ids are ignored; a document labelled both ways is bad; repeated rows count once. Without
     any labelled document, every score is one half.
     """
-    sample = (
-        labels.where(F.col("quality").cast("int").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.min(F.col("quality").cast("int")).alias("label"))
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_rows)
-    )
+    label = F.col("quality").cast("int")
+    marked = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.min(label).alias("label"))
+    sample = hash_sample(marked, max_rows, ["doc_id"])
     examples = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(sample), "doc_id")
@@ -58,8 +54,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINI
         .distinct()
     )
     table = examples.orderBy(F.xxhash64(*examples.columns)).limit(max_rows).drop("doc_id").toArrow()
-    label, *measures = (column.to_numpy() for column in table.columns)
-    return fit_additive_model(np.array(measures).T, label)
+    targets, *measures = (column.to_numpy() for column in table.columns)
+    return fit_additive_model(np.array(measures).T, targets)
 
 
 def score_documents(docs: DataFrame, model: AdditiveModel) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.planning import constant
 from herdpool.llm.expressions import indices
 from herdpool.llm.ragged import grouped, offsets_of
+from herdpool.operators.skew import hash_sample
 from herdpool.storage.scratch import Workspace
 
 # Components in one shard or block of queries: 16,384 vectors of 64 dimensions.
@@ -191,7 +192,7 @@ def _fit_tree(points: DataFrame, n_points: int, fit_top: Callable, shard_values:
     sphere, shard_rows = Sphere(math.sqrt(longest) or 1.0), max(1, shard_values // max(width, 1))
     n_cells = min(MAX_CELLS, math.ceil(n_points / (shard_rows * _CELL_FILL)))
     sample_rows = min(n_cells * SAMPLE_PER_CELL, 4 * shard_rows)
-    sample = points.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"]
+    sample = hash_sample(points, sample_rows, ["vec_id"]).toArrow()["vector"]
     return _Tree(fit_top(sphere.lift(_matrix(sample, width)), n_cells), sphere, width, shard_rows)
 
 
