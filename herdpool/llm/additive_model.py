@@ -45,6 +45,23 @@ class AdditiveModel:
         entries = (term.table.ravel()[term.cells(rows)] for term in self.terms)
         return _sigmoid(sum(entries, np.full(len(rows), self.intercept)))
 
+    def to_dict(self) -> dict:
+        """The model as plain values, such as ``herdpool.models.store.save_model`` takes."""
+        terms = [
+            {"features": term.features, "edges": [own.tolist() for own in term.edges], "table": term.table.tolist()}
+            for term in self.terms
+        ]
+        return {"intercept": self.intercept, "terms": terms}
+
+    @classmethod
+    def from_dict(cls, saved: dict) -> "AdditiveModel":
+        """The inverse of :meth:`to_dict`."""
+        terms = [
+            Term(tuple(term["features"]), tuple(map(np.array, term["edges"])), np.array(term["table"]))
+            for term in saved["terms"]
+        ]
+        return cls(saved["intercept"], terms)
+
 
 def fit_additive_model(rows: np.ndarray, labels: np.ndarray, cycles: int = 40, n_pairs: int = 6) -> AdditiveModel:
     """Fit labels of 0 and 1: first the single features, then the pairs that best explain what is left.

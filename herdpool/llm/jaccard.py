@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdpool.llm.expressions import indices, text_or_empty
@@ -73,6 +73,36 @@ def drop_near_duplicates(
     return rows.join(leaders.union(blank), "first", "left_semi").select("row.*")
 
 
+def link_counts(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT, slice_shingles: int = SLICE_SHINGLES
+) -> DataFrame:
+    """For every row: ``doc_id`` and ``n_links``, the other rows that it links with as in :func:`similarity_classes`.
+
+    Links are counted where they are found, so no pairs are written, and copies cost nothing. But every slice of a
+    group has to meet every other: unlike for the classes, the work grows with the square of a family of near copies.
+    """
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        nodes, n_copies, n_links = tile["node"].to_numpy(), tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        # Two sets may meet in several groups. Their link counts in the first.
+        earlier = [set(groups) for groups in tile["earlier_groups"].to_pylist()]
+        for row, linked in _links_in_tile(tile, shingle_words, percent):
+            others = linked[nodes[linked] != nodes[row]].tolist()
+            n_links[row] = n_copies[[other for other in others if earlier[row].isdisjoint(earlier[other])]].sum()
+        return pa.table({"node": nodes, "n_links": n_links})
+
+    with Workspace(docs.sparkSession) as work:
+        texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
+        before = Window.partitionBy("node").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+        sliced = _sliced(members, slice_shingles).withColumn("earlier_groups", F.collect_list("group").over(before))
+        sliced = work.keep(sliced.withColumn("n_others", F.col("n_slices")))
+        tiles = _tiles(sliced, sliced).join(candidates, "node").groupBy("group", "tile")
+        found = tiles.applyInArrow(count_links, "node bigint, n_links bigint").groupBy("node").sum("n_links")
+        total = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("sum(n_links)")).otherwise(0)
+        by_text = work.result(texts.join(found, "node", "left").select("digest", total.alias("n_links")))
+    return docs.select("doc_id", _digest().alias("digest")).join(by_text, "digest").drop("digest")
+
+
 def _digest() -> Column:
     """128 bits that stand for the text."""
     return F.unhex(F.substring(F.sha2(text_or_empty(), 256), 1, 32))
@@ -80,20 +110,9 @@ def _digest() -> Column:
 
 def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_shingles: int) -> DataFrame:
     """The ``digest`` and set ``size`` of each distinct text, and id and digest of the ``first`` in its component."""
-    if shingle_words < 1 or not 50 < percent <= 100:
-        raise ValueError("Give at least one word for each shingle, and a percent above 50 and up to 100.")
     with Workspace(docs.sparkSession) as work:
-        distinct = docs.groupBy(text_or_empty().alias("text")).agg(F.min("doc_id").cast("bigint").alias("doc_id"))
-        texts = work.keep(
-            distinct.mapInArrow(
-                partial(_add_prefixes, shingle_words=shingle_words, percent=percent),
-                "text string, doc_id bigint, size int, prefix array<bigint>",
-            ).withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()})
-        )
-        members = work.keep(_groups(texts, percent, work))
-        candidates = work.keep(possibly_matching(texts.select("node", "text"), members, "node"))
+        texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
         join_tiles = partial(_join_tiles, candidates=candidates, shingle_words=shingle_words, percent=percent)
-
         sliced, n_split = work.keep_counting(_sliced(members, slice_shingles), F.col("n_slices") > 1)
         within = sliced.withColumns({"tile": F.array("slice"), "probes": F.lit(True), "stored": F.lit(True)})
         labels = connected_components(join_tiles(within))
@@ -109,6 +128,25 @@ def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_s
         return work.result(lookup(nodes, firsts, ["component"]).select("digest", "size", "first"))
 
 
+def _grouped_texts(
+    docs: DataFrame, shingle_words: int, percent: int, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The distinct texts as nodes, the members of the :func:`_groups`, and the texts of at least those members."""
+    if shingle_words < 1 or not 50 < percent <= 100:
+        raise ValueError("Give at least one word for each shingle, and a percent above 50 and up to 100.")
+    prefixed = (
+        docs.groupBy(text_or_empty().alias("text"))
+        .agg(F.min("doc_id").cast("bigint").alias("doc_id"), F.count("*").alias("n_copies"))
+        .mapInArrow(
+            partial(_add_prefixes, shingle_words=shingle_words, percent=percent),
+            "text string, doc_id bigint, n_copies bigint, size int, prefix array<bigint>",
+        )
+    )
+    texts = work.keep(prefixed.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
+    members = work.keep(_groups(texts, percent, work))
+    return texts, members, work.keep(possibly_matching(texts.select("node", "n_copies", "text"), members, "node"))
+
+
 def _spare_percent(percent: int) -> int:
     """Less than the share of its keys that a set is sure to have in common with one that it links to."""
     return min(_SPARE_PERCENT, percent - 50)
@@ -193,13 +231,22 @@ def _tiles_between_slices(members: DataFrame, labels: DataFrame, slice_shingles:
     strays = strays.select("group", "node", "size", F.col("n_slices").alias("n_others"))
     strays = work.keep(_sliced(strays, slice_shingles, least_members=1))
     stored = lookup(members, strays.groupBy("group").agg(F.max("n_slices").alias("n_others")), ["group"], "inner")
+    return _tiles(strays, stored.select(*strays.columns))
+
+
+def _tiles(probing: DataFrame, stored: DataFrame) -> DataFrame:
+    """Copy each row into the ``tile`` of its ``slice`` with each of the ``n_others`` slices of the other side."""
 
     def side(rows: DataFrame, tile: Column, probes: bool) -> DataFrame:
-        return rows.withColumn("other", F.explode(indices(F.col("n_others")))).select(
-            "group", "node", tile.alias("tile"), F.lit(probes).alias("probes"), F.lit(not probes).alias("stored")
-        )
+        copies = rows.withColumn("other", F.explode(indices(F.col("n_others"))))
+        return copies.withColumns({"tile": tile, "probes": F.lit(probes), "stored": F.lit(not probes)})
+
+    return side(probing, F.array("slice", "other"), True).unionByName(side(stored, F.array("other", "slice"), False))
+
 
-    return side(strays, F.array("slice", "other"), True).union(side(stored, F.array("other", "slice"), False))
+def _links_in_tile(tile: pa.Table, shingle_words: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    probes, stored = (np.flatnonzero(tile[side]) for side in ("probes", "stored"))
+    return SetTrie(shingle_sets(tile["text"].combine_chunks(), shingle_words), stored).links(probes, percent)
 
 
 def _join_tiles(tiles: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -207,10 +254,8 @@ def _join_tiles(tiles: DataFrame, candidates: DataFrame, shingle_words: int, per
 
     def spanning_forest(tile: pa.Table) -> pa.Table:
         nodes = tile["node"].to_numpy()
-        probes, stored = (np.flatnonzero(tile[side]) for side in ("probes", "stored"))
         roots = np.arange(len(nodes))
-        trie = SetTrie(shingle_sets(tile["text"].combine_chunks(), shingle_words), stored)
-        for row, linked in trie.links(probes, percent):
+        for row, linked in _links_in_tile(tile, shingle_words, percent):
             joined = np.zeros(len(nodes), bool)
             joined[roots[linked]] = True
             roots[joined[roots]] = roots[row]

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from herdpool.llm import queries
 from herdpool.llm.definitions import SIMILARITY_COMPONENTS_SQL
-from herdpool.llm.jaccard import drop_near_duplicates, similarity_classes
+from herdpool.llm.jaccard import drop_near_duplicates, link_counts, similarity_classes
 from herdpool.llm.set_trie import SetTrie
 from tests.llm.corpus import documents, invented_line, invented_words, run_corpus_sql
 from tests.support import assert_same_table, rows
@@ -17,12 +17,14 @@ from tests.support import assert_same_table, rows
 def brute_force(texts: list[str], n: int, percent: int) -> list[tuple]:
     split = [text.encode().lower().split() for text in texts]
     sets = [{tuple(words[at : at + n]) for at in range(max(1, len(words) - n + 1))} - {()} for words in split]
-    labels = list(range(len(texts)))
+    labels, n_links = list(range(len(texts))), [0] * len(texts)
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
-        if left and labels[a] != labels[b] and 100 * len(left & right) >= percent * len(left | right):
+        if left and 100 * len(left & right) >= percent * len(left | right):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
-    return [(doc_id, len(sets[doc_id]), label) for doc_id, label in enumerate(labels)]
+            n_links[a] += 1
+            n_links[b] += 1
+    return [(doc_id, len(sets[doc_id]), label, n_links[doc_id]) for doc_id, label in enumerate(labels)]
 
 
 def edited(random: Random, words: list[str], n_edits: int) -> list[str]:
@@ -45,7 +47,7 @@ def test_the_trie_finds_exactly_the_links(outlines, percent, first_stored):
 
 
 @pytest.mark.parametrize("n_words, percent, slice_shingles", [(4, 85, 400_000), (5, 80, 4000), (1, 55, 4000)])
-def test_components_match_brute_force(spark, n_words, percent, slice_shingles):
+def test_components_and_link_counts_match_brute_force(spark, n_words, percent, slice_shingles):
     random = Random(percent)
     texts = []
     for length in [*range(1, 30), *range(30, 200, 2)]:
@@ -55,8 +57,9 @@ def test_components_match_brute_force(spark, n_words, percent, slice_shingles):
     texts += [edited(random, hot, random.randint(0, 3)) for _ in range(120)]
     texts += [chain := edited(random, chain, 1) for _ in range(40)]
     texts += [passage + invented_words(random, random.randint(5, 40)) for _ in range(40)]
-    texts = [" ".join(words) for words in random.sample(texts, len(texts))]
-    found = similarity_classes(documents(spark, enumerate(texts)), n_words, percent, slice_shingles)
+    texts = [" ".join(words) for words in [*random.sample(texts, len(texts)), *texts[::20], [], []]]
+    arguments = documents(spark, enumerate(texts)), n_words, percent, slice_shingles
+    found = similarity_classes(*arguments).join(link_counts(*arguments), "doc_id")
     assert rows(found) == brute_force(texts, n_words, percent)
 
 

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from herdpool.llm import quality, queries
-from herdpool.llm.additive_model import fit_additive_model
+from herdpool.llm.additive_model import AdditiveModel, fit_additive_model
 from herdpool.llm.expressions import text_or_empty
+from herdpool.models.store import load_model, save_model
 from tests.llm.corpus import documents, invented_line, stored_rows, with_clashing_columns
 from tests.support import frame, rows
 
@@ -34,6 +35,14 @@ def test_only_a_pair_learns_an_interaction():
     assert held_out_accuracy(same_sign, n_pairs=1) > 0.95
 
 
+def test_a_saved_model_scores_the_same(spark, folder):
+    features = np.random.default_rng(0).normal(size=(300, 3))
+    model = fit_additive_model(features, (features[:, 0] > features[:, 1]).astype(int))
+    save_model(spark, model.to_dict(), folder)
+    loaded = AdditiveModel.from_dict(load_model(spark, folder))
+    assert (loaded.probabilities(features) == model.probabilities(features)).all()
+
+
 def test_measures_of_a_small_text(spark):
     docs = documents(spark, [(1, "Go go go 12!\n\nend #.\nend #.")])
     assert docs.select(quality.text_measures(text_or_empty())).first()[0].asDict() == pytest.approx(
