@@ -6,6 +6,7 @@ from herdpool.plans.export import current_exports
 from herdpool.storage.versions import read_published
 from herdpool.streaming.gate import gate_table
 from tests.support import arrow_table, rows, status_save
+from tests.workbook_builder import build_workbook, checklist
 
 
 def test_queries_are_listed_with_their_purpose(capsys):
@@ -34,3 +35,17 @@ def test_a_stream_takes_in_what_has_arrived(spark, tmp_path, folder):
     pq.write_table(arrow_table("checklists", [status_save(1, 7, "2026-03-01")]), tmp_path / "checklists/a.parquet")
     main(["stream", "checklist_gate", str(tmp_path), folder])
     assert rows(gate_table(spark, folder).read(), "study_seq", "passed") == [(7, True)]
+
+
+def test_an_exporting_query_can_be_rerun_into_its_own_output(spark, data_root, folder):
+    for _ in range(2):
+        main(["run", "xlsx_round_trip", str(data_root / "sf0.001"), "--output", folder])
+    assert [each.stem for each in current_exports(spark, folder)] == ["animals"]
+
+
+def test_a_folder_of_workbooks_is_pooled(spark, data_dir, tmp_path, folder):
+    (tmp_path / "in").mkdir()
+    content = build_workbook({"Checklist": checklist(), "IntakePerDay": {1: ["Animal ID", "DMI (kg)"], 2: [7, 21.5]}})
+    (tmp_path / "in/001_A_1.xlsx").write_bytes(content)
+    main(["pool", str(tmp_path / "in"), data_dir, folder, "--gate-run-id", "g", "--ingest-run-id", "i"])
+    assert rows(read_published(spark, folder, "intake_records.parquet"), "animal_id", "dmi_kg") == [(7, 21.5)]
