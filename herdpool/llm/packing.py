@@ -8,6 +8,7 @@ cost that still has room. A piece that fits nowhere is cut, so a pool wastes les
 import heapq
 from collections.abc import Iterator, Sequence
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +27,15 @@ END_OF_DOCUMENT = 1
 # The length at which attention costs as much as the dense layers: six times a model width of 1,024.
 ATTENTION_PARITY = 6144
 POOL_BYTES = 16 << 20
+# A shuffle into many more parts than this drowns in its own blocks.
+MAX_TASKS = 50_000
 
 # Ids are stored as training loaders map them: little-endian unsigned 32-bit integers.
 _ID = np.dtype("<u4")
 # What a document adds to a pool besides its text.
 _BOOKKEEPING_BYTES = 64
+# Ids take more room than their text. A pool is closed when it holds this many times the planned bytes.
+_POOL_ROOM = 2
 _CUT_SCHEMA = "doc_id bigint, doc_tokens bigint, start bigint, ids binary"
 _PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -54,6 +59,7 @@ def pack_documents(
     end_id: int = END_OF_DOCUMENT,
     attention_parity: float = ATTENTION_PARITY,
     pool_bytes: int = POOL_BYTES,
+    max_tasks: int = MAX_TASKS,
     lexicon: str | None = None,
 ) -> DataFrame:
     """Pack the ids of each ``text``, followed by ``end_id``, into sequences of at most ``capacity`` tokens.
@@ -62,18 +68,24 @@ def pack_documents(
     document, ``sequence_id``, ``offset`` in the sequence, and ``ids`` as little-endian 32-bit integers. Every id
     lies in exactly one piece, and pieces follow each other without gaps. Sequence ids are unique but may skip.
 
-    A pool holds about ``pool_bytes`` of text. A null or empty text is the end id alone, and a long text takes as
-    many sequences as it needs. Every row is packed, also a repeated one or one with a null id. Pieces of equal
-    length go in order of ``doc_id``, and equal costs to the lower sequence. No rows give no pieces.
+    A pool holds about ``pool_bytes`` of text, and beyond ``max_tasks`` pools a task packs several in turn.
+
+    A null or empty text is the end id alone, and a long text takes as many sequences as it needs. Every row is
+    packed, also a repeated one or one with a null id. Pieces of equal length go in the order of a hash of their
+    ``doc_id``, and equal costs to the lower sequence. No rows give no pieces.
     """
     n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()) + _BOOKKEEPING_BYTES)).first()[0] or 1
     n_pools = -(-n_bytes // pool_bytes)
+    n_tasks = min(n_pools, max_tasks)
+    pack = partial(_pack_pools, n_tasks=n_tasks, pool_bytes=pool_bytes, capacity=capacity, parity=attention_parity)
     return (
         map_encoded(docs, tokenizer, partial(_cut_documents, capacity=capacity, end_id=end_id), _CUT_SCHEMA, lexicon)
-        # Round-robin dealing has no key to be skewed, and gives every pool the same mix of lengths and sources.
-        .repartition(n_pools)
-        .withColumn("pool", F.spark_partition_id())
-        .mapInArrow(partial(_pack_pool, n_pools=n_pools, capacity=capacity, parity=attention_parity), _PIECE_SCHEMA)
+        # Dealing in turn has no key to be skewed, and gives every task the same mix of lengths and sources.
+        .repartition(n_tasks)
+        # Rows arrive in any order. This one mixes them, and makes a task that is run again give the same sequences.
+        .sortWithinPartitions(F.xxhash64("doc_id", "start"), "doc_tokens", "ids")
+        .withColumn("task", F.spark_partition_id())
+        .mapInArrow(pack, _PIECE_SCHEMA)
     )
 
 
@@ -143,28 +155,40 @@ def _cut_documents(batch: pa.RecordBatch, capacity: int, end_id: int) -> pa.Reco
     )
 
 
-def _pack_pool(
-    batches: Iterator[pa.RecordBatch], n_pools: int, capacity: int, parity: float
+def _pack_pools(
+    batches: Iterator[pa.RecordBatch], n_tasks: int, pool_bytes: int, capacity: int, parity: float
 ) -> Iterator[pa.RecordBatch]:
-    batches = list(batches)
-    if not batches:
-        return
-    pool = pa.Table.from_batches(batches)
-    # Rows arrive in any order. Sorting them makes a task that is run again give the same sequences.
-    order = pc.sort_indices(pool, [(name, "ascending") for name in pool.column_names]).to_numpy()
-    lengths = pc.binary_length(pool["ids"]).to_numpy()[order] // _ID.itemsize
-    item, start, length, sequence, offset = np.array(balance(lengths.tolist(), capacity, parity)).T
-    in_sequence_order = np.lexsort((offset, sequence))
-    item, start, length, sequence, offset = (x[in_sequence_order] for x in (item, start, length, sequence, offset))
-    rows, ids = order[item], pool["ids"].to_pylist()
-    spans = zip(rows.tolist(), (start * _ID.itemsize).tolist(), ((start + length) * _ID.itemsize).tolist())
-    pieces = {
-        "doc_id": pool["doc_id"].take(rows),
-        "start": pool["start"].to_numpy()[rows] + start,
-        "length": length,
-        "doc_tokens": pool["doc_tokens"].take(rows),
-        "sequence_id": sequence * n_pools + pool["pool"][0].as_py(),
-        "offset": offset,
-        "ids": pa.array([ids[row][first:end] for row, first, end in spans], pa.binary()),
-    }
-    yield from pa.table(pieces).to_batches()
+    n_sequences = 0
+    for pool in _pools(batches, _POOL_ROOM * pool_bytes):
+        lengths = pc.binary_length(pool["ids"]).to_numpy() // _ID.itemsize
+        placements = sorted(balance(lengths.tolist(), capacity, parity), key=attrgetter("sequence", "offset"))
+        rows, start, length, sequence, offset = np.array(placements).T
+        ids = pool["ids"].to_pylist()
+        spans = zip(rows.tolist(), (start * _ID.itemsize).tolist(), ((start + length) * _ID.itemsize).tolist())
+        pieces = {
+            "doc_id": pool["doc_id"].take(rows),
+            "start": pool["start"].to_numpy()[rows] + start,
+            "length": length,
+            "doc_tokens": pool["doc_tokens"].take(rows),
+            "sequence_id": (n_sequences + sequence) * n_tasks + pool["task"][0].as_py(),
+            "offset": offset,
+            "ids": pa.array([ids[row][first:end] for row, first, end in spans], pa.binary()),
+        }
+        n_sequences += sequence[-1] + 1
+        yield from pa.table(pieces).to_batches()
+
+
+def _pools(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
+    """Cut a task's pieces into tables of ``max_bytes``, give or take a piece."""
+    held, room = [], max_bytes
+    for batch in batches:
+        while len(batch):
+            sizes = np.cumsum(pc.binary_length(batch["ids"]).to_numpy() + _BOOKKEEPING_BYTES)
+            n_taken = min(int(np.searchsorted(sizes, room)) + 1, len(batch))
+            held.append(batch[:n_taken])
+            batch, room = batch[n_taken:], room - sizes[n_taken - 1]
+            if room <= 0:
+                yield pa.Table.from_batches(held)
+                held, room = [], max_bytes
+    if held:
+        yield pa.Table.from_batches(held)

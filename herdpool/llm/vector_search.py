@@ -34,7 +34,7 @@ SAMPLE_PER_CELL = 64
 # Cells are planned smaller than a shard, so that few have to be cut.
 _CELL_FILL = 0.75
 _ROUTED_TOGETHER = 128
-_TASKS_PER_GROUP = 3
+_TASKS_PER_GROUP, _MAX_TASKS = 3, 50_000
 
 
 @dataclass(frozen=True)
@@ -272,6 +272,7 @@ def _search_shards(points: DataFrame, visits: DataFrame, tree: _Tree, cells: _Ce
         f"found array<struct<vec_id: bigint, score: {number}>>"
     )
     # Searching takes far longer than its few bytes suggest, so Spark must not merge these tasks by size.
-    n_tasks = _TASKS_PER_GROUP * sum(shards * blocks for shards, blocks in zip(cells.n_shards, n_blocks))
+    n_groups = sum(shards * blocks for shards, blocks in zip(cells.n_shards, n_blocks))
+    n_tasks = min(_TASKS_PER_GROUP * n_groups, _MAX_TASKS)
     shards, blocks = (side.repartition(n_tasks, *keys).groupBy(*keys) for side in (points, visits))
     return shards.cogroup(blocks).applyInArrow(search_shard, schema)

@@ -3,6 +3,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -50,9 +51,11 @@ def test_the_corpus_is_packed_whole(spark, data_dir, library):
     assert max(used.values()) == 2048 and len(used) * 2048 - used.total() < 2048
 
 
-def test_odd_rows_are_packed_in_several_pools(spark, tokenizer, library):
+@pytest.mark.parametrize("max_tasks", [1, 100])
+def test_odd_rows_are_packed_in_several_pools(spark, tokenizer, library, max_tasks):
     given_rows = [(None, "cow"), (1, None), (2, ""), (3, invented_line(Random(0), 900)), *[(4, "the same row")] * 90]
-    pieces = pack_documents(documents(spark, given_rows), tokenizer, capacity=32, pool_bytes=3000).collect()
+    docs = documents(spark, given_rows)
+    pieces = pack_documents(docs, tokenizer, capacity=32, pool_bytes=3000, max_tasks=max_tasks).collect()
     expected = [(doc_id, at) for doc_id, text in given_rows for at in enumerate([*library.encode(text or "").ids, 1])]
     found = [(p.doc_id, at) for p in pieces for at in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start)]
     assert Counter(found) == Counter(expected)
