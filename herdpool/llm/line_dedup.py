@@ -45,9 +45,8 @@ def deduplicate_lines(docs: DataFrame, **options: int) -> DataFrame:
 
     The other lines keep their order and spelling. A null text stays null, and a text may become empty.
     """
-    return _with_removals(docs, options).select(
-        F.col("row").withField("text", _without_removed(F.col("row.text"))).alias("row")
-    ).select("row.*")
+    rewritten = F.col("row").withField("text", _without_removed(F.col("row.text")))
+    return _with_removals(docs, options).select(rewritten.alias("row")).select("row.*")
 
 
 def line_dedup_report(docs: DataFrame, **options: int) -> DataFrame:
@@ -279,7 +278,9 @@ def _bigram_parities(line: Column) -> Column:
 
 def _with_removals(docs: DataFrame, options: dict[str, int]) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), _document().alias("document"))
-    joined = rows.join(repeated_lines(docs, **options), "document", "left")
+    # The removals grow with the corpus and take far more memory than their files suggest, so they are not broadcast.
+    # They are small beside the texts, though, which a hash join saves from being sorted.
+    joined = rows.join(repeated_lines(docs, **options).hint("shuffle_hash"), "document", "left")
     return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
