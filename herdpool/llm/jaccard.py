@@ -4,9 +4,9 @@
 2. A prefix filter sends sets that could link to a common group. Its keys are pairs of shingles that are neighbours
    in hash order. In a large corpus most single shingles recur by chance, but such pairs hardly ever do.
 3. Each group is joined with itself in a :mod:`~herdpool.llm.set_trie`, and gives a spanning forest, not its pairs.
-   A large group is first joined slice by slice. Only its members that this leaves outside the group's main
-   component, and that have few shingles of their own, then meet the other slices. So a huge family of near copies
-   takes linear work, and so do many unlike documents around one passage.
+   A large group is first joined slice by slice. Two members of different slices then meet only if one is still
+   outside the group's main component, and one has few shingles of its own. So a huge family of near copies takes
+   linear work, and so do the fillings of a template and many unlike documents around one passage.
 4. Connected components of the forests give the result.
 
 Shingles are compared by 64-bit hashes and texts by their SHA-256 digests.
@@ -37,6 +37,9 @@ SLICE_SHINGLES = 400_000
 _LEAST_WEIGHT = 400
 # Prefixes are longer than they need be by this share of the set, so that its commonest keys can be left out.
 _SPARE_PERCENT = 6
+# The bits of a member's ``kind``. Two members that share a bit need not meet: two settled ones are in one component
+# already, and two loose ones have too many shingles of their own to link.
+_SETTLED, _LOOSE = 1, 2
 
 
 def similarity_classes(
@@ -83,20 +86,21 @@ def link_counts(
     """
 
     def count_links(tile: pa.Table) -> pa.Table:
-        nodes, n_copies, n_links = tile["node"].to_numpy(), tile["n_copies"].to_numpy(), np.zeros(len(tile), np.int64)
+        n_copies, is_stored = tile["n_copies"].to_numpy(), tile["stored"].to_numpy()
+        n_links = np.zeros(len(tile), np.int64)
         # Two sets may meet in several groups. Their link counts in the first.
         earlier = [set(groups) for groups in tile["earlier_groups"].to_pylist()]
         for row, linked in _links_in_tile(tile, shingle_words, percent):
-            others = linked[nodes[linked] != nodes[row]].tolist()
-            n_links[row] = n_copies[[other for other in others if earlier[row].isdisjoint(earlier[other])]].sum()
-        return pa.table({"node": nodes, "n_links": n_links})
+            others = linked[[earlier[row].isdisjoint(earlier[other]) for other in linked.tolist()]]
+            n_links[row] += n_copies[others].sum()
+            n_links[others[~is_stored[others]]] += n_copies[row]
+        return pa.table({"node": tile["node"], "n_links": n_links})
 
     with Workspace(docs.sparkSession) as work:
         texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
         before = Window.partitionBy("node").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
         sliced = _sliced(members, slice_shingles).withColumn("earlier_groups", F.collect_list("group").over(before))
-        sliced = work.keep(sliced.withColumn("n_others", F.col("n_slices")))
-        tiles = _tiles(sliced, sliced).join(candidates, "node").groupBy("group", "tile")
+        tiles = _tiles(work.keep(sliced)).join(candidates, "node").groupBy("group", "tile")
         found = tiles.applyInArrow(count_links, "node bigint, n_links bigint").groupBy("node").sum("n_links")
         total = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("sum(n_links)")).otherwise(0)
         by_text = work.result(texts.join(found, "node", "left").select("digest", total.alias("n_links")))
@@ -114,12 +118,12 @@ def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_s
         texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
         join_tiles = partial(_join_tiles, candidates=candidates, shingle_words=shingle_words, percent=percent)
         sliced, n_split = work.keep_counting(_sliced(members, slice_shingles), F.col("n_slices") > 1)
-        within = sliced.withColumns({"tile": F.array("slice"), "probes": F.lit(True), "stored": F.lit(True)})
+        within = sliced.withColumns({"tile": F.col("slice"), "probes": F.lit(True), "stored": F.lit(True)})
         labels = connected_components(join_tiles(within))
         if n_split:
             linkable = _linkable(sliced.where(F.col("n_slices") > 1), candidates, shingle_words, percent)
-            between = _tiles_between_slices(linkable, labels, slice_shingles, work)
-            labels = connected_components(labels.union(join_tiles(between)))
+            by_kind = work.keep(_sliced(_with_settled(linkable, labels, work), slice_shingles, least_members=1))
+            labels = connected_components(labels.union(join_tiles(_tiles(by_kind))))
 
         nodes = texts.select("doc_id", "digest", "size", F.col("node").alias("component"))
         nodes = work.keep(relabel(nodes, "component", labels))
@@ -143,7 +147,7 @@ def _grouped_texts(
         )
     )
     texts = work.keep(prefixed.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
-    members = work.keep(_groups(texts, percent, work))
+    members = work.keep(_groups(texts, percent, work)).withColumn("kind", F.lit(0))
     return texts, members, work.keep(possibly_matching(texts.select("node", "n_copies", "text"), members, "node"))
 
 
@@ -191,15 +195,20 @@ def _groups(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
 
 
 def _sliced(members: DataFrame, slice_shingles: int, least_members: int = 2) -> DataFrame:
-    """Add the ``slice`` of each member, and the ``n_slices`` that its group fills."""
+    """Add the ``slice`` of each member, and the ``n_slices`` that those of its ``kind`` in its group fill."""
+    keys, n = ["group", "kind"], F.count("*")
     n_slices = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / slice_shingles)
-    counts = members.groupBy("group").agg(F.least(n_slices, F.count("*")).alias("n_slices"), F.count("*").alias("n"))
-    counted = lookup(members, counts.where(F.col("n") >= least_members).drop("n"), ["group"], "inner")
-    return counted.withColumn("slice", F.pmod(F.xxhash64("node", "group"), "n_slices"))
+    counts = members.groupBy(*keys).agg(F.least(n_slices, n).alias("n_slices"), n.alias("n"))
+    counted = lookup(members, counts.where(F.col("n") >= least_members).drop("n"), keys, "inner")
+    return counted.withColumn("slice", F.pmod(F.xxhash64("node", "group"), "n_slices").cast("int"))
 
 
 def _linkable(members: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The members that could still reach the threshold without the shingles that no other member has."""
+    """The members that could still reach the threshold without the private shingles, which no other member has.
+
+    Linked sets differ in at most ``(1 - threshold) / (1 + threshold)`` of their summed sizes. A member is loose if
+    its private shingles alone are more than that share of its own size, so it links with no other loose one.
+    """
 
     def explode_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text"):
@@ -216,32 +225,35 @@ def _linkable(members: DataFrame, candidates: DataFrame, shingle_words: int, per
         .groupBy("node")
         .agg(F.count("*").alias("n_private"))
     )
-    size = F.col("size").cast("bigint")
-    possible = members.join(private, "node", "left").where(100 * (size - F.zeroifnull("n_private")) >= percent * size)
-    return possible.select("group", "node", "size")
+    size, n_private = F.col("size").cast("bigint"), F.zeroifnull("n_private")
+    kind = F.when((100 + percent) * n_private > (100 - percent) * size, _LOOSE).otherwise(0)
+    possible = members.join(private, "node", "left").where(100 * (size - n_private) >= percent * size)
+    return possible.select("group", "node", "size", kind.alias("kind"))
 
 
-def _tiles_between_slices(members: DataFrame, labels: DataFrame, slice_shingles: int, work: Workspace) -> DataFrame:
-    """Let each slice of a group's strays, those outside its largest component, probe each slice of the group."""
+def _with_settled(members: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """Mark the members of each group's largest component as settled."""
     members = work.keep(relabel(members.withColumn("component", F.col("node")), "component", labels))
-    members = work.keep(_sliced(members, slice_shingles))
     sizes = members.groupBy("group", "component").count()
     largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    strays = lookup(members, largest, ["group"]).where(F.col("component") != F.col("largest"))
-    strays = strays.select("group", "node", "size", F.col("n_slices").alias("n_others"))
-    strays = work.keep(_sliced(strays, slice_shingles, least_members=1))
-    stored = lookup(members, strays.groupBy("group").agg(F.max("n_slices").alias("n_others")), ["group"], "inner")
-    return _tiles(strays, stored.select(*strays.columns))
-
+    settled = F.when(F.col("component") == F.col("largest"), _SETTLED).otherwise(0)
+    return lookup(members, largest, ["group"]).select("group", "node", "size", (F.col("kind") + settled).alias("kind"))
 
-def _tiles(probing: DataFrame, stored: DataFrame) -> DataFrame:
-    """Copy each row into the ``tile`` of its ``slice`` with each of the ``n_others`` slices of the other side."""
 
-    def side(rows: DataFrame, tile: Column, probes: bool) -> DataFrame:
-        copies = rows.withColumn("other", F.explode(indices(F.col("n_others"))))
-        return copies.withColumns({"tile": tile, "probes": F.lit(probes), "stored": F.lit(not probes)})
+def _tiles(sliced: DataFrame) -> DataFrame:
+    """Copy each member into the ``tile`` of its slice with each slice of its group that it has to meet.
 
-    return side(probing, F.array("slice", "other"), True).unionByName(side(stored, F.array("other", "slice"), False))
+    Two slices meet once: the lower ``probes`` and the higher is ``stored``. A slice that meets itself does both.
+    """
+    kinds = sliced.groupBy("group", F.col("kind").alias("other_kind")).agg(F.max("n_slices").alias("n_others"))
+    own, other = F.array("kind", "slice"), F.array("other_kind", "other_slice")
+    return (
+        lookup(sliced, kinds, ["group"], "inner")
+        .where(F.col("kind").bitwiseAND(F.col("other_kind")) == 0)
+        .withColumn("other_slice", F.explode(indices(F.col("n_others"))))
+        .withColumn("tile", F.concat(F.least(own, other), F.greatest(own, other)))
+        .withColumns({"probes": own <= other, "stored": own >= other})
+    )
 
 
 def _links_in_tile(tile: pa.Table, shingle_words: int, percent: int) -> Iterator[tuple[int, np.ndarray]]:

@@ -72,6 +72,19 @@ def test_a_tie_with_the_threshold_links(spark):
     assert rows(found, "doc_id", "component_id") == [(doc_id, doc_id // 2 * 2) for doc_id in range(120)]
 
 
+def test_fillings_of_a_template_link_only_through_the_few_short_ones(spark):
+    def family(name: str, filling_lengths: list[int]) -> list[str]:
+        template = [f"{name}{at}" for at in range(102)]
+        fillings = ([f"{name}{row}x{at}" for at in range(length)] for row, length in enumerate(filling_lengths))
+        return [" ".join(template + filling) for filling in fillings]
+
+    # Two fillings of 18 words in all tie with the threshold.
+    texts = [*family("a", [10] * 60 + [9, 9]), *family("b", [11, 12] * 30 + [7]), *family("c", [18, 19] * 30 + [0])]
+    expected = [row[:3] for row in brute_force(texts, 1, 85)]
+    assert len({component for *_, component in expected}) == 61 + 31 + 31
+    assert rows(similarity_classes(documents(spark, enumerate(texts)), 1, 85, slice_shingles=2000)) == expected
+
+
 def test_odd_rows_get_their_class_and_one_of_each_stays(spark):
     long_text = invented_line(Random(0), 60_004)
     cases = [
