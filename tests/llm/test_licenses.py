@@ -1,4 +1,5 @@
 import re
+from random import Random
 
 import pytest
 
@@ -44,6 +45,34 @@ def base_places(text: str | None) -> tuple:
     return len(words), len(found), min(found, default=None), max(found, default=None), labels
 
 
+def wordings(rule: Rule, random: Random) -> set[str]:
+    """Made-up texts that a signature matches, with random choices among its alternatives and optional parts."""
+
+    def chosen(group: re.Match) -> str:
+        least, most = (0, 1) if group["optional"] else (int(group["least"] or 1), int(group["most"] or 1))
+        return random.choice(group["choices"].split("|")) * random.randint(least, most)
+
+    def wording() -> str:
+        text = re.sub(r"\(\?<?![^()]*\)", "", rule.pattern).replace(r"\S+", "thing").replace("[0-9]{2}", "99")
+        text = re.sub(r"\[(\w+)\]", lambda letters: random.choice(letters[1]), text)
+        text = re.sub(r"([\w ])\?", r"(\1)?", text)
+        while "(" in text:
+            text = re.sub(r"\((?P<choices>[^()]*)\)((?P<optional>\?)|\{(?P<least>\d+),(?P<most>\d+)\})?", chosen, text)
+        return text
+
+    texts = {wording() for _ in range(30)}
+    return {text.replace("@", "").replace(".", "'") for text in texts if re.match(f" ({rule.pattern}) $", f" {text} ")}
+
+
+def test_every_rule_decides_the_label_of_its_own_wordings(spark):
+    random = Random(0)
+    cases = [(rule, text) for rule in LICENSE_RULES for text in sorted(wordings(rule, random))]
+    assert {rule for rule, _ in cases} == set(LICENSE_RULES)
+    scanned = scan_licenses(documents(spark, enumerate(f"Note: {text}. End" for _, text in cases)))
+    found = [(text, set(labels)) for (_, text), (_, labels) in zip(cases, rows(scanned, "doc_id", "notices.label"))]
+    assert [case for case, (rule, _) in zip(found, cases) if case[1] != {rule.label} - {None}] == []
+
+
 def test_notices_get_their_most_specific_label(spark):
     scanned = scan_licenses(documents(spark, enumerate(NOTICES)))
     assert dict(zip(NOTICES, (labels for _, labels in rows(scanned, "doc_id", "notices.label")))) == NOTICES
