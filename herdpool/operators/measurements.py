@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from herdpool.functions.ranges import plausible
 from herdpool.operators.skew import drop_matching, keep_matching, latest
-from herdpool.storage.scratch import materialize
+from herdpool.storage.scratch import materialize, materialize_counting
 
 ANIMAL = ("study_seq", "animal_id")
 MEASUREMENT_KEY = ("study_seq", "sheet", "animal_id", "measured_at")
+# The most row ids that are broadcast. Their hash table takes about 100 MB.
+BROADCAST_IDS = 2_000_000
 
 
 def distinct_rows(table: DataFrame, *columns: Column | str) -> DataFrame:
@@ -24,6 +26,20 @@ def distinct_rows(table: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.dropDuplicates(["row_id"]) if rows.isStreaming else rows.distinct()
 
 
+def without_copies(table: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
+    """Each row once, with all its columns.
+
+    Copies are found by their ids alone. As long as at most ``broadcast_ids`` repeat, only their rows are shuffled.
+    """
+    repeated, n_repeated = materialize_counting(table.groupBy("row_id").count().where("count > 1").drop("count"))
+    if not n_repeated:
+        return table
+    if n_repeated > broadcast_ids:
+        return table.distinct()
+    once, copies = (table.join(F.broadcast(repeated), "row_id", how) for how in ("left_anti", "left_semi"))
+    return once.union(copies.distinct()).to(table.schema)
+
+
 def count_rows(
     table: DataFrame, keys: Sequence[str], conditions: Mapping[str, Column | None], with_copies: str | None = None
 ) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from herdpool.operators import quality
 from herdpool.operators.checklist import ADMITTED, held_studies, passing_studies
 from herdpool.operators.columns import union_parts
+from herdpool.operators.measurements import without_copies
 from herdpool.operators.skew import keep_matching
 from herdpool.plans.export import Export, export_share
 from herdpool.plans.ingest import ingest_workbooks
 from herdpool.plans.quality import run_quality_control
+from herdpool.session import run_concurrently
 from herdpool.sinks.shares import publish_share
 from herdpool.sources.shares import Share
 from herdpool.storage.scratch import materialize
@@ -57,7 +59,8 @@ def release_verified(
     }
     with new_version(spark, f"{output}/decisions") as version:
         released = write_tables(decisions, version)["released_studies"]
-        tables = {name: keep_matching(rows, released, ["study_seq"]).distinct() for name, rows in pool.items()}
+        shared = [keep_matching(rows, released, ["study_seq"]) for rows in pool.values()]
+        tables = dict(zip(pool, run_concurrently(spark, without_copies, shared)))
         return publish_share(spark, tables, f"{output}/share")
 
 

@@ -6,10 +6,11 @@ import pytest
 
 from herdpool.operators import quality
 from herdpool.operators.checklist import with_admission
+from herdpool.operators.measurements import without_copies
 from herdpool.queries import all_queries
 from herdpool.session import settings
 from herdpool.sources.tables import read_pool, read_tables
-from tests.support import physical_plan
+from tests.support import frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -52,6 +53,15 @@ def test_admission_reads_a_table_once(spark, data_dir):
     assert physical_plan(with_admission(gas, studies)).count("gas_measurements.parquet") == 1
 
 
+@pytest.mark.parametrize(("n_repeated", "exchanges"), [(0, set()), (2, {"Broadcast", ""}), (3, {""})])
+def test_repeated_ids_are_broadcast_only_while_they_are_few(spark, n_repeated, exchanges):
+    entries = [(None if row_id % 2 else "note", row_id) for row_id in range(10)]
+    table = frame(spark, "remarks string, row_id bigint", entries + 2 * entries[:n_repeated])
+    unique = without_copies(table, broadcast_ids=2)
+    assert set(re.findall(r"\b(Broadcast|)Exchange", physical_plan(unique))) == exchanges
+    assert sorted(rows(unique), key=lambda entry: entry[1]) == entries
+
+
 def test_all_quality_rules_share_a_scan_behind_the_gate(spark, data_dir):
     def scans_of_gas(rules) -> list[str]:
         """For each scan, the join that its rows reach first."""
