@@ -2,7 +2,8 @@
 
 1. Equal texts become one node, so copies cost nothing further.
 2. A prefix filter sends sets that could link to a common group. Its keys are pairs of shingles that are neighbours
-   in hash order. In a large corpus most single shingles recur by chance, but such pairs hardly ever do.
+   in hash order. In a large corpus most single shingles recur by chance, but such pairs hardly ever do. A group
+   whose members all meet in an earlier one is left out.
 3. Each group is joined with itself in a :mod:`~herdpool.llm.set_trie`, and gives a spanning forest, not its pairs.
    A large group is first joined slice by slice. Two members of different slices then meet only if one is still
    outside the group's main component, and one has few shingles of its own. So a huge family of near copies takes
@@ -38,8 +39,8 @@ _LEAST_WEIGHT = 400
 # Prefixes are longer than they need be by this share of the set, so that its commonest keys can be left out.
 _SPARE_PERCENT = 6
 # The bits of a member's ``kind``. Two members that share a bit need not meet: two settled ones are in one component
-# already, and two loose ones have too many shingles of their own to link.
-_SETTLED, _LOOSE = 1, 2
+# already, two loose ones have too many shingles of their own to link, and two guests meet in an earlier group.
+_SETTLED, _LOOSE, _GUEST = 1, 2, 4
 
 
 def similarity_classes(
@@ -99,8 +100,9 @@ def link_counts(
     with Workspace(docs.sparkSession) as work:
         texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
         before = Window.partitionBy("node").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-        sliced = _sliced(members, slice_shingles).withColumn("earlier_groups", F.collect_list("group").over(before))
-        tiles = _tiles(work.keep(sliced)).join(candidates, "node").groupBy("group", "tile")
+        members = members.withColumn("earlier_groups", F.collect_list("group").over(before))
+        sliced = work.keep(_sliced(members, ["group", "kind"], slice_shingles))
+        tiles = _tiles(sliced).join(candidates, "node").groupBy("group", "tile")
         found = tiles.applyInArrow(count_links, "node bigint, n_links bigint").groupBy("node").sum("n_links")
         total = F.when(F.col("size") > 0, F.col("n_copies") - 1 + F.zeroifnull("sum(n_links)")).otherwise(0)
         by_text = work.result(texts.join(found, "node", "left").select("digest", total.alias("n_links")))
@@ -117,12 +119,13 @@ def _classes_of_texts(docs: DataFrame, shingle_words: int, percent: int, slice_s
     with Workspace(docs.sparkSession) as work:
         texts, members, candidates = _grouped_texts(docs, shingle_words, percent, work)
         join_tiles = partial(_join_tiles, candidates=candidates, shingle_words=shingle_words, percent=percent)
-        sliced, n_split = work.keep_counting(_sliced(members, slice_shingles), F.col("n_slices") > 1)
-        within = sliced.withColumns({"tile": F.col("slice"), "probes": F.lit(True), "stored": F.lit(True)})
+        sliced = _sliced(members, ["group"], slice_shingles).where("meet")
+        sliced, n_split = work.keep_counting(sliced, F.col("n_slices") > 1)
+        within = sliced.withColumns({"tile": F.col("slice"), "probes": F.lit(True), "stored": F.col("kind") != _GUEST})
         labels = connected_components(join_tiles(within))
         if n_split:
             linkable = _linkable(sliced.where(F.col("n_slices") > 1), candidates, shingle_words, percent)
-            by_kind = work.keep(_sliced(_with_settled(linkable, labels, work), slice_shingles, least_members=1))
+            by_kind = work.keep(_sliced(_with_settled(linkable, labels, work), ["group", "kind"], slice_shingles))
             labels = connected_components(labels.union(join_tiles(_tiles(by_kind))))
 
         nodes = texts.select("doc_id", "digest", "size", F.col("node").alias("component"))
@@ -147,7 +150,7 @@ def _grouped_texts(
         )
     )
     texts = work.keep(prefixed.withColumns({"digest": _digest(), "node": F.monotonically_increasing_id()}))
-    members = work.keep(_groups(texts, percent, work)).withColumn("kind", F.lit(0))
+    members = work.keep(_with_guests(_groups(texts, percent, work), work))
     return texts, members, work.keep(possibly_matching(texts.select("node", "n_copies", "text"), members, "node"))
 
 
@@ -194,13 +197,13 @@ def _groups(texts: DataFrame, percent: int, work: Workspace) -> DataFrame:
     )
 
 
-def _sliced(members: DataFrame, slice_shingles: int, least_members: int = 2) -> DataFrame:
-    """Add the ``slice`` of each member, and the ``n_slices`` that those of its ``kind`` in its group fill."""
-    keys, n = ["group", "kind"], F.count("*")
-    n_slices = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / slice_shingles)
-    counts = members.groupBy(*keys).agg(F.least(n_slices, n).alias("n_slices"), n.alias("n"))
-    counted = lookup(members, counts.where(F.col("n") >= least_members).drop("n"), keys, "inner")
-    return counted.withColumn("slice", F.pmod(F.xxhash64("node", "group"), "n_slices").cast("int"))
+def _sliced(members: DataFrame, keys: list[str], slice_shingles: int) -> DataFrame:
+    """Deal the members with the same ``keys`` into ``n_slices``. Adds each one's ``slice``, and if any two ``meet``."""
+    n_slices = F.least(F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / slice_shingles), F.count("*"))
+    meet = (F.count("*") > 1) & (F.bit_and("kind") == 0)
+    counts = members.groupBy(*keys).agg(n_slices.alias("n_slices"), meet.alias("meet"))
+    own_slice = F.pmod(F.xxhash64("node", "group"), "n_slices").cast("int")
+    return lookup(members, counts, keys, "inner").withColumn("slice", own_slice)
 
 
 def _linkable(members: DataFrame, candidates: DataFrame, shingle_words: int, percent: int) -> DataFrame:
@@ -226,18 +229,30 @@ def _linkable(members: DataFrame, candidates: DataFrame, shingle_words: int, per
         .agg(F.count("*").alias("n_private"))
     )
     size, n_private = F.col("size").cast("bigint"), F.zeroifnull("n_private")
-    kind = F.when((100 + percent) * n_private > (100 - percent) * size, _LOOSE).otherwise(0)
+    kind = F.col("kind") + F.when((100 + percent) * n_private > (100 - percent) * size, _LOOSE).otherwise(0)
     possible = members.join(private, "node", "left").where(100 * (size - n_private) >= percent * size)
     return possible.select("group", "node", "size", kind.alias("kind"))
 
 
 def _with_settled(members: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
     """Mark the members of each group's largest component as settled."""
-    members = work.keep(relabel(members.withColumn("component", F.col("node")), "component", labels))
-    sizes = members.groupBy("group", "component").count()
-    largest = sizes.groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    settled = F.when(F.col("component") == F.col("largest"), _SETTLED).otherwise(0)
-    return lookup(members, largest, ["group"]).select("group", "node", "size", (F.col("kind") + settled).alias("kind"))
+    return _marking_commonest(relabel(members.withColumn("trait", F.col("node")), "trait", labels), _SETTLED, work)
+
+
+def _with_guests(members: DataFrame, work: Workspace) -> DataFrame:
+    """Mark as guests the largest part of each group whose members all have the same other group as their first."""
+    first_group = F.min("group").over(Window.partitionBy("node"))
+    unmarked = members.withColumns({"kind": F.lit(0), "trait": F.nullif(first_group, "group")})
+    return _marking_commonest(unmarked, _GUEST, work)
+
+
+def _marking_commonest(members: DataFrame, bit: int, work: Workspace) -> DataFrame:
+    """Set a bit in the ``kind`` of the members that have the commonest ``trait`` of their group, null aside."""
+    members = work.keep(members)
+    counts = members.dropna(subset="trait").groupBy("group", "trait").count()
+    commonest = counts.groupBy("group").agg(F.max_by("trait", F.struct("count", "trait")).alias("commonest"))
+    kind = F.col("kind") + F.when(F.col("trait") == F.col("commonest"), bit).otherwise(0)
+    return lookup(members, commonest, ["group"]).withColumn("kind", kind).drop("trait", "commonest")
 
 
 def _tiles(sliced: DataFrame) -> DataFrame:
