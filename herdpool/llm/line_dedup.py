@@ -173,13 +173,14 @@ def _near_copies(met: DataFrame, candidates: DataFrame, k: int, tile_lines: int,
     """The ``place`` of each line that met an earlier one within k edits. Crowded keys are replaced by finer ones."""
     is_crowded, length = F.col("n") > _CROWDED_SLICES * tile_lines, F.col("length")
     members, n_crowded = work.keep_counting(_counted(met), is_crowded)
-    members, settled, found = members.join(candidates, "hash").drop("check", "length"), [], []
+    members = members.join(candidates, "hash").drop("check", "length").withColumn("frame", F.lit(b""))
+    settled, found = [], []
     while n_crowded and len(settled) < _REFINEMENTS:
         settled.append(members.where(~is_crowded))
         cores = work.keep(_cores(work.keep(members.where(is_crowded))))
         found.append(_near_short_cores(cores.where(length <= _SHORT_CORE + k), k))
         probes = _probes(cores.where(length > _SHORT_CORE), k, 0, "frame", "hash", "place", "line")
-        finer = work.keep(probes.withColumn("key", F.xxhash64("frame", "key")).drop("frame"))
+        finer = work.keep(probes.withColumn("key", F.xxhash64("frame", "key")))
         members, n_crowded = work.keep_counting(_counted(finer), is_crowded)
     return union_parts([*found, _verify(union_parts([*settled, members]), k, tile_lines)])
 
@@ -193,6 +194,7 @@ def _cores(members: DataFrame) -> DataFrame:
     """Each ``line`` without its ``frame``: the beginning and end that all lines of its key have in common.
 
     Cutting those off changes no distance between them. The keys of one template give the same frame, and so merge.
+    A frame takes in the one cut off before it, so lines share a frame only if all that they lost is equal.
     """
     line, shortest = F.col("line"), F.col("shortest")
     head = F.least(common_prefix(F.col("least"), F.col("greatest")), shortest)
@@ -206,7 +208,7 @@ def _cores(members: DataFrame) -> DataFrame:
     )
     framed = lookup(members, frames.select("key", head.alias("head"), tail.alias("tail")), ["key"], "inner")
     start, length = F.col("head") + 1, F.length(line) - F.col("head") - F.col("tail")
-    frame = F.unhex(F.md5(F.overlay(line, F.lit(_GAP), start, length)))
+    frame = F.unhex(F.md5(F.concat("frame", F.overlay(line, F.lit(_GAP), start, length).cast("binary"))))
     return framed.select(
         frame.alias("frame"), "hash", "place", F.substr(line, start, length).alias("line"), length.alias("length")
     ).distinct()

@@ -105,3 +105,14 @@ def test_lines_of_a_template_are_told_apart_by_what_fills_it(spark):
     docs = list(enumerate(random.sample(lines, len(lines))))
     report = line_dedup_report(documents(spark, docs), tile_lines=8)
     assert rows(report, "doc_id", "removed_lines") == brute_force(docs, 2)
+
+
+def test_crowded_templates_with_like_fillings_are_kept_apart(spark):
+    # The log lines are made up for the test.
+    random = Random(0)
+    days = random.choices(["01-10", "01-17", "12-20", "12-28"], k=60)
+    times = [f"{day} {random.randrange(24):02}:{random.randrange(60):02}:{random.randrange(60):02}" for day in days]
+    templates = ["Your order was shipped from our warehouse on", "The mail server was last restarted by cron at"]
+    docs = list(enumerate(f"{template} 2024-{time}" for template in templates for time in times))
+    report = line_dedup_report(documents(spark, docs), tile_lines=2)
+    assert rows(report, "doc_id", "removed_lines") == brute_force(docs, 2)
