@@ -34,6 +34,18 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
     return let(common_prefix(left, right), after_prefix) <= max_edits
 
 
+def within_allowance(left: Column, right: Column, allowance: Column) -> Column:
+    """:func:`within_edits` for a limit of any size that differs from row to row, by Spark's own banded matrix."""
+
+    def reversed_rests(pair: Column) -> Column:
+        return let(
+            common_prefix(pair[0], pair[1]), lambda n: F.transform(pair, lambda text: F.reverse(F.substr(text, n + 1)))
+        )
+
+    middles = let(let(F.array(left, right), reversed_rests), reversed_rests)
+    return let(middles, lambda pair: F.call_function("levenshtein", pair[0], pair[1], allowance)) >= 0
+
+
 def common_prefix(left: Column, right: Column) -> Column:
     """How many code points two strings begin with alike, by binary search; their length or more if they are equal."""
 

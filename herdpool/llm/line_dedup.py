@@ -8,12 +8,17 @@ its own, with the few substrings that could be such a segment. Lines that meet a
 The join moves hashes, and only the lines that met another are fetched as text. Lines that crowd under one segment,
 as those of a template do, are partitioned again on the part in which they differ. Verification runs in tiles of
 bounded size that spread over the tasks. A tile gives at most one row for each line, never pairs.
+
+A long line may differ by a share of its length, however many edits that is. Such lines meet in
+:mod:`~herdpool.llm.long_lines`, under many keys at once. So their pairs are filtered and made distinct without their
+texts, and only then verified.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from herdpool.llm.edit_distance import common_prefix, within_edits
+from herdpool.llm import long_lines
+from herdpool.llm.edit_distance import common_prefix, within_allowance, within_edits
 from herdpool.llm.expressions import indices, let
 from herdpool.llm.prefilter import possibly_matching
 from herdpool.operators.columns import union_parts
@@ -21,6 +26,8 @@ from herdpool.operators.skew import lookup
 from herdpool.storage.scratch import Workspace
 
 MAX_EDITS = 2
+# One changed word in a paragraph is more than a few edits.
+EDIT_PERCENT = 5
 # Shorter lines, such as "Yes." or "}", repeat by chance.
 EXACT_CHARS = 10
 # In shorter lines, a few edits change the meaning.
@@ -36,8 +43,11 @@ _SHORT_CORE = 8
 _GAP = "\n"
 # Among this few lines, verifying all pairs is cheaper than computing a filter for them.
 _FEW_LINES = 16
+# Counting any characters gives a lower bound of the edit distance. Frequent ones give the best.
+_COUNTED = " etaoinshrdlu0123456789"
 # A line is known by two 64-bit hashes, and a document by its id and the hash of its text.
 _LINE = ["hash", "check"]
+_SKETCH = ["place", "hash", "length", "counts"]
 
 
 def deduplicate_lines(docs: DataFrame, **options: int) -> DataFrame:
@@ -67,19 +77,23 @@ def repeated_lines(
     exact_chars: int = EXACT_CHARS,
     near_chars: int = NEAR_CHARS,
     tile_lines: int = TILE_LINES,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """For each ``document`` (``doc_id`` and a hash of ``text``) that has any, the numbers from 0 of ``removed`` lines.
 
     Lines end at line feeds and compare without outer spaces. They are ordered by ``doc_id``, null first, and then
     by position. A line of at least ``exact_chars`` characters goes if an equal one comes earlier, also in its own
-    document. So does a line within ``max_edits`` of an earlier one, if both have at least ``near_chars``. Hence no
-    two such lines that stay are alike, and the first of a family always stays.
+    document. So does a line within ``max_edits`` of an earlier one, if both have at least ``near_chars``. If the
+    longer of the two has 60 characters or more, the edits may also amount to ``edit_percent`` of its length. Hence
+    no two such lines that stay are alike, and the first of a family always stays.
 
     Null and empty texts have nothing to lose, and lines may have any length. Rows equal in id and text are one
     document and fare alike; different texts under one id are ordered by their hash. No rows give none.
     """
     if not 0 <= max_edits <= 4 or near_chars < max(exact_chars, 8 * (max_edits + 1)):
         raise ValueError("Give at most 4 edits, and near_chars of at least exact_chars and of 8 for each segment.")
+    if not 0 <= edit_percent <= long_lines.MAX_PERCENT:
+        raise ValueError(f"edit_percent must be from 0 to {long_lines.MAX_PERCENT}")
     texts = docs.select(_document().alias("document"), F.col("text").cast("string"))
     lines = _fingerprinted(texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
     with Workspace(docs.sparkSession) as work:
@@ -87,9 +101,20 @@ def repeated_lines(
         firsts = work.keep(places.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n")))
         copies = places.join(firsts.where(F.col("n") > 1), _LINE).where(F.col("place") != F.col("first"))
 
-        met = work.keep(_segment_join(lines.where(F.col("length") >= near_chars), max_edits, work))
+        lines = lines.where(F.col("length") >= near_chars)
+        long_met = long_lines.segment_join(lines, edit_percent, work)
+        long = work.keep(_with_counts(_fetch(texts, firsts.join(long_met, "hash", "left_semi"), work)))
+        groups = work.keep(_merged(long_met).join(long.select(*_SKETCH), "hash"))
+        followers = work.keep(_near_firsts(groups, long, edit_percent))
+
+        # The long lines of templates go along, since this join settles many of them without comparing all pairs.
+        crowded = groups.where(F.col("n") > _CROWDED_SLICES * tile_lines).join(followers, "place", "left_anti")
+        lines = lines.where(long_lines.allowed_edits(F.col("length"), edit_percent) < max_edits)
+        lines = lines.unionByName(long.join(crowded, "hash", "left_semi").drop("counts"))
+        met = work.keep(_segment_join(lines, max_edits, work))
         candidates = work.keep(_fetch(texts, firsts.join(met, "hash", "left_semi"), work))
-        near_copies = _near_copies(met, candidates, max_edits, tile_lines, work)
+        found = work.keep(followers.union(_near_copies(met, candidates, max_edits, tile_lines, work)))
+        near_copies = found.union(_other_long_copies(groups, long, found, edit_percent, tile_lines))
         return work.result(
             copies.select("place")
             .union(near_copies)
@@ -185,6 +210,57 @@ def _near_copies(met: DataFrame, candidates: DataFrame, k: int, tile_lines: int,
     return union_parts([*found, _verify(union_parts([*settled, members]), k, tile_lines)])
 
 
+def _merged(met: DataFrame) -> DataFrame:
+    """One key for all keys that hold the same ``n`` lines. Long twins share most of their many segments."""
+    sets = met.groupBy("key").agg(F.bit_xor(F.xxhash64("hash")).alias("set"), F.count("*").alias("n"))
+    return lookup(met, sets, ["key"], "inner").select(F.col("set").alias("key"), "n", "hash").distinct()
+
+
+def _near_firsts(groups: DataFrame, long: DataFrame, percent: int) -> DataFrame:
+    """The ``place`` of each long line that is near the first of one of its keys, as most lines of a family are."""
+    firsts = groups.groupBy("key").agg(F.min(F.struct(*_SKETCH)).alias("earlier"))
+    return _verify_pairs(lookup(groups, firsts, ["key"], "inner"), long, percent)
+
+
+def _other_long_copies(groups: DataFrame, long: DataFrame, found: DataFrame, percent: int, size: int) -> DataFrame:
+    """The ``place`` of each long line, not yet ``found``, that is near any earlier line that it met.
+
+    Such a line visits each slice of its key, so that a crowded key spreads over the tasks.
+    """
+    n_slices = F.ceil(F.col("n") / size)
+    earlier = groups.select("key", F.pmod("hash", n_slices).alias("slice"), F.struct(*_SKETCH).alias("earlier"))
+    visits = groups.join(found, "place", "left_anti").withColumn("slice", F.explode(indices(n_slices)))
+    return _verify_pairs(visits.join(earlier, ["key", "slice"]), long, percent)
+
+
+def _verify_pairs(pairs: DataFrame, long: DataFrame, percent: int) -> DataFrame:
+    """The ``place`` of each line that is near the ``earlier`` one beside it. An edit moves two counts at most."""
+    allowance = long_lines.allowed_edits(F.greatest("length", "earlier.length"), percent)
+    moves = (F.abs(F.col("counts")[at] - F.col("earlier.counts")[at]) for at in range(len(_COUNTED) + 1))
+    surplus = F.abs(F.col("length") - F.col("earlier.length"))
+    return (
+        pairs.where((surplus <= allowance) & (F.col("earlier.place") < F.col("place")))
+        .where(sum(moves, surplus) <= 2 * allowance)
+        .select("hash", F.col("earlier.hash").alias("other"), allowance.alias("allowance"))
+        .distinct()
+        .join(long.select(F.col("hash").alias("other"), F.col("line").alias("earlier")), "other")
+        .join(long, "hash")
+        .where(within_allowance(F.col("line"), F.col("earlier"), F.col("allowance")))
+        .select("place")
+        .distinct()
+    )
+
+
+def _with_counts(lines: DataFrame) -> DataFrame:
+    """The ``counts`` of each of some characters in the line, and of all others together."""
+
+    def with_rest(counts: Column) -> Column:
+        return F.array_append(counts, F.aggregate(counts, F.col("length"), lambda rest, n: rest - n))
+
+    counts = (F.octet_length("line") - F.octet_length(F.replace("line", F.lit(letter))) for letter in _COUNTED)
+    return lines.withColumn("counts", let(F.array(*counts), with_rest))
+
+
 def _counted(members: DataFrame) -> DataFrame:
     sizes = members.groupBy("key").agg(F.count("*").alias("n"), F.bool_or("indexed").alias("is_used"))
     return lookup(members, sizes.where("n > 1 AND is_used").drop("is_used"), ["key"], "inner")

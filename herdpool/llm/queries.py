@@ -72,7 +72,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_file: str | None
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one within two edits, and which lines those are."""
+    """Every document without the lines that repeat an earlier one exactly or nearly, and which lines those are."""
     return line_dedup.line_dedup_report(read_corpus_table(spark, data_dir, "documents"))
 
 

@@ -1,5 +1,6 @@
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,19 @@ def is_within(a: str, b: str, k: int) -> bool:
     return any(is_within(a[same + i :], b[same + j :], k - 1) for i, j in ((1, 1), (0, 1), (1, 0)))
 
 
+def is_within_share(a: str, b: str) -> bool:
+    """Whether the longer has 60 characters and the edits are at most 5 percent of them, by the full matrix."""
+    k = max(len(a), len(b)) // 20
+    if k < 3 or abs(len(a) - len(b)) > k or sum(a[at : at + 8] not in b for at in range(0, len(a), 8)) > k:
+        return False
+    letters, steps = np.array(list(b)), np.arange(len(b) + 1)
+    row = steps
+    for letter in a:
+        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != letter)))
+        row = np.minimum.accumulate(row - steps) + steps
+    return row[-1] <= k
+
+
 def brute_force(docs: list[tuple], k: int) -> list[tuple]:
     by_length, removed = {}, []
     for doc_id, text in sorted(docs):
@@ -35,6 +49,7 @@ def brute_force(docs: list[tuple], k: int) -> list[tuple]:
         for number, line in enumerate(line.strip(" ") for line in text.split("\n")):
             lengths = range(max(32, len(line) - k), len(line) + k + 1) if len(line) >= 32 else ()
             is_near = any(is_within(line, other, k) for length in lengths for other in by_length.get(length, ()))
+            is_near = is_near or any(is_within_share(line, other) for seen in by_length.values() for other in seen)
             if is_near or len(line) >= 10 and line in by_length.get(len(line), ()):
                 removed[-1][1].append(number)
             by_length.setdefault(len(line), set()).add(line)
@@ -116,3 +131,19 @@ def test_crowded_templates_with_like_fillings_are_kept_apart(spark):
     docs = list(enumerate(f"{template} 2024-{time}" for template in templates for time in times))
     report = line_dedup_report(documents(spark, docs), tile_lines=2)
     assert rows(report, "doc_id", "removed_lines") == brute_force(docs, 2)
+
+
+def test_the_allowance_of_edits_grows_with_the_line(spark):
+    # Made-up errors, spread evenly so that they spoil as many segments as they can.
+    random, lines = Random(0), []
+    for length in (57, 59, 60, 79, 80, 171, 179, 180, 200, 342, 359, 360, 380, 400, 734, 2000):
+        for n_edits in (length // 20, length // 20 + 1):
+            for new, n_old in (("😀", 1), ("é", 0), ("", 1)):
+                for step in (1, -1):
+                    line = changed = invented_line(random, length).replace(" ", "_")[:length]
+                    for at in reversed(range(n_edits)):
+                        at = at * length // (n_edits + 1) + 5
+                        changed = changed[:at] + new + changed[at + n_old :]
+                    lines += [line[::step], changed[::step], misspelt(random, changed, n_edits)[::step]]
+    docs = list(enumerate(random.sample(lines, len(lines))))
+    assert rows(line_dedup_report(documents(spark, docs)), "doc_id", "removed_lines") == brute_force(docs, 2)
