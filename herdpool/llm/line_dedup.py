@@ -28,8 +28,10 @@ from herdpool.storage.scratch import Workspace
 MAX_EDITS = 2
 # One changed word in a paragraph is more than a few edits.
 EDIT_PERCENT = 5
-# Shorter lines, such as "Yes." or "}", repeat by chance.
+# Shorter lines, such as "Yes." or "}", repeat by chance, and the more often the larger the corpus is. They count as
+# boilerplate from this many occurrences, if those are also this share of all lines.
 EXACT_CHARS = 10
+SHORT_REPEATS, SHORT_SHARE = 10, 1e-5
 # In shorter lines, a few edits change the meaning.
 NEAR_CHARS = 32
 TILE_LINES = 128
@@ -55,8 +57,12 @@ def deduplicate_lines(docs: DataFrame, **options: int) -> DataFrame:
 
     The other lines keep their order and spelling. A null text stays null, and a text may become empty.
     """
-    rewritten = F.col("row").withField("text", _without_removed(F.col("row.text")))
-    return _with_removals(docs, options).select(rewritten.alias("row")).select("row.*")
+    return _rewritten(_with_removals(docs, options))
+
+
+def keep_new_text(docs: DataFrame, **options: int) -> DataFrame:
+    """:func:`deduplicate_lines` without the rows in which every line, however short, is blank or a repeat."""
+    return _rewritten(_with_removals(docs, options).where(_without(F.col("row.text"), "repeated").rlike(r"\S")))
 
 
 def line_dedup_report(docs: DataFrame, **options: int) -> DataFrame:
@@ -67,7 +73,7 @@ def line_dedup_report(docs: DataFrame, **options: int) -> DataFrame:
         F.coalesce(F.regexp_count(text, F.lit("\n")) + 1, F.lit(0)).cast("bigint").alias("n_lines"),
         F.size("removed").cast("bigint").alias("n_removed"),
         F.col("removed").alias("removed_lines"),
-        _without_removed(text).alias("text"),
+        _without(text, "removed").alias("text"),
     )
 
 
@@ -79,7 +85,7 @@ def repeated_lines(
     tile_lines: int = TILE_LINES,
     edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
-    """For each ``document`` (``doc_id`` and a hash of ``text``) that has any, the numbers from 0 of ``removed`` lines.
+    """For each ``document`` (``doc_id`` and a hash of ``text``) that has any, its ``repeated`` and ``removed`` lines.
 
     Lines end at line feeds and compare without outer spaces. They are ordered by ``doc_id``, null first, and then
     by position. A line of at least ``exact_chars`` characters goes if an equal one comes earlier, also in its own
@@ -87,6 +93,9 @@ def repeated_lines(
     longer of the two has 60 characters or more, the edits may also amount to ``edit_percent`` of its length. Hence
     no two such lines that stay are alike, and the first of a family always stays.
 
+    A shorter line that is not blank and equals an earlier one is ``repeated`` too, but only ``removed`` if it occurs
+    at least ``SHORT_REPEATS`` times and makes up ``SHORT_SHARE`` of all lines. Lines are numbered from 0.
+
     Null and empty texts have nothing to lose, and lines may have any length. Rows equal in id and text are one
     document and fare alike; different texts under one id are ordered by their hash. No rows give none.
     """
@@ -97,9 +106,12 @@ def repeated_lines(
     texts = docs.select(_document().alias("document"), F.col("text").cast("string"))
     lines = _fingerprinted(texts.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line")))
     with Workspace(docs.sparkSession) as work:
-        places = work.keep(lines.where(F.col("length") >= exact_chars).select(*_LINE, "place"))
+        is_short = F.col("length") < exact_chars
+        counted = lines.where(~is_short | F.col("line").rlike(r"\S"))
+        places, n_lines = work.keep_counting(counted.select(*_LINE, "place", is_short.alias("is_short")))
         firsts = work.keep(places.groupBy(*_LINE).agg(F.min("place").alias("first"), F.count("*").alias("n")))
         copies = places.join(firsts.where(F.col("n") > 1), _LINE).where(F.col("place") != F.col("first"))
+        by_chance = F.col("is_short") & (F.col("n") < max(SHORT_REPEATS, SHORT_SHARE * n_lines))
 
         lines = lines.where(F.col("length") >= near_chars)
         long_met = long_lines.segment_join(lines, edit_percent, work)
@@ -116,10 +128,13 @@ def repeated_lines(
         found = work.keep(followers.union(_near_copies(met, candidates, max_edits, tile_lines, work)))
         near_copies = found.union(_other_long_copies(groups, long, found, edit_percent, tile_lines))
         return work.result(
-            copies.select("place")
-            .union(near_copies)
+            copies.select("place", (~by_chance).alias("goes"))
+            .union(near_copies.withColumn("goes", F.lit(True)))
             .groupBy("place.document")
-            .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed"))
+            .agg(
+                F.sort_array(F.collect_set("place.line_no")).alias("repeated"),
+                F.sort_array(F.collect_set(F.when(F.col("goes"), F.col("place.line_no")))).alias("removed"),
+            )
         )
 
 
@@ -362,9 +377,14 @@ def _with_removals(docs: DataFrame, options: dict[str, int]) -> DataFrame:
     return joined.withColumn("removed", F.coalesce("removed", F.array()))
 
 
-def _without_removed(text: Column) -> Column:
+def _rewritten(rows: DataFrame) -> DataFrame:
+    rewritten = F.col("row").withField("text", _without(F.col("row.text"), "removed"))
+    return rows.select(rewritten.alias("row")).select("row.*")
+
+
+def _without(text: Column, numbers: str) -> Column:
     def remaining(lines: Column) -> Column:
-        kept = F.array_except(indices(F.size(lines)), F.col("removed"))
+        kept = F.array_except(indices(F.size(lines)), F.col(numbers))
         return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
-    return F.when(F.size("removed") > 0, let(F.split(text, "\n"), remaining)).otherwise(text)
+    return F.when(F.size(numbers) > 0, let(F.split(text, "\n"), remaining)).otherwise(text)

@@ -1,3 +1,4 @@
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -44,13 +45,14 @@ def is_within_share(a: str, b: str) -> bool:
 
 def brute_force(docs: list[tuple], k: int) -> list[tuple]:
     by_length, removed = {}, []
+    counts = Counter(line.strip(" ") for _, text in docs for line in text.split("\n") if line.strip())
     for doc_id, text in sorted(docs):
         removed.append((doc_id, []))
         for number, line in enumerate(line.strip(" ") for line in text.split("\n")):
             lengths = range(max(32, len(line) - k), len(line) + k + 1) if len(line) >= 32 else ()
             is_near = any(is_within(line, other, k) for length in lengths for other in by_length.get(length, ()))
             is_near = is_near or any(is_within_share(line, other) for seen in by_length.values() for other in seen)
-            if is_near or len(line) >= 10 and line in by_length.get(len(line), ()):
+            if is_near or (len(line) >= 10 or counts[line] >= 10) and line in by_length.get(len(line), ()):
                 removed[-1][1].append(number)
             by_length.setdefault(len(line), set()).add(line)
     return removed
@@ -147,3 +149,9 @@ def test_the_allowance_of_edits_grows_with_the_line(spark):
                     lines += [line[::step], changed[::step], misspelt(random, changed, n_edits)[::step]]
     docs = list(enumerate(random.sample(lines, len(lines))))
     assert rows(line_dedup_report(documents(spark, docs)), "doc_id", "removed_lines") == brute_force(docs, 2)
+
+
+def test_short_boilerplate_goes_while_chance_repeats_and_blank_lines_stay(spark):
+    docs = [(number, "Share\n\n\t\n" + ("Yes." if number else "No.")) for number in range(10)]
+    report = line_dedup_report(documents(spark, docs))
+    assert rows(report, "doc_id", "removed_lines") == [(number, [0] if number else []) for number in range(10)]
