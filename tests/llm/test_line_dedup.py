@@ -5,10 +5,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from herdpool.llm import queries
+from herdpool.llm import line_dedup, queries
 from herdpool.llm.edit_distance import within_edits
 from herdpool.llm.line_dedup import deduplicate_lines, line_dedup_report
 from herdpool.session import settings
+from herdpool.storage.scratch import Workspace
 from tests.llm.corpus import CLASHING_NAMES, documents, invented_line, stored_rows
 from tests.support import frame, physical_plan, rows
 
@@ -155,3 +156,26 @@ def test_short_boilerplate_goes_while_chance_repeats_and_blank_lines_stay(spark)
     docs = [(number, "Share\n\n\t\n" + ("Yes." if number else "No.")) for number in range(10)]
     report = line_dedup_report(documents(spark, docs))
     assert rows(report, "doc_id", "removed_lines") == [(number, [0] if number else []) for number in range(10)]
+
+
+def test_the_keys_of_a_family_merge_and_lines_that_met_stay_together(spark):
+    random = Random(0)
+    keys = [set(random.sample(range(100), 70)) for _ in range(60)] + [{0, 100 + number} for number in range(20)]
+    met = frame(spark, "key bigint, hash bigint", [(key, line) for key, own in enumerate(keys) for line in own])
+    lines = spark.range(120).selectExpr("id AS hash", "id AS place", "'a line' AS line", "6 AS length")
+    families = {}
+    with Workspace(spark) as work:
+        for key, line in rows(line_dedup._families(met, lines, work), "key", "hash"):
+            families.setdefault(key, set()).add(line)
+    assert all(any(own <= family for family in families.values()) for own in keys)
+    assert sum(len(family) ** 2 for family in families.values()) < 3 * 100**2
+
+
+def test_a_family_around_the_threshold_loses_what_brute_force_finds(spark):
+    # The variants of the paragraph are made up for the test.
+    random = Random(0)
+    paragraph = invented_line(random, 90).replace(" ", "_")[:240]
+    docs = [(number, misspelt(random, paragraph, random.randint(6, 22) if number else 30)) for number in range(70)]
+    expected = brute_force(docs, 2)
+    assert 10 < sum(len(removed) for _, removed in expected) < 60
+    assert rows(line_dedup_report(documents(spark, docs), tile_lines=20), "doc_id", "removed_lines") == expected
