@@ -8,17 +8,29 @@ gathered once :func:`large_groups` has shown that they are few; the large keys t
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from herdpool.storage.scratch import materialize_counting
 
 # The most rows of one key that an operator gathers in a task.
 TASK_SIZED_GROUP = 100_000
+# About as many rows as a task should sort or aggregate.
+TASK_ROWS = 500_000
 
 _ID_BLOCK_BITS = 14
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """Enough tasks for each to get about ``TASK_ROWS`` rows, and for every core to get one."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // TASK_ROWS))
+
+
+def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """Deal about ``n_rows`` rows by keys that are never hot to :func:`tasks_for` them. Few rows stay where they are."""
+    return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys) if n_rows > TASK_ROWS else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row, or a few, for each key.
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from herdpool.operators.checklist import admit_gated_rows, current_status, status_saves
+from herdpool.operators.measurements import BROADCAST_IDS
 from herdpool.session import run_concurrently
 from herdpool.sources.tables import SCHEMAS
+from herdpool.storage.scratch import Workspace
 from herdpool.streaming.runtime import AVAILABLE_NOW, Trigger, start_merging
 from herdpool.streaming.tables import AppendTable, KeyedTable
 
@@ -59,18 +61,20 @@ def start_gated_admission(
         spark, is_clearing = batch.sparkSession, F.col("cleared_at").isNotNull()
         cleared, held = cleared_table(spark, output), held_table(spark, output)
         saves = batch.where(is_clearing).select("study_seq", "cleared_at")
-        studies = saves.select("study_seq").distinct()
-        known = saves.unionByName(cleared.read(before=batch_id, matching=studies))
-        cleared.merge(batch_id, known.groupBy("study_seq").agg(F.min("cleared_at").alias("cleared_at")))
-
         arrived = batch.where(~is_clearing).drop("cleared_at")
-        free, waiting = admit_gated_rows(arrived, cleared.read(matching=arrived.select("study_seq").distinct()))
-        freed = held.read(before=batch_id, matching=studies)
-        writes = [
-            lambda: released_table(spark, output).append(batch_id, free.unionByName(freed)),
-            lambda: held.merge(batch_id, waiting, deletes=freed),
-        ]
-        run_concurrently(spark, lambda write: write(), writes)
+        with Workspace(spark) as work:
+            studies = _hashed_studies(saves, work)
+            known = saves.unionByName(cleared.read(before=batch_id, matching=studies))
+            cleared.merge(batch_id, known.groupBy("study_seq").agg(F.min("cleared_at").alias("cleared_at")))
+
+            passing = _hashed_studies(cleared.read(matching=arrived.select("study_seq").distinct()), work)
+            free, waiting = admit_gated_rows(arrived, passing)
+            freed = work.keep(held.read(before=batch_id, matching=studies))
+            writes = [
+                lambda: released_table(spark, output).append(batch_id, free.unionByName(freed)),
+                lambda: held.merge(batch_id, waiting, deletes=freed, n_rows=batch.count() + freed.count()),
+            ]
+            run_concurrently(spark, lambda write: write(), writes)
 
     return [start_merging(events, merge, output, trigger)]
 
@@ -78,10 +82,16 @@ def start_gated_admission(
 def admission_status(spark: SparkSession, output: str) -> DataFrame:
     """The released and held rows of each study that has sent measurements, and when it was cleared."""
     released = released_table(spark, output).read().select("study_seq", F.lit(True).alias("released"))
-    held = held_table(spark, output).read().select("study_seq", F.lit(False).alias("released"))
+    held = held_table(spark, output).read_keys().select("study_seq", F.lit(False).alias("released"))
     return (
         released.unionByName(held)
         .groupBy("study_seq")
         .agg(F.count_if("released").alias("n_released"), F.count_if(~F.col("released")).alias("n_held"))
         .join(cleared_table(spark, output).read(), "study_seq", "left")
     )
+
+
+def _hashed_studies(rows: DataFrame, work: Workspace) -> DataFrame:
+    """The distinct studies, marked for a hash join, which saves the wide measurements from being sorted."""
+    studies = work.keep(rows.select("study_seq").distinct())
+    return studies.hint("broadcast" if studies.count() <= BROADCAST_IDS else "shuffle_hash")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from herdpool.operators.skew import keep_matching
+from herdpool.operators.skew import keep_matching, spread, tasks_for
 from herdpool.storage.files import literal_path
 from herdpool.storage.versions import Version, new_version, published_versions, version_label
 
@@ -59,17 +59,28 @@ class KeyedTable:
         """
         versions = [v for v in published_versions(self.spark, self.folder) if before is None or v.number < before]
         changes = self._changes(self._since_snapshot(versions))
+        n_changes = changes.count() if versions else 0
         if where is not None:
             changes = changes.where(where | (F.col("_kept") == F.lit(False)))
-        return self._resolve(changes if matching is None or not versions else _narrowed(changes, matching))
+        return self._resolve(changes if matching is None or not versions else _narrowed(changes, matching), n_changes)
 
-    def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None) -> None:
-        """Apply a batch, unless that has been done: delete the keys of ``deletes``, then write the ``upserts``."""
+    def read_keys(self) -> DataFrame:
+        """The keys of the current rows. No other column is read."""
+        changes = self._changes(self._since_snapshot(published_versions(self.spark, self.folder)))
+        is_kept = F.max(F.when(F.col("_kept"), F.col("_batch"))) == F.max("_batch")
+        by_key = spread(changes, changes.count(), self.keys).groupBy(*self.keys)
+        return by_key.agg(is_kept.alias("_kept")).where("_kept").drop("_kept")
+
+    def merge(self, batch_id: int, upserts: DataFrame, deletes: DataFrame | None = None, n_rows: int = 0) -> None:
+        """Apply a batch, unless that has been done: delete the keys of ``deletes``, then write the ``upserts``.
+
+        Give roughly their ``n_rows`` if they may be many, so that no task has to sort too many of them.
+        """
         changes = upserts.select(*self._columns).withColumn("_kept", F.lit(True))
         if deletes is not None:
             gone = deletes.select(*self.keys).withColumn("_kept", F.lit(False))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._publish(batch_id, changes)
+        self._publish(batch_id, spread(changes, n_rows, self.keys), n_rows)
 
     def replace(self, batch_id: int, old: DataFrame, new: DataFrame) -> None:
         """Apply a batch that turns the stored rows ``old`` into ``new``, writing only what differs."""
@@ -92,14 +103,17 @@ class KeyedTable:
     def _values(self) -> list[str]:
         return [name for name in self._columns if name not in self.keys]
 
-    def _publish(self, batch_id: int, changes: DataFrame) -> None:
+    def _publish(self, batch_id: int, changes: DataFrame, n_rows: int = 0) -> None:
         versions = published_versions(self.spark, self.folder)
         if _has_batch(versions, batch_id):
             return
         batch, pending, label = F.lit(batch_id).cast("bigint"), self._since_snapshot(versions), ""
         changes = changes.withColumn("_batch", batch)
         if len(pending) >= self.snapshot_every:
-            current = self._resolve(self._changes(pending).unionByName(changes)).repartitionByRange(*self.keys)
+            stored = self._changes(pending)
+            n_rows += stored.count()
+            current = self._resolve(stored.unionByName(changes), n_rows)
+            current = current.repartitionByRange(tasks_for(self.spark, n_rows), *self.keys)
             changes, label = current.withColumns({"_kept": F.lit(True), "_batch": batch}), _SNAPSHOT
         with new_version(self.spark, self.folder, label, number=batch_id) as path:
             changes.sortWithinPartitions(*self.keys).write.parquet(path)
@@ -113,9 +127,9 @@ class KeyedTable:
     def _changes(self, versions: list[Version]) -> DataFrame:
         return _scan(self.spark, versions, f"{self.schema}, _kept boolean, _batch bigint")
 
-    def _resolve(self, changes: DataFrame) -> DataFrame:
+    def _resolve(self, changes: DataFrame, n_changes: int) -> DataFrame:
         last = F.max_by(F.struct("_kept", *self._values), F.struct("_batch", "_kept"))
-        current = changes.groupBy(*self.keys).agg(last.alias("last")).where("last._kept")
+        current = spread(changes, n_changes, self.keys).groupBy(*self.keys).agg(last.alias("last")).where("last._kept")
         return current.select(*self.keys, "last.*").select(*self._columns)
 
 

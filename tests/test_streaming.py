@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from herdpool.operators import skew
 from herdpool.operators.checklist import admit_gated_rows
 from herdpool.session import settings
 from herdpool.streaming import devices, feeding, gate, mirrors
@@ -204,3 +205,13 @@ def test_a_hot_study_is_spread_over_tasks_inside_a_merge(spark, tmp_path, folder
         arrivals = read_arrivals(spark, str(tmp_path / "gas"), "gas_measurements").dropDuplicates(["row_id"])
         await_all([start_merging(arrivals, merge, folder, AVAILABLE_NOW)])
     assert len(tasks) == 30_000 and len(set(tasks)) > 2
+
+
+def test_many_held_rows_are_sorted_and_resolved_in_many_tasks(spark, folder, deliver, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 100)
+    gas = [reading(row_id, "01", study_seq=row_id % 2) for row_id in range(2000)]
+    deliver(gate.start_gated_admission, gas_measurements=gas, checklists=[])
+    assert max(pq.read_metadata(path).num_rows for path in Path(folder, "held").rglob("*.parquet")) < 200
+    deliver(gate.start_gated_admission, gas_measurements=[], checklists=[status_save(1, 1, "2026-03-01")])
+    assert gate.held_table(spark, folder).read().rdd.getNumPartitions() >= 20
+    assert rows(gate.admission_status(spark, folder)) == [(0, 0, 1000, None), (1, 1000, 0, at("2026-03-01"))]
