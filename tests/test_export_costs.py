@@ -2,10 +2,16 @@
 
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
+from herdpool.functions.cells import NUMERIC_CELL, stored_value
 from herdpool.plans.export import export_share
 from herdpool.sinks.shares import publish_share
 from herdpool.sources import exports
-from tests.support import frame, rows
+from herdpool.storage.scratch import Workspace
+from herdpool.template import Kind
+from tests.support import frame, physical_plan, rows
 
 
 def test_the_pages_of_a_share_spend_one_tag_on_a_cell(spark, tmp_path, folder):
@@ -15,3 +21,18 @@ def test_the_pages_of_a_share_spend_one_tag_on_a_cell(spark, tmp_path, folder):
     assert rows(exports.html_rows(spark, export.folder("html")).where("NOT is_header"), "cells") == [
         (["", "</td> &", "7", ""],)
     ]
+
+
+def test_rows_kept_by_sheet_are_read_by_sheet(spark):
+    cells = frame(spark, "row_no int, sheet string", [(0, None), (1, "Milk"), (2, "BodyWeight")])
+    with Workspace(spark) as work:
+        kept = work.keep(cells, ["sheet"])
+        assert rows(kept) == rows(cells)
+        assert "PartitionFilters: [isnotnull(sheet" in physical_plan(kept.where("sheet = 'Milk'"))
+
+
+@pytest.mark.parametrize(("kind", "large"), [(Kind.INTEGER, 2**40), (Kind.COUNT, None)])
+def test_whole_numbers_are_read_however_they_are_spelt(spark, kind, large):
+    expected = {"12": 12, "-007": -7, "12.0": 12, "1E3": 1000, "1.5": None, "": None, "9" * 19: None, str(2**40): large}
+    value = stored_value(kind, F.col("text"), F.lit(NUMERIC_CELL), F.lit(False))
+    assert dict(rows(frame(spark, "text string", zip(expected)).select("text", value))) == expected
