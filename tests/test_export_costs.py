@@ -1,5 +1,6 @@
 """What exporting and ingesting files costs in disk, memory and repeated work."""
 
+import io
 from pathlib import Path
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.cells import NUMERIC_CELL, stored_value
 from herdpool.plans.export import export_share
 from herdpool.sinks.shares import publish_share
+from herdpool.sinks.xlsx import text_row, write_workbook
 from herdpool.sources import exports
 from herdpool.storage.scratch import Workspace
 from herdpool.template import Kind
@@ -36,3 +38,11 @@ def test_whole_numbers_are_read_however_they_are_spelt(spark, kind, large):
     expected = {"12": 12, "-007": -7, "12.0": 12, "1E3": 1000, "1.5": None, "": None, "9" * 19: None, str(2**40): large}
     value = stored_value(kind, F.col("text"), F.lit(NUMERIC_CELL), F.lit(False))
     assert dict(rows(frame(spark, "text string", zip(expected)).select("text", value))) == expected
+
+
+def test_a_long_sheet_is_unzipped_in_small_pieces():
+    workbook = io.BytesIO()
+    write_workbook(workbook, {"Sheet1": [text_row(["牛 🐄"] * 5)] * 20_000})
+    batches = list(exports._unzip_rows(workbook.getvalue()))
+    assert sum(map(len, batches)) == 20_000 and sum(batch["is_header"].true_count for batch in batches) == 1
+    assert max(batch.nbytes for batch in batches) < 2**20
