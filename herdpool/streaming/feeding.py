@@ -13,15 +13,18 @@ from herdpool.functions.times import (
     whole_seconds,
 )
 from herdpool.operators.measurements import ANIMAL, feedings, readings
-from herdpool.operators.skew import keep_matching
+from herdpool.operators.skew import TASK_SIZED_GROUP, keep_matching, spread
 from herdpool.operators.spans import event_spans, merge_spans
-from herdpool.streaming.runtime import AVAILABLE_NOW, Trigger, read_appended, start_appending, start_merging
-from herdpool.streaming.tables import KeyedTable
+from herdpool.streaming.runtime import AVAILABLE_NOW, Trigger, start_merging
+from herdpool.streaming.tables import AppendTable, KeyedTable
 
 MEAL_GAP_MICROS = 20 * MICROS_PER_MINUTE
 FEED_EFFECT_MICROS = 3 * MICROS_PER_HOUR
 PAIR_SALTS = 4
 
+# A reading has ``ch4``, and a feeding has ``dmi_kg``.
+_EVENT_SCHEMA = "row_id bigint, study_seq bigint, animal_id bigint, at timestamp_ltz, ch4 double, dmi_kg double"
+
 
 def meals_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each animal's meals: feeder visits that are at most twenty minutes apart."""
@@ -55,27 +58,60 @@ def start_reading_feed_pairs(
 ) -> list[StreamingQuery]:
     """Append each pair of a reading and a feeding of the same animal up to three hours before it.
 
+    Any row may still get a partner, so all are kept. They lie in a stored table, with which each batch is joined.
+    The state of a stream-to-stream join would hold every copy of a feeding and be read and written row by row.
+    """
+    measured = readings(gas, "measured_at").withColumnRenamed("measured_at", "at")
+    eaten = feedings(intake).withColumnRenamed("fed_at", "at")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        seen = AppendTable(batch.sparkSession, f"{output}/seen", _EVENT_SCHEMA)
+        n_new, first, last = batch.agg(F.count("*"), F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
+        if not n_new:
+            return
+        period = (F.timestamp_micros(F.lit(end)) for end in (first - FEED_EFFECT_MICROS, last + FEED_EFFECT_MICROS))
+        earlier = seen.read(before=batch_id).where(F.col("at").between(*period))
+        pairs = _pairs(batch, batch.unionByName(earlier), salts).union(_pairs(earlier, batch, salts))
+        _pairs_table(batch.sparkSession, output).append(batch_id, pairs)
+        seen.append(batch_id, batch)
+
+    return [start_merging(measured.unionByName(eaten, allowMissingColumns=True), merge, output, trigger)]
+
+
+def read_pairs(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs that :func:`start_reading_feed_pairs` has found so far."""
+    return _pairs_table(spark, output).read()
+
+
+def _pairs_table(spark: SparkSession, output: str) -> AppendTable:
+    schema = "gas_row_id bigint, intake_row_id bigint, lag_seconds bigint, ch4 double, dmi_kg double"
+    return AppendTable(spark, f"{output}/pairs", schema)
+
+
+def _pairs(measured: DataFrame, eaten: DataFrame, salts: int) -> DataFrame:
+    """Pair the readings among some events with the feedings among others.
+
     The join key includes the three-hour slot, so a reading only meets the feedings of its own and the previous
     slot, and a much measured animal is spread over many partitions. The readings of one slot are spread over
-    ``salts`` more, each with a copy of the feedings. Keep that number when restarting on the same folder.
+    ``salts`` more, each with a copy of the feedings.
     """
-    fed_slot, lag = time_slot("fed_at", FEED_EFFECT_MICROS), micros_between("fed_at", "measured_at")
-    eaten = feedings(intake).withColumn("slot", F.explode(F.array(fed_slot, fed_slot + 1)))
+    keys, slot = [*ANIMAL, "slot", "salt"], time_slot("at", FEED_EFFECT_MICROS)
+    measured, eaten = measured.where(F.col("ch4").isNotNull()), eaten.where(F.col("dmi_kg").isNotNull())
+    n_readings, n_copies = measured.count(), 2 * salts * eaten.count()
+    measured = measured.withColumns({"slot": slot, "salt": F.pmod(F.hash("row_id"), F.lit(salts))})
+    measured = measured.select(*keys, F.col("row_id").alias("gas_row_id"), F.col("at").alias("measured_at"), "ch4")
+    eaten = eaten.withColumn("slot", F.explode(F.array(slot, slot + 1)))
     eaten = eaten.withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    salt = F.pmod(F.hash("row_id"), F.lit(salts)).alias("salt")
-    measured = readings(gas, "measured_at", time_slot("measured_at", FEED_EFFECT_MICROS).alias("slot"), salt)
-    pairs = (
-        measured.withColumnRenamed("row_id", "gas_row_id")
-        .join(eaten.withColumnRenamed("row_id", "intake_row_id"), [*ANIMAL, "slot", "salt"])
+    eaten = eaten.select(*keys, F.col("row_id").alias("intake_row_id"), F.col("at").alias("fed_at"), "dmi_kg")
+    # A small side is left for Spark to broadcast.
+    if min(n_readings, n_copies) > TASK_SIZED_GROUP:
+        measured, eaten = (spread(side, n_readings + n_copies, keys) for side in (measured, eaten.hint("merge")))
+    lag = micros_between("fed_at", "measured_at")
+    return (
+        measured.join(eaten, keys)
         .where(lag.between(0, FEED_EFFECT_MICROS))
         .select("gas_row_id", "intake_row_id", whole_seconds(lag).alias("lag_seconds"), "ch4", "dmi_kg")
     )
-    return [start_appending(pairs, output, trigger)]
-
-
-def read_pairs(spark: SparkSession, output: str) -> DataFrame:
-    """The pairs that :func:`start_reading_feed_pairs` has found so far."""
-    return read_appended(spark, output)
 
 
 def _meals_near(visits: DataFrame, meals: KeyedTable, batch_id: int) -> DataFrame:

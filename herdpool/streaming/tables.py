@@ -34,9 +34,10 @@ class AppendTable:
             with new_version(self.spark, self.folder, number=batch_id) as path:
                 rows.write.parquet(path)
 
-    def read(self) -> DataFrame:
-        """The rows of all finished batches."""
-        return _scan(self.spark, published_versions(self.spark, self.folder), self.schema)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all finished batches, or of those ``before`` one."""
+        versions = [v for v in published_versions(self.spark, self.folder) if before is None or v.number < before]
+        return _scan(self.spark, versions, self.schema)
 
 
 @dataclass(frozen=True)

@@ -215,3 +215,15 @@ def test_many_held_rows_are_sorted_and_resolved_in_many_tasks(spark, folder, del
     deliver(gate.start_gated_admission, gas_measurements=[], checklists=[status_save(1, 1, "2026-03-01")])
     assert gate.held_table(spark, folder).read().rdd.getNumPartitions() >= 20
     assert rows(gate.admission_status(spark, folder)) == [(0, 0, 1000, None), (1, 1000, 0, at("2026-03-01"))]
+
+
+def test_pairs_need_no_join_state_and_survive_a_replayed_batch(spark, folder, deliver):
+    start = feeding.start_reading_feed_pairs
+    deliver(start, gas_measurements=[reading(1, "01 04:00")], intake_records=[visit(1, "01 03:00")])
+    assert not list(Path(folder, "checkpoint").rglob("*keyToNumValues"))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="power cut"):
+        crash_after(patch, AppendTable, "append")
+        deliver(start, gas_measurements=[reading(2, "01 05:00")], intake_records=[visit(2, "01 02:00")])
+    deliver(start, gas_measurements=[reading(2, "01 05:00"), reading(3, "01 06:00")], intake_records=[])
+    pairs = rows(feeding.read_pairs(spark, folder), "gas_row_id", "intake_row_id")
+    assert pairs == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
