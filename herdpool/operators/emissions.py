@@ -9,12 +9,15 @@ from herdpool.functions.times import MICROS_PER_DAY, MICROS_PER_HOUR, micros_bet
 from herdpool.operators.columns import union_parts
 from herdpool.operators.measurements import ANIMAL, distinct_rows, feedings, methane_and_intake, readings
 from herdpool.operators.sheets import current_sheet
-from herdpool.operators.skew import exact_median, keep_matching, large_groups, latest, lookup
+from herdpool.operators.skew import exact_median, keep_matching, large_groups, latest, lookup, tasks_for
 from herdpool.operators.timelines import in_force
 from herdpool.operators.vocabulary import resolve_breeds
 from herdpool.storage.scratch import materialize
 from herdpool.template import CHAMBER_SHEET, FEEDER_SHEET, FIBER_CODES, NUTRIENT_SHEET, SETTINGS_SHEETS, Kind
 
+# Neighbouring ids often share a day, so they stay together. Several lots even out the load of a task.
+_ID_RUN_BITS, _LOTS_IN_A_TASK = 8, 16
+
 
 def calibrate_readings(gas: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """Each reading with the ``ch4_factor`` last set for its device on or before its day, and the product."""
@@ -169,11 +172,9 @@ def emission_repeatability(gas: DataFrame) -> DataFrame:
     animal_variance = F.greatest((F.col("ms_between") - F.col("ms_within")) / F.col("n0"), F.lit(0.0))
     repeatability = F.try_divide(animal_variance, animal_variance + F.col("ms_within"))
     return (
-        readings(gas, "sheet", _day())
-        .groupBy(*ANIMAL, "sheet", "utc_date")
-        .agg(F.avg("ch4").alias("ch4"))
+        _daily_means(gas)
         .groupBy(*ANIMAL, "sheet")
-        .agg(F.count("*").alias("n"), F.avg("ch4").alias("mean"), F.var_pop("ch4").alias("variance"))
+        .agg(F.count("*").alias("n"), F.avg("ch4_mean").alias("mean"), F.var_pop("ch4_mean").alias("variance"))
         .groupBy("study_seq", "sheet")
         .agg(
             n_animals.alias("n_animals"),
@@ -247,3 +248,26 @@ def fiber_methane_relation(gas: DataFrame, intake: DataFrame, diets: DataFrame)
 
 def _day() -> Column:
     return utc_date("measured_at").alias("utc_date")
+
+
+def _daily_means(gas: DataFrame, *other_gases: str) -> DataFrame:
+    """``n_readings`` and each ``<gas>_mean`` by animal, method and day, with the days of a series in one task.
+
+    The number of tasks grows with the table. Rows are first dealt into lots by their ids, which brings copies
+    together and spreads a much measured animal. Only each lot's daily sums go on.
+    """
+    day, gases = [*ANIMAL, "sheet", "utc_date"], ["ch4", *other_gases]
+    n_tasks = tasks_for(gas.sparkSession, gas.count())
+    lot = F.pmod(F.xxhash64(F.shiftright("row_id", _ID_RUN_BITS)), F.lit(_LOTS_IN_A_TASK * n_tasks))
+    dealt = gas.withColumn("_lot", lot).repartition(n_tasks, "_lot")
+    sums = (F.sum(if_plausible(name)).alias(f"sum_{name}") for name in gases)
+    counts = (F.count(if_plausible(name)).alias(f"n_{name}") for name in gases)
+    means = (F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")).alias(f"{name}_mean") for name in gases)
+    return (
+        readings(dealt, "_lot", "sheet", *other_gases, _day())
+        .groupBy("_lot", *day)
+        .agg(*sums, *counts)
+        .repartition(n_tasks, *ANIMAL, "sheet")
+        .groupBy(*day)
+        .agg(F.sum("n_ch4").alias("n_readings"), *means)
+    )
