@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from herdpool.functions.ranges import plausible
 from herdpool.functions.text import trimmed
 from herdpool.operators.measurements import ANIMAL, distinct_rows
-from herdpool.operators.skew import latest, lookup
+from herdpool.operators.skew import latest, lookup, sized_tasks
 from herdpool.operators.treatments import with_periods
 from herdpool.storage.scratch import materialize
 from herdpool.template import NUTRIENT_SHEET
@@ -21,9 +21,12 @@ def nutrient_intake(intake: DataFrame, animals: DataFrame, periods: DataFrame, d
     nutrient, the last plausible one counts.
     """
     stated = (F.col("sheet") == NUTRIENT_SHEET) & trimmed("component").isNotNull() & plausible("amount")
-    contents = latest(diets.where(stated), [*_DIET, "component"], "row_id", ["amount"])
-    fed = with_periods(materialize(_eaten_by_day(intake)), animals, periods)
-    return lookup(fed, contents, _DIET, "inner").select(
+    with sized_tasks(intake.sparkSession, max(table.count() for table in (intake, animals, periods, diets))):
+        contents = materialize(latest(diets.where(stated), [*_DIET, "component"], "row_id", ["amount"]))
+        fed = with_periods(materialize(_eaten_by_day(intake)), animals, periods)
+        fed = materialize(fed.select(*ANIMAL, "utc_date", "diet_code", "dmi_kg"))
+    # The days stream past the far fewer contents and need no sorting.
+    return lookup(fed, contents.hint("shuffle_hash"), _DIET, "inner").select(
         *ANIMAL,
         F.col("utc_date").alias("record_date"),
         F.col("component").alias("nutrient"),

@@ -7,10 +7,12 @@ gathered once :func:`large_groups` has shown that they are few; the large keys t
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from herdpool.session import settings
 from herdpool.storage.scratch import materialize_counting
 
 # The most rows of one key that an operator gathers in a task.
@@ -31,6 +33,17 @@ def spread(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(tasks_for(rows.sparkSession, n_rows), *keys) if n_rows > TASK_ROWS else rows
 
 
+def sized_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Let the scans and shuffles that run in a block use :func:`tasks_for` the rows. Joins still split hot keys."""
+    n_tasks = str(tasks_for(spark, n_rows))
+    sizes = {
+        "spark.sql.files.minPartitionNum": n_tasks,
+        "spark.sql.shuffle.partitions": n_tasks,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    return settings(spark, sizes if n_rows > TASK_ROWS else {})
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table that has one row, or a few, for each key.
 

@@ -142,7 +142,8 @@ def _period_changes(periods: DataFrame) -> DataFrame:
         spans.select(*_GROUP, "level", F.explode(F.array(first, after)).alias("day"))
         .where(F.col("day") < never)
         .withColumn("block", F.expr("shiftright(day, level)"))
-        .join(blocks, block_key, "left")
+        # Spark sizes the blocks by the periods' files, and would broadcast many times as much.
+        .join(blocks.hint("merge"), block_key, "left")
         .groupBy(*_GROUP, F.date_from_unix_date("day").alias("utc_date"))
         .agg(F.max("period").alias("period"))
         .select(*_GROUP, "utc_date", "period.period_row_id", "period.treatment", "period.diet_code")

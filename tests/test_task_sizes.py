@@ -1,10 +1,13 @@
 """Larger tables get more tasks, not larger ones, whatever number of shuffle partitions the session has."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
 
-from herdpool.operators import emissions, skew
+from herdpool.operators import emissions, nutrients, skew
+from herdpool.session import settings
+from herdpool.template import NUTRIENT_SHEET
 from tests.support import at, physical_plan, rows, table
 
 
@@ -35,3 +38,17 @@ def test_repeatability_sizes_its_tasks_until_one_row_is_left_of_a_study(gas):
     result = emissions.emission_repeatability(gas)
     assert min(shuffle_widths(result)[1:]) >= 100
     assert rows(result) == [(1, "S", 50, 100, 0.0, 5000.0, 0.0)]
+
+
+def test_nutrient_intake_assigns_diets_in_many_tasks_and_sorts_no_days_for_the_contents(spark):
+    day, common = date(2024, 1, 1), {"study_seq": 1, "treatment_group": "g", "diet_code": "d"}
+    herd = [{"animal_id": animal, "record_date": day + timedelta(animal)} for animal in range(200)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = nutrients.nutrient_intake(
+            table(spark, "intake_records", herd, sheet="IntakePerDay", dmi_kg=20.0, **common),
+            table(spark, "animals", herd, **common),
+            table(spark, "trial_periods", [{"period_start": day}], **common),
+            table(spark, "diet_entries", [{"component": "CP", "amount": 15.0}], sheet=NUTRIENT_SHEET, **common),
+        )
+        assert len(result.inputFiles()) > 30 and "Sort" not in physical_plan(result)
+    assert rows(result) == [(1, animal, day + timedelta(animal), "CP", "d", 20.0, 3.0) for animal in range(200)]
