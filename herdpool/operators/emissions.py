@@ -39,16 +39,8 @@ def calibrate_readings(gas: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 def daily_emissions(gas: DataFrame) -> DataFrame:
     """Mean methane and carbon dioxide for each animal, method and day, with a running mean over seven days."""
     week = Window.partitionBy(*ANIMAL, "sheet").orderBy(F.unix_date("utc_date")).rangeBetween(-6, 0)
-    return (
-        readings(gas, "sheet", "co2", _day())
-        .groupBy(*ANIMAL, "sheet", "utc_date")
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.avg("ch4").alias("ch4_mean"),
-            F.avg(if_plausible("co2")).alias("co2_mean"),
-        )
-        .withColumns({"ch4_7d": F.avg("ch4_mean").over(week), "n_days_7d": F.count("*").over(week).cast("int")})
-    )
+    running = {"ch4_7d": F.avg("ch4_mean").over(week), "n_days_7d": F.count("*").over(week).cast("int")}
+    return _daily_means(gas, "co2").withColumns(running)
 
 
 def animal_days(gas: DataFrame, intake: DataFrame, production: DataFrame) -> DataFrame:

@@ -52,3 +52,10 @@ def test_nutrient_intake_assigns_diets_in_many_tasks_and_sorts_no_days_for_the_c
         )
         assert len(result.inputFiles()) > 30 and "Sort" not in physical_plan(result)
     assert rows(result) == [(1, animal, day + timedelta(animal), "CP", "d", 20.0, 3.0) for animal in range(200)]
+
+
+def test_daily_emissions_sizes_all_its_tasks(gas):
+    result = emissions.daily_emissions(gas)
+    assert min(shuffle_widths(result)) >= 100
+    days = [(date(2024, 1, 1), 2, 101.0, 9000.0, 101.0, 1), (date(2024, 1, 2), 2, 201.0, 9000.0, 151.0, 2)]
+    assert rows(result) == [(1, animal, "S", *day) for animal in range(50) for day in days]
