@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdpool.functions.cells import NUMERIC_CELL, stored_value
-from herdpool.plans.export import export_share
+from herdpool.plans.export import audit_exports, export_share, export_table
 from herdpool.sinks.shares import publish_share
 from herdpool.sinks.xlsx import text_row, write_workbook
 from herdpool.sources import exports
@@ -46,3 +46,9 @@ def test_a_long_sheet_is_unzipped_in_small_pieces():
     batches = list(exports._unzip_rows(workbook.getvalue()))
     assert sum(map(len, batches)) == 20_000 and sum(batch["is_header"].true_count for batch in batches) == 1
     assert max(batch.nbytes for batch in batches) < 2**20
+
+
+def test_counting_cells_takes_each_row_apart_once(spark, folder):
+    counts = audit_exports(spark, [export_table(frame(spark, "a string", [("x",), (None,)]), folder, "notes")])
+    assert not [step for step in physical_plan(counts).splitlines() if "Filter " in step and "regexp_extract" in step]
+    assert rows(counts) == [("notes", file_format, 1, "a", 2, 1) for file_format in ("html", "xlsx")]
