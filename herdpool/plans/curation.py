@@ -9,7 +9,7 @@ from herdpool.operators import checklist, measurements, revisions
 from herdpool.operators.revisions import WEIGHING_KEY
 from herdpool.operators.sheets import align_rows, latest_revision, typed_rows
 from herdpool.operators.skew import latest
-from herdpool.session import run_concurrently
+from herdpool.session import UNSORTED_PARTITIONS, run_concurrently, settings
 from herdpool.storage.scratch import materialize
 from herdpool.storage.versions import new_version, publish_tables, read_published, write_table, write_tables
 from herdpool.template import REVISION_TEMPLATE
@@ -25,12 +25,13 @@ def gate_pool(
     Returns them, as read back, under ``admitted/<table>`` and ``held/<table>``.
     """
     passing = materialize(checklist.passing_studies(studies, checklists).select("study_seq"))
-    with new_version(studies.sparkSession, output) as version:
+    spark = studies.sparkSession
+    with new_version(spark, output) as version, settings(spark, UNSORTED_PARTITIONS):
 
         def write(name: str) -> DataFrame:
             return write_table(checklist.with_admission(pool[name], passing), f"{version}/{name}", ["admission"])
 
-        written = run_concurrently(studies.sparkSession, write, pool)
+        written = run_concurrently(spark, write, pool)
     return {
         f"{side}/{name}": rows.where(F.col("admission") == side).drop("admission")
         for name, rows in zip(pool, written)

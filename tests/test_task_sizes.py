@@ -6,9 +6,10 @@ from datetime import date, timedelta
 import pytest
 
 from herdpool.operators import emissions, nutrients, skew
+from herdpool.plans.curation import gate_pool
 from herdpool.session import settings
 from herdpool.template import NUTRIENT_SHEET
-from tests.support import at, physical_plan, rows, table
+from tests.support import at, physical_plan, rows, status_save, table
 
 
 @pytest.fixture(autouse=True)
@@ -59,3 +60,15 @@ def test_daily_emissions_sizes_all_its_tasks(gas):
     assert min(shuffle_widths(result)) >= 100
     days = [(date(2024, 1, 1), 2, 101.0, 9000.0, 101.0, 1), (date(2024, 1, 2), 2, 201.0, 9000.0, 151.0, 2)]
     assert rows(result) == [(1, animal, "S", *day) for animal in range(50) for day in days]
+
+
+def test_admission_writes_both_sides_without_sorting(spark, folder):
+    animals = table(spark, "animals", [{"study_seq": number % 2} for number in range(4)]).coalesce(1)
+    studies = table(spark, "studies", [{"study_seq": 1}])
+    checklists = table(spark, "checklists", [status_save(1, 1, "2026-03-01")])
+    written = gate_pool({"animals": animals}, studies, checklists, folder)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "admission" in plan and "WriteFiles" in plan and "Sort" not in plan
+    assert rows(written["admitted/animals"], "row_id") == [(2,), (4,)]
+    assert rows(written["held/animals"], "row_id") == [(1,), (3,)]
