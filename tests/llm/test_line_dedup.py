@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdpool.llm import line_dedup, queries
-from herdpool.llm.edit_distance import within_edits
+from herdpool.llm.edit_distance import edits_by_pieces, within_allowance, within_edits
 from herdpool.llm.line_dedup import deduplicate_lines, line_dedup_report
 from herdpool.session import settings
 from herdpool.storage.scratch import Workspace
@@ -179,3 +179,32 @@ def test_a_family_around_the_threshold_loses_what_brute_force_finds(spark):
     expected = brute_force(docs, 2)
     assert 10 < sum(len(removed) for _, removed in expected) < 60
     assert rows(line_dedup_report(documents(spark, docs), tile_lines=20), "doc_id", "removed_lines") == expected
+
+
+def test_pieces_never_undercut_the_full_matrix_and_the_verdict_stays_exact(spark):
+    random = Random(0)
+    texts = [invented_line(random, random.randint(1, 120)) for _ in range(300)]
+    texts += ["".join(random.choices("abé😀", k=random.randint(0, 9))) * 70 for _ in range(200)]
+    cases = [(a, misspelt(random, a, random.randint(0, 30)), random.randint(0, 25)) for a in texts]
+    cases += [(a, a[:100] + a[190:] + "😀" * 90, 180) for a in texts[:50]]
+    a, b, k = map(F.col, "abk")
+    found = frame(spark, "a string, b string, k int", cases).select(
+        k, F.levenshtein(a, b), edits_by_pieces(a, b, k).alias("bound"), within_allowance(a, b, k).alias("near")
+    )
+    for allowance, distance, bound, is_near in rows(found):
+        assert min(distance, allowance + 1) <= bound <= allowance + 1
+        assert is_near == (distance <= allowance)
+
+
+def test_pieces_alone_settle_a_very_long_near_copy(spark):
+    line = invented_line(Random(0), 20_000)[:50_000]
+    pair = frame(spark, "a string, b string", [(line, "😀".join(line[at : at + 100] for at in range(0, 50_000, 100)))])
+    assert rows(pair.select(edits_by_pieces(F.col("a"), F.col("b"), F.lit(2_500)).alias("bound"))) == [(499,)]
+
+
+def test_lines_that_share_several_keys_are_compared_under_one(spark):
+    keys = {7: [0, 1, 2], 8: [1, 2, 3], 9: [0, 1, 2, 3]}
+    members = frame(spark, "key bigint, hash bigint", [(key, line) for key, own in keys.items() for line in own])
+    members = line_dedup._with_lesser_keys(members.withColumn("place", F.col("hash")))
+    pairs = members.join(line_dedup._as_others(members), "key").where(line_dedup._is_first_meeting())
+    assert rows(pairs, "hash", "other_hash") == [(later, earlier) for later in range(4) for earlier in range(later)]
