@@ -56,3 +56,43 @@ def test_no_task_is_dealt_more_segments_than_it_may_hold():
     assert loads.total() == sizes.total()
     assert loads.pop(long_lines._BY_KEY) == sum(sizes[cell] for cell in range(51, 60))
     assert max(loads.values()) <= long_lines.TASK_SEGMENTS
+
+
+def numbered(spark, lines: list[str]):
+    return frame(spark, "hash bigint, line string", list(enumerate(lines))).withColumn("length", F.length("line"))
+
+
+def keys_of(spark, lines: list[str]) -> dict[int, set]:
+    keys = defaultdict(set)
+    with Workspace(spark) as work:
+        for key, line in rows(long_lines.segment_join(numbered(spark, lines), 5, work), "key", "hash"):
+            keys[line].add(key)
+    return keys
+
+
+def test_text_that_repeats_itself_does_not_hit_from_every_character(spark, monkeypatch):
+    # The spam is made up for the test.
+    lines, n_hits, met = [f"{number} {'buy now ' * 1000}{number}" for number in range(20)], [], long_lines._met
+    monkeypatch.setattr(long_lines, "_met", lambda hits, percent: n_hits.append(hits.count()) or met(hits, percent))
+    keys = keys_of(spark, lines)
+    assert set.intersection(*(keys[line] for line in range(20)))
+    assert sum(n_hits) < sum(map(len, lines)) / 5
+
+
+def test_twins_meet_if_their_only_whole_segment_lies_deep_in_a_repetition(spark):
+    # The errors are made up, one in each segment but the one that begins 540 characters from an end.
+    random, lines = Random(0), []
+    spoilt = {1450 - n // 2 * 18 - 7 if n % 2 else n // 2 * 18 + 7 for n in range(73)} - {547}
+    for period in (1, 2, 7, 18, 31, 32, 33):
+        for step, alphabet in ((1, "=é-ñ+ß"), (-1, "коровы牛😀")):
+            repeated = ("".join(random.choices(alphabet, k=period)) * 500)[:500]
+            line = invented_line(random, 200)[:200] + repeated + invented_line(random, 750)[:750]
+            lines += [line[::step], "".join("#" if at in spoilt else letter for at, letter in enumerate(line))[::step]]
+    keys = keys_of(spark, lines)
+    assert [line for line in range(0, len(lines), 2) if not keys[line] & keys[line + 1]] == []
+
+
+def test_a_passage_at_places_too_far_apart_makes_no_lines_meet(spark):
+    random = Random(0)
+    passage, one, other = ("".join(random.choices("абвгдежзик", k=n)) for n in (60, 1390, 1390))
+    assert keys_of(spark, [one[:290] + passage + one[290:], other[:500] + passage + other[500:]]) == {}
