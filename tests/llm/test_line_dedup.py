@@ -1,5 +1,7 @@
 from collections import Counter
+from itertools import product
 from random import Random
+from time import monotonic
 
 import numpy as np
 import pytest
@@ -208,3 +210,31 @@ def test_lines_that_share_several_keys_are_compared_under_one(spark):
     members = line_dedup._with_lesser_keys(members.withColumn("place", F.col("hash")))
     pairs = members.join(line_dedup._as_others(members), "key").where(line_dedup._is_first_meeting())
     assert rows(pairs, "hash", "other_hash") == [(later, earlier) for later in range(4) for earlier in range(later)]
+
+
+def test_an_allowance_holds_from_the_distance_on_and_not_below_it(spark):
+    # The errors are made up for the test.
+    random = Random(0)
+    tiny = ["".join(letters) for n in range(4) for letters in product("ab😀", repeat=n)]
+    cases = list(product(tiny, repeat=2))
+    for alphabet in ("ab", "abcd \x00", "aé\ufeff😀"):
+        texts = ["".join(random.choices(alphabet, k=n)) for n in (*range(70), 127, 128, 255, 256, 511, 512) * 3]
+        cases += [(text, misspelt(random, text, random.randint(0, 12), alphabet)) for text in texts]
+        cases += [(text, misspelt(random, text, 300, alphabet)) for text in texts[-20:]]
+        cases += [(text, text[:40] + "z" * 70 + text[90:]) for text in texts[-6:]]
+    a, b, distance = F.col("a"), F.col("b"), F.levenshtein("a", "b")
+    allowances = F.array(F.greatest(distance - 1, F.lit(0)), distance, distance + 7)
+    pairs = frame(spark, "a string, b string", cases).withColumn("k", F.explode(allowances))
+    verdicts = pairs.select(within_allowance(a, b, F.col("k")).alias("near"), distance <= F.col("k"))
+    assert set(rows(verdicts)) == {(False, False), (True, True)}
+
+
+def test_telling_long_lines_apart_takes_time_with_the_edits_and_not_the_length(spark):
+    # The errors are made up for the test. Visiting half of this matrix takes minutes.
+    line = "".join(Random(0).choices("abcdefgh ", k=400_000))
+    changed = "#".join(line[at : at + 8_000] for at in range(0, 400_000, 8_000))
+    pair = frame(spark, "a string, b string, k int", [(line, changed, 48), (line, changed, 49)])
+    began = monotonic()
+    verdicts = rows(pair.select("k", within_allowance(*map(F.col, "abk")).alias("near")))
+    assert verdicts == [(48, False), (49, True)]
+    assert monotonic() - began < 45
