@@ -96,3 +96,13 @@ def test_a_passage_at_places_too_far_apart_makes_no_lines_meet(spark):
     random = Random(0)
     passage, one, other = ("".join(random.choices("абвгдежзик", k=n)) for n in (60, 1390, 1390))
     assert keys_of(spark, [one[:290] + passage + one[290:], other[:500] + passage + other[500:]]) == {}
+
+
+def test_twins_leave_the_join_under_one_key_however_many_segments_they_share(spark):
+    # The errors are made up for the test.
+    random = Random(0)
+    originals = ["".join(random.choices("abcdefghij", k=length)) for length in (100, 400, 3000)]
+    keys = keys_of(spark, [twin for line in originals for twin in (line, f"{line[:40]}#{line[40:]}")])
+    assert [len(keys[line]) for line in range(6)] == [1] * 6
+    assert [keys[line] for line in (0, 2, 4)] == [keys[line] for line in (1, 3, 5)]
+    assert len(set.union(*keys.values())) == 3
